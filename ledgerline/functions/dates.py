@@ -24,6 +24,6 @@ def parse_ymd(text: Column) -> tuple[Column, Column]:
         F.lpad(F.regexp_extract(t, YMD_PATTERN, 2), 2, "0"),
         F.lpad(F.regexp_extract(t, YMD_PATTERN, 3), 2, "0"),
     )
-    value = F.when(t.rlike(YMD_PATTERN), F.try_to_date(norm, F.lit("yyyy-MM-dd")))
+    value = F.when(t.rlike(YMD_PATTERN), F.try_to_date(norm, "yyyy-MM-dd"))
     failed = t.isNotNull() & value.isNull()
     return value, failed

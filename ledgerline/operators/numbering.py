@@ -39,10 +39,13 @@ def rank_by_key(df: DataFrame, key: str, rank_col: str = "rank") -> DataFrame:
     n = df.count()
     buckets = max(1, math.ceil(n / ROWS_PER_BUCKET))
     splits = _bucket_splits(df, key, buckets)
-    bucketed = Bucketizer(
-        splits=splits, inputCol="_key_as_double", outputCol="_bucket", handleInvalid="keep"
-    ).transform(df.withColumn("_key_as_double", F.col(key).cast("double")))
-    bucketed = bucketed.withColumn("_bucket", F.col("_bucket").cast("int")).drop("_key_as_double")
+    if len(splits) <= 2:
+        bucketed = df.withColumn("_bucket", F.lit(0))
+    else:
+        bucketed = Bucketizer(
+            splits=splits, inputCol="_key_as_double", outputCol="_bucket", handleInvalid="keep"
+        ).transform(df.withColumn("_key_as_double", F.col(key).cast("double")))
+        bucketed = bucketed.withColumn("_bucket", F.col("_bucket").cast("int")).drop("_key_as_double")
 
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans.common import load, month_start
+from ledgerline.session import fresh_dir
 
 
 def payroll_by_period(payslip: DataFrame) -> DataFrame:
@@ -166,3 +167,59 @@ where s.hire_date <= b.hi and (s.termination_date is null or s.termination_date
   and not exists (select 1 from payslip p where p.employee_id = s.employee_id
                   and p.period between b.lo and b.hi)
 """
+
+
+# -- upsert of the payslip entry feed ------------------------------------------------------
+
+MEASURES = ["hours_worked", "wage", "paid_leave", "unpaid_leave", "bonus"]
+PAYSLIP_COLUMNS = ["period", "hours_worked", "wage", "paid_leave", "unpaid_leave", "bonus", "employee_id"]
+
+
+def latest_entries(entries: DataFrame) -> DataFrame:
+    """The winning entry per (employee_id, period): greatest entered_at, then entry_id.
+
+    ``max_by`` is a partial aggregate, so a worker-month with many entries is
+    reduced on each executor before the shuffle.
+    """
+    win = F.max_by(F.struct(*MEASURES, "entry_id", "entered_at"), F.struct("entered_at", "entry_id"))
+    return (
+        entries.groupBy("employee_id", "period")
+        .agg(win.alias("w"), F.count(F.lit(1)).alias("entries"))
+        .select("employee_id", "period", *[F.col(f"w.{m}").alias(m) for m in MEASURES],
+                F.col("w.entry_id").alias("entry_id"), F.col("w.entered_at").alias("entered_at"), "entries")
+    )
+
+
+def merged_payslips(t: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """(new payslip table, quarantined entries of unknown workers)."""
+    known = t["employee"].select("employee_id").distinct()
+    entries = t["payslip_entry"]
+    usable = entries.join(known, "employee_id", "left_semi")
+    unknown = entries.join(known, "employee_id", "left_anti")
+    winners = latest_entries(usable).select(*PAYSLIP_COLUMNS)
+    kept = t["payslip"].join(winners.select("employee_id", "period"), ["employee_id", "period"], "left_anti")
+    return kept.select(*PAYSLIP_COLUMNS).unionByName(winners), unknown
+
+
+def merge_payslip_entries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the merged payslip table and the quarantine to a new folder; return the table."""
+    out = out or fresh_dir(spark, "payslip-merge")
+    merged, unknown = merged_payslips(load(spark, root, "payslip", "payslip_entry", "employee"))
+    merged.write.mode("errorifexists").parquet(f"{out}/payslip")
+    unknown.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/payslip")
+
+
+MERGE_PAYSLIP_ENTRIES_SQL = """
+with e as (
+  select * from payslip_entry x where exists (select 1 from employee y where y.employee_id = x.employee_id)
+), w as (
+  select * from (
+    select *, row_number() over (partition by employee_id, period order by entered_at desc, entry_id desc) as rn
+    from e) where rn = 1
+)
+select period, hours_worked, wage, paid_leave, unpaid_leave, bonus, employee_id from payslip p
+where not exists (select 1 from w where w.employee_id = p.employee_id and w.period = p.period)
+union all
+select period, hours_worked, wage, paid_leave, unpaid_leave, bonus, employee_id from w
+"""

@@ -15,7 +15,7 @@ def _norm(v, float_digits):
             return None
         return round(v, float_digits)
     if isinstance(v, decimal.Decimal):
-        return str(v.normalize()) if v != 0 else "0"
+        return format(v.normalize(), "f") if v != 0 else "0"
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
