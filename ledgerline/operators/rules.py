@@ -54,11 +54,13 @@ def format_rule(column: str, pattern: str) -> RowRule:
 
 
 def tax_id_rule() -> RowRule:
-    expected = F.concat(F.lit("CZ"), F.coalesce(F.col("company_id"), F.lit("")))
+    def expected() -> Column:
+        return F.concat(F.lit("CZ"), F.coalesce(F.col("company_id"), F.lit("")))
+
     return RowRule(
         "format:tax_id",
         "format",
-        lambda: _present(F.col("tax_id")) & (F.col("tax_id") != expected),
+        lambda: _present(F.col("tax_id")) & (F.col("tax_id") != expected()),
         lambda: F.col("tax_id"),
     )
 
