@@ -147,7 +147,7 @@ def resume_material_intake_load(
     spark: SparkSession,
     root: str,
     state: str | None = None,
-    rows_per_increment: int = 1000,
+    rows_per_increment: int = 10_000,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Load the intake in increments of ``rows_per_increment`` intake ids; restartable.
