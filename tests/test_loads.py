@@ -71,3 +71,33 @@ def test_reload_leaves_no_orphans(spark, root):
     assert acc["material"].join(acc["buyer"], "employee_id", "left_anti").count() == 0
     assert acc["material"].join(acc["job_order"], "order_id", "left_anti").count() == 0
     assert acc["employee"].filter(F.col("account_valid") != 1).count() == 0
+
+
+def test_reload_propagation_matches_fixpoint(spark, root):
+    """Recompute the reference rules by plain fixpoint iteration from the other rules."""
+    from ledgerline.spec import TABLES
+
+    out = fresh_dir(spark, "reload-fixpoint")
+    results = loading.reload_constrained_tables(spark, root, out=out).collect()
+    verdict = {(r.table, r.row_key): set(r.rules) for r in results}
+    base = {k: {x for x in v if not x.startswith("ref:")} for k, v in verdict.items()}
+    rows = {}
+    for name in TABLES:
+        rows[name] = [r.asDict() for r in spark.read.parquet(f"{root}/{name}.parquet").distinct().collect()]
+    key = lambda name, r: "|".join("" if r[k] is None else str(r[k]) for k in TABLES[name].key)
+    rules = {k: set(v) for k, v in base.items()}
+    changed = True
+    while changed:
+        changed = False
+        accepted = {n: {key(n, r) for r in rows[n] if not rules[(n, key(n, r))]} for n in TABLES}
+        for name, spec in TABLES.items():
+            for r in rows[name]:
+                k = (name, key(name, r))
+                for fk in spec.foreign_keys:
+                    ref = r[fk.column]
+                    if ref is not None and str(ref) not in accepted[fk.parent]:
+                        rule = f"ref:{fk.column}"
+                        if rule not in rules[k]:
+                            rules[k].add(rule)
+                            changed = True
+    assert rules == verdict
