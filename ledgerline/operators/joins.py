@@ -26,16 +26,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def rows_with_keys(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
-    """Rows of ``df`` whose ``on`` values all occur in ``keys`` (null never matches)."""
-    refs = df.select(*on).dropna().distinct()
-    hit = refs.join(keys.select(*on).dropna().distinct(), on, "left_semi")
-    return df.join(broadcast_if_small(hit), on, "left_semi")
-
-
 def rows_without_keys(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """Rows of ``df`` with every ``on`` part non-null and no match in ``keys``."""
     present = df.dropna(subset=on)
     refs = present.select(*on).distinct()
     missing = refs.join(keys.select(*on).dropna().distinct(), on, "left_anti")
     return present.join(broadcast_if_small(missing), on, "left_semi")
+
+
+def flag_missing_refs(df: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
+    """Add boolean ``flag``: the non-null ``column`` value does not occur in ``keys``.
+
+    Only the distinct dangling values are joined back, broadcast when small,
+    so rows of a hot reference value are never gathered into one task.
+    """
+    refs = df.select(F.col(column).alias("_k")).dropna().distinct()
+    missing = refs.join(keys.select(F.col(keys.columns[0]).alias("_k")).dropna().distinct(), "_k", "left_anti")
+    missing = broadcast_if_small(missing.withColumn(flag, F.lit(True)))
+    return df.join(missing, df[column] == missing["_k"], "left").drop("_k").fillna(False, subset=[flag])

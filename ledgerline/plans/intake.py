@@ -9,18 +9,17 @@ rerun never appends twice.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.dates import parse_ymd
 from ledgerline.functions.numbers import coerce_number
+from ledgerline.operators.joins import flag_missing_refs
 from ledgerline.operators.numbering import rank_by_key
 from ledgerline.plans.common import load
 from ledgerline.session import fresh_dir
 from ledgerline.spec import MATERIAL, MONEY, QUANTITY
-from pyspark.sql import types as T
 
 NUMERIC_TARGETS = {
     "order_id": T.LongType(),
@@ -146,20 +145,19 @@ def validated_intake(t: dict[str, DataFrame], numbered: DataFrame) -> DataFrame:
         *[v.alias(f"_f_{i}") for i, v in enumerate(flags.values())],
     )
     flag_names = list(flags)
-    orders = t["job_order"].select("order_id").dropna().distinct().withColumn("_order_ok", F.lit(True))
-    buyers = t["buyer"].select("employee_id").dropna().distinct().withColumn("_buyer_ok", F.lit(True))
-    checked = typed.join(orders, "order_id", "left").join(buyers, "employee_id", "left")
+    checked = flag_missing_refs(typed, "order_id", t["job_order"].select("order_id"), "_no_order")
+    checked = flag_missing_refs(checked, "employee_id", t["buyer"].select("employee_id"), "_no_buyer")
     rule_flags = {name: F.col(f"_f_{i}") for i, name in enumerate(flag_names)}
     for c in REQUIRED:
         rule_flags[f"not_null:{c}"] = F.col(c).isNull()
     for c, w in TEXT_WIDTHS.items():
         rule_flags[f"width:{c}"] = F.coalesce(F.octet_length(F.col(c)) > w, F.lit(False))
     rule_flags["range:price"] = F.coalesce(F.col("price") < 0, F.lit(False))
-    rule_flags["ref:order_id"] = F.col("order_id").isNotNull() & F.col("_order_ok").isNull()
-    rule_flags["ref:employee_id"] = F.col("employee_id").isNotNull() & F.col("_buyer_ok").isNull()
+    rule_flags["ref:order_id"] = F.col("_no_order")
+    rule_flags["ref:employee_id"] = F.col("_no_buyer")
     return checked.withColumn("rules", _sorted_names(rule_flags)).withColumn(
         "accepted", F.size("rules") == 0
-    ).drop(*[f"_f_{i}" for i in range(len(flag_names))], "_order_ok", "_buyer_ok")
+    ).drop(*[f"_f_{i}" for i in range(len(flag_names))], "_no_order", "_no_buyer")
 
 
 def as_material(validated: DataFrame) -> DataFrame:
@@ -244,7 +242,3 @@ select employee_id, cast(n.base + row_number() over (order by employee_id) as in
 from p, n where r is null and employee_id is not null
 """
 
-
-def intake_as_of(t: dict[str, DataFrame], day: dt.date) -> DataFrame:
-    """Intake rows received before ``day`` (used to replay the feed in slices)."""
-    return t["material_intake"].filter(F.col("received_at") < F.lit(day))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.checksums import bank_account_valid, company_id_valid
 from ledgerline.operators.chains import resolve_chains
-from ledgerline.operators.joins import broadcast_if_small
+from ledgerline.operators.joins import broadcast_if_small, flag_missing_refs
 from ledgerline.operators.rules import key_of, table_rules
 from ledgerline.plans.common import load
 from ledgerline.plans.intake import as_material, as_quarantine, numbered_intake, stored_max_id, validated_intake
@@ -30,14 +30,6 @@ def _rule_names(rules) -> Column:
     return F.filter(F.array(*slots), lambda s: s.isNotNull()) if slots else F.array().cast("array<string>")
 
 
-def _flag_missing(df: DataFrame, column: str, accepted_keys: DataFrame, flag: str) -> DataFrame:
-    """Add boolean ``flag``: the non-null ``column`` value has no accepted parent key."""
-    refs = df.select(F.col(column).alias("_k")).dropna().distinct()
-    missing = refs.join(accepted_keys.select(F.col(accepted_keys.columns[0]).alias("_k")), "_k", "left_anti")
-    missing = broadcast_if_small(missing.withColumn(flag, F.lit(True)))
-    return df.join(missing, df[column] == missing["_k"], "left").drop("_k").fillna(False, subset=[flag])
-
-
 def _duplicate_keys(df: DataFrame, spec: TableSpec) -> DataFrame:
     dup = df.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).drop("_n")
     return broadcast_if_small(dup.withColumn("_dup", F.lit(True)))
@@ -83,7 +75,7 @@ def settle_table(spark: SparkSession, df: DataFrame, spec: TableSpec, accepted:
         if fk.parent == spec.name:
             continue
         flag = f"_ref_{fk.column}"
-        v = _flag_missing(v, fk.column, accepted[fk.parent], flag)
+        v = flag_missing_refs(v, fk.column, accepted[fk.parent], flag)
         ref_flags.append((fk.column, flag))
     extra = [F.when(F.col(flag), F.lit(f"ref:{col}")) for col, flag in ref_flags]
     if extra:
@@ -98,7 +90,7 @@ def settle_table(spark: SparkSession, df: DataFrame, spec: TableSpec, accepted:
             v.select("employee_id").dropna().distinct().join(rejected, "employee_id", "left_anti")
             .join(v.filter(F.size("_rules") > 0).select("employee_id"), "employee_id", "left_anti")
         )
-        v = _flag_missing(v, fk.column, accepted_ids, "_ref_self")
+        v = flag_missing_refs(v, fk.column, accepted_ids, "_ref_self")
         v = v.withColumn(
             "_rules",
             F.when(F.col("_ref_self"), F.array_union("_rules", F.array(F.lit(f"ref:{fk.column}")))).otherwise(F.col("_rules")),
