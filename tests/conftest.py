@@ -1,22 +1,13 @@
-"""Shared fixtures: a local Spark session, the test tables and a DuckDB over them."""
+"""Shared fixtures: a local Spark session and the test table folders."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLE_NAMES = [
-    "client", "job_order", "employee", "contractor", "staff", "buyer",
-    "work_assignment", "payslip", "equipment", "material", "material_intake", "payslip_entry",
-]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from helpers import data_root
 
 
 @pytest.fixture(scope="session")
@@ -53,11 +44,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return f"{data_root()}/odd"
-
-
-def duck_for(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("set timezone = 'UTC'")
-    for name in TABLE_NAMES:
-        con.execute(f"create view {name} as select * from read_parquet('{root}/{name}.parquet')")
-    return con

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from helpers import data_root
 from ledgerline.plans import audit
 from ledgerline.plans.common import load
 

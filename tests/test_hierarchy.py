@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_root
+from helpers import data_root
 from ledgerline.plans import hierarchy
 
 

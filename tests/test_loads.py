@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
-from conftest import data_root
+from helpers import data_root
 from ledgerline.plans import intake, loading, payroll
 from ledgerline.plans.common import load
 from ledgerline.session import fresh_dir

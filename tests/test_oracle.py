@@ -7,7 +7,7 @@ import importlib
 import pytest
 
 from compare import diff, rows_of_duck, rows_of_spark
-from conftest import duck_for
+from helpers import duck_for
 
 MODULES = [
     "ledgerline.plans.reports",
@@ -35,7 +35,7 @@ def _cases():
 @pytest.mark.parametrize("mod_name,job,sql_name", list(_cases()))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, mod_name, job, sql_name, scale):
-    from conftest import data_root
+    from helpers import data_root
 
     root = f"{data_root()}/{scale}"
     mod = importlib.import_module(mod_name)
