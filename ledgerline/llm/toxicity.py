@@ -138,3 +138,15 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = spark.read.parquet(f"{root}/documents.parquet")
     model = fit_on_labels(docs, spark.read.parquet(f"{root}/labels.parquet"))
     return score(docs, model).select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", "predicted")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityNet) -> DataFrame:
+    """The rows whose text scores below `CUT`, with all their columns; texts stay where they are, no join is needed."""
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = np.concatenate([model.scores(words) for words in words_of(batch.column(place), LETTERS)] or [np.zeros(0)])
+            yield batch.filter(pa.array(scores < CUT))
+
+    return docs.mapInArrow(run, docs.schema)

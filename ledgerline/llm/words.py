@@ -67,6 +67,8 @@ class Words:
     end: np.ndarray
     #: Index of each row's first word, and the number of words at the end: row i has [row[i], row[i+1]).
     row: np.ndarray
+    #: Where each row begins in `data`, and where the last one ends.
+    bounds: np.ndarray
 
     def counts(self) -> np.ndarray:
         return np.diff(self.row)
@@ -126,7 +128,7 @@ def words_of(column: pa.Array, kinds: np.ndarray = NOT_SPACE) -> Iterator[Words]
         at = np.flatnonzero(cut)
         keep = kind[at[:-1]] != 0 if len(at) > 1 else np.zeros(0, bool)
         start, end = at[:-1][keep], at[1:][keep]
-        yield Words(first, last, part, start, end, np.searchsorted(start, bounds))
+        yield Words(first, last, part, start, end, np.searchsorted(start, bounds), bounds)
 
 
 def windows(hashes: np.ndarray, size: int, seed: int = 1) -> np.ndarray:
