@@ -2,7 +2,7 @@
 
 A line is the set of its words, and its words are ordered by how rare they are in the whole corpus. Two
 similar lines must share one of their rarest words, so only those words are used as join keys. Length, the place
-of the shared word and a 64-bit parity map of the set rule out nearly all other pairs before the full sets are
+of the shared word and a 128-bit parity map of the set rule out nearly all other pairs before the full sets are
 compared. Common words make long posting lists; for them the key is the first two or three shared words.
 """
 
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.membership import bitmap_of, may_hold, possible_rows
 from ledgerline.llm.words import Words, mix, words_of
 
 #: Words are counted in as many buckets. Any fixed order gives right results; a finer one is faster.
@@ -43,10 +44,10 @@ def word_levels(docs: DataFrame) -> np.ndarray:
 
 
 def _grouped(values: list[np.ndarray], rows: np.ndarray, n: int) -> pa.Array:
-    """One list for each row number below n; `rows` need not be sorted."""
+    """One list of 32-bit hashes for each row number below n; `rows` need not be sorted."""
     order = np.argsort(rows, kind="stable")
     offsets = np.searchsorted(rows[order], np.arange(n + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values)[order].view(np.int64)))
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array((np.concatenate(values)[order] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
 
 
 def _line_sets(words: Words, levels: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -82,7 +83,7 @@ def _describe(levels: np.ndarray, percent: int):
                 line = np.repeat(np.arange(len(size)), size)
                 place = np.arange(len(hashes)) - begin[line]
                 missing = size - -(-percent * size // 100)  # words that a similar line may lack
-                parity = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), begin)
+                parity = [np.bitwise_xor.reduceat(np.where(hashes >> np.uint64(6) & np.uint64(1) == half, np.uint64(1) << (hashes & np.uint64(63)), np.uint64(0)), begin) for half in (0, 1)]
                 sums = [np.add.reduceat(mix(hashes ^ np.uint64(seed)), begin) for seed in (1, 2)]
                 # A word counted once is in no other line; sets of fewer than four words only match equal ones.
                 key = (place <= missing[line]) & (level > 0) & (size[line] >= 4)
@@ -94,8 +95,8 @@ def _describe(levels: np.ndarray, percent: int):
                         if rest[0] <= last + 1:
                             values.append(mix(sum(hashes[j : j + 1] * np.uint64(2 * k + 3) for k, j in enumerate((i, *rest)))))
                             rows.append(line[i : i + 1])
-                columns = [pa.array(ids[words.first + row]), pa.array(number), pa.array(size), *(pa.array(x.view(np.int64)) for x in (*sums, parity))]
-                yield pa.RecordBatch.from_arrays([*columns, _grouped(values, np.concatenate(rows), len(size))], ["doc_id", "line", "size", "sum1", "sum2", "parity", "keys"])
+                columns = [pa.array(ids[words.first + row]), pa.array(number), pa.array(size), *(pa.array(x.view(np.int64)) for x in (*sums, *parity))]
+                yield pa.RecordBatch.from_arrays([*columns, _grouped(values, np.concatenate(rows), len(size))], ["doc_id", "line", "size", "sum1", "sum2", "parity1", "parity2", "keys"])
 
     return run
 
@@ -107,14 +108,13 @@ def _earlier(percent: int):
     `more` tells whether there are others; a line that is `asked` for again gets them all.
     """
 
-    def close(size: np.ndarray, parity: np.ndarray, i, j) -> tuple[np.ndarray, np.ndarray]:
-        apart = np.bitwise_count(parity[i] ^ parity[j]).astype(np.int64)
+    def close(size: np.ndarray, parity: list[np.ndarray], i, j) -> tuple[np.ndarray, np.ndarray]:
+        apart = sum(np.bitwise_count((half[i] ^ half[j]).view(np.uint64)).astype(np.int64) for half in parity)
         fits = (100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j])) & ((100 + percent) * apart <= (100 - percent) * (size[i] + size[j]))
         return fits, apart
 
     def match(rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        key, doc, line, size, parity, asked = rows
-        parity = parity.view(np.uint64)
+        key, doc, line, size, *parity, asked = rows
         first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         length = np.diff(np.append(first, len(key)))
         short = np.repeat(length <= SHORT_LIST, length)
@@ -160,24 +160,28 @@ def _earlier(percent: int):
     return run
 
 
-def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The word sets of the wanted lines."""
+def _word_sets(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The word sets of the given lines, and of a few others: no text is moved to find them."""
+    bitmap = bitmap_of(lines)
     levels = np.zeros(1 << COUNT_BITS, np.uint8)
-    for batch in batches:
-        ids = batch.column(0).to_numpy()
-        for words in words_of(batch.column(1)):
-            row, number, bounds, _, hashes = _line_sets(words, levels)
-            wanted = [set(batch.column(2)[i].as_py()) for i in range(words.first, words.last)]
-            chosen = [i for i, (r, n) in enumerate(zip(row.tolist(), number.tolist(), strict=True)) if n in wanted[r]]
-            sets = pa.array([hashes[bounds[i] : bounds[i + 1]].view(np.int64) for i in chosen], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[words.first + row[chosen]]), pa.array(number[chosen]), sets], ["doc_id", "line", "words"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for words in words_of(batch.column(1)):
+                if len(words.start):
+                    row, number, bounds, _, hashes = _line_sets(words, levels)
+                    doc = ids[words.first + row]
+                    chosen = np.flatnonzero(may_hold(bitmap.value, doc, number))
+                    sets = pa.array([hashes[bounds[i] : bounds[i + 1]].view(np.int64) for i in chosen], pa.list_(pa.int64()))
+                    yield pa.RecordBatch.from_arrays([pa.array(doc[chosen]), pa.array(number[chosen]), sets], ["doc_id", "line", "words"])
+
+    return docs.mapInArrow(run, "doc_id long, line long, words array<long>")
 
 
 def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The lines with an earlier line that is similar by the full word sets."""
-    ends = pairs.select("doc_id", "line").union(pairs.select("other_doc", "other_line")).distinct()
-    wanted = ends.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
-    sets = docs.join(wanted, "doc_id").mapInArrow(_fetch, "doc_id long, line long, words array<long>").checkpoint()
+    sets = _word_sets(docs, pairs.select("doc_id", "line").union(pairs.select("other_doc", "other_line"))).checkpoint()
     both = pairs.join(sets, ["doc_id", "line"]).join(sets.toDF("other_doc", "other_line", "other_words"), ["other_doc", "other_line"])
     shared = F.size(F.array_intersect("words", "other_words"))
     return both.where(100 * shared >= percent * (F.size("words") + F.size("other_words") - shared)).select("doc_id", "line").distinct()
@@ -191,15 +195,15 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     levels = docs.sparkSession.sparkContext.broadcast(word_levels(docs))
     describe = lambda batches: _describe(levels.value, percent)(batches)
-    lines = docs.mapInArrow(describe, "doc_id long, line long, size long, sum1 long, sum2 long, parity long, keys array<long>").checkpoint()
+    lines = docs.mapInArrow(describe, "doc_id long, line long, size long, sum1 long, sum2 long, parity1 long, parity2 long, keys array<int>").checkpoint()
     same = ["size", "sum1", "sum2"]
-    classes = lines.groupBy(same).agg(F.min(F.struct("doc_id", "line", "parity", "keys")).alias("first"), F.count("*").alias("n"))
+    classes = lines.groupBy(same).agg(F.min(F.struct("doc_id", "line", "parity1", "parity2", "keys")).alias("first"), F.count("*").alias("n"))
     classes = classes.select(*same, "first.*", "n").checkpoint()
     copied = classes.where("n > 1").select(*same, F.struct("doc_id", "line").alias("first"))
     equal = lines.join(copied, same).where(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line")
 
     def candidates(asked: DataFrame) -> DataFrame:
-        keys = asked.select(F.explode("keys").alias("key"), "doc_id", "line", "size", "parity", "asked")
+        keys = asked.select(F.explode("keys").alias("key"), "doc_id", "line", "size", "parity1", "parity2", "asked")
         return keys.repartition("key").sortWithinPartitions("key", "doc_id", "line").mapInArrow(_earlier(percent), "doc_id long, line long, other_doc long, other_line long, more boolean")
 
     pairs = candidates(classes.withColumn("asked", F.lit(1))).groupBy("doc_id", "line", "other_doc", "other_line").agg(F.max("more").alias("more")).checkpoint()
@@ -218,10 +222,13 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     dropped. A text whose lines all go becomes empty; null texts stay null.
     """
     gone = repeated_lines(docs.select("doc_id", "text"), percent).groupBy("doc_id").agg(F.collect_list("line").alias("gone_lines"))
+    gone = gone.checkpoint()
+    touched = bitmap_of(gone.select("doc_id"))
+    joined = possible_rows(docs, touched).join(gone, "doc_id", "left")
     kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("gone_lines", i.cast("long")))
-    text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    joined = docs.join(gone, "doc_id", "left")
-    return joined.select(*[text.alias("text") if c == "text" else joined[c] for c in docs.columns], F.coalesce(F.size("gone_lines"), F.lit(0)).alias("n_removed"))
+    text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
+    changed = joined.select(*[text if c == "text" else c for c in docs.columns], F.coalesce(F.size("gone_lines"), F.lit(0)).alias("n_removed"))
+    return possible_rows(docs, touched, possible=False).withColumn("n_removed", F.lit(0)).union(changed)
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.membership import bitmap_of, possible_rows
 from ledgerline.llm.words import Words, windows, words_of
 
 
@@ -135,7 +136,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     halves = long_enough.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("halves").alias("half"))
     repeated = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     candidates = halves.join(repeated, "half").groupBy("doc_id").agg(F.collect_set("half").alias("halves"))
-    texts = docs.join(candidates, "doc_id").checkpoint()
+    candidates = candidates.checkpoint()
+    texts = possible_rows(docs, bitmap_of(candidates.select("doc_id"))).join(candidates, "doc_id").checkpoint()
     found = _long_windows(texts, length).checkpoint()
     again = found.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = found.join(again.select("window", "first"), "window").where(F.struct("doc_id", "start") > F.col("first"))
