@@ -3,8 +3,8 @@
 A reference column in these tables can be heavily skewed (one order holds a
 tenth of all material lines), so membership tests are done on *distinct* keys
 first: the big table contributes one row per key after a map-side partial
-aggregate, and only the small result is joined back, broadcast when its
-measured size allows.
+aggregate, and only the small result is joined back. Which join to use is left
+to adaptive execution, which knows the real sizes and splits hot partitions.
 """
 
 from __future__ import annotations
@@ -12,35 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest key set we broadcast to every executor.  Key rows are a few dozen
-# bytes, so this keeps a broadcast well under 100 MB.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the rows; otherwise leave it to a shuffle join.
-
-    The shuffle fallback is planned by AQE, which also splits skewed partitions.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def rows_without_keys(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """Rows of ``df`` with every ``on`` part non-null and no match in ``keys``."""
     present = df.dropna(subset=on)
     refs = present.select(*on).distinct()
     missing = refs.join(keys.select(*on).dropna().distinct(), on, "left_anti")
-    return present.join(broadcast_if_small(missing), on, "left_semi")
+    return present.join(missing, on, "left_semi")
 
 
 def flag_missing_refs(df: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
     """Add boolean ``flag``: the non-null ``column`` value does not occur in ``keys``.
 
-    Only the distinct dangling values are joined back, broadcast when small,
-    so rows of a hot reference value are never gathered into one task.
+    Only the distinct dangling values are joined back.
     """
     refs = df.select(F.col(column).alias("_k")).dropna().distinct()
     missing = refs.join(keys.select(F.col(keys.columns[0]).alias("_k")).dropna().distinct(), "_k", "left_anti")
-    missing = broadcast_if_small(missing.withColumn(flag, F.lit(True)))
+    missing = missing.withColumn(flag, F.lit(True))
     return df.join(missing, df[column] == missing["_k"], "left").drop("_k").fillna(False, subset=[flag])

@@ -22,7 +22,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.ranking import rank_by_order
 
 
@@ -85,7 +84,7 @@ def exact_quantiles(
             (F.col("_start") + _target_rank(F.col("_lines"), q) - 1).alias("_r"),
         )
         wanted = t if wanted is None else wanted.unionByName(t)
-    picked = ranked.join(broadcast_if_small(wanted.select("_r", "_q", "_lines")), "_r")
+    picked = ranked.join(wanted.select("_r", "_q", "_lines"), "_r")
     return (
         picked.groupBy(*groups, F.col("_lines").alias("lines"))
         .pivot("_q", list(fractions))

@@ -34,6 +34,6 @@ def rank_by_order(df: DataFrame, order: list[Column], rank_col: str = "rank") ->
     )
     return (
         tagged.join(F.broadcast(offsets), "_pid")
-        .withColumn(rank_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int"))
+        .withColumn(rank_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint"))
         .drop("_pid", "_pos", "_first", "_offset")
     )

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import row_key
-from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.plans.common import load
 from ledgerline.session import fresh_dir
 from ledgerline.spec import TABLES
@@ -51,8 +50,11 @@ def _write(tables: dict[str, DataFrame], out: str) -> None:
 
 
 def employee_delete_plan(t: dict[str, DataFrame], ids: DataFrame) -> dict[str, DataFrame]:
-    """Doomed rows per table, cleared supervisors and blocking equipment, all lazy."""
-    ids = broadcast_if_small(ids.select("employee_id"))
+    """Doomed rows per table, cleared supervisors and blocking equipment, all lazy.
+
+    Only ids with an employee row start a cascade.
+    """
+    ids = t["employee"].join(ids, "employee_id", "left_semi").select("employee_id").distinct()
     doomed = {
         n: t[n].join(ids, "employee_id", "left_semi")
         for n in ("employee", "contractor", "staff", "work_assignment", "payslip")
@@ -66,7 +68,7 @@ def employee_delete_plan(t: dict[str, DataFrame], ids: DataFrame) -> dict[str, D
         staff_ids.select(F.col("employee_id").alias("supervisor_id")), "supervisor_id", "left_semi"
     )
     blocking = t["equipment"].join(buyer_ids, "employee_id", "left_semi")
-    return {"doomed": doomed, "cleared": cleared, "blocking": blocking, "staff_ids": staff_ids}
+    return {"doomed": doomed, "cleared": cleared, "blocking": blocking, "staff_ids": staff_ids, "ids": ids}
 
 
 def delete_employee_ids(
@@ -77,7 +79,7 @@ def delete_employee_ids(
     if blocking.limit(1).count() > 0:
         return blocking.distinct()
     doomed = plan["doomed"]
-    keep_ids = broadcast_if_small(ids.select("employee_id"))
+    keep_ids = plan["ids"]
     staff_ids = plan["staff_ids"]
     new_staff = t["staff"].join(keep_ids, "employee_id", "left_anti")
     cleared_flag = new_staff.join(
@@ -108,15 +110,16 @@ def delete_employee_ids(
 
 
 def retired_staff(t: dict[str, DataFrame], before: dt.date = dt.date(2010, 1, 1)) -> DataFrame:
-    """Workers whose employment ended before ``before``: the default purge set."""
-    return t["staff"].filter(F.col("termination_date") < F.lit(before)).select("employee_id")
+    """Staff who left before ``before`` and answer for no equipment: the default purge set."""
+    left = t["staff"].filter(F.col("termination_date") < F.lit(before)).select("employee_id")
+    return left.join(t["equipment"], "employee_id", "left_anti")
 
 
 EMPLOYEE_TABLES = ("employee", "contractor", "staff", "buyer", "work_assignment", "payslip", "equipment", "material")
 
 
 def delete_employees(spark: SparkSession, root: str, employee_ids=None, out: str | None = None) -> DataFrame:
-    """Delete the given employees (default: staff who left before 2010) and their dependants."""
+    """Delete the given employees (default: staff who left before 2010 and hold no equipment) and their dependants."""
     t = load(spark, root, *EMPLOYEE_TABLES)
     ids = retired_staff(t) if employee_ids is None else _ids(employee_ids, "employee_id", spark)
     return delete_employee_ids(spark, t, ids, out or fresh_dir(spark, "delete-employees"))
@@ -126,7 +129,7 @@ def delete_employees(spark: SparkSession, root: str, employee_ids=None, out: str
 
 
 def delete_order_ids(spark: SparkSession, t: dict[str, DataFrame], ids: DataFrame, out: str) -> DataFrame:
-    ids = broadcast_if_small(ids.select("order_id"))
+    ids = ids.select("order_id")
     names = ("job_order", "work_assignment", "material")
     _write({n: t[n].join(ids, "order_id", "left_anti") for n in names}, out)
     return _union([_keyed(t[n].join(ids, "order_id", "left_semi"), n, "deleted") for n in names]).distinct()
@@ -148,7 +151,7 @@ def delete_orders(spark: SparkSession, root: str, order_ids=None, out: str | Non
 
 
 def delete_client_ids(spark: SparkSession, t: dict[str, DataFrame], ids: DataFrame, out: str) -> DataFrame:
-    ids = broadcast_if_small(ids.select("client_id"))
+    ids = ids.select("client_id")
     blocking = _keyed(t["job_order"].join(ids, "client_id", "left_semi"), "job_order", "blocking")
     if blocking.limit(1).count() > 0:
         return blocking.distinct()

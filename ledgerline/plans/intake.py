@@ -210,22 +210,22 @@ SEQUENCE_MAX = 99_999_999
 
 
 def payment_refs(employee: DataFrame) -> DataFrame:
+    """One reference for each employee id: the smallest stored one, or the next after all stored ones.
+
+    Raises ValueError before anything is returned if the sequence has too few numbers left.
+    """
     per_id = employee.groupBy("employee_id").agg(F.min("payment_ref").alias("payment_ref"))
     kept = per_id.filter(F.col("payment_ref").isNotNull()).select(
         "employee_id", F.col("payment_ref").cast("int"), F.lit(False).alias("assigned")
     )
-    top = per_id.agg(F.max("payment_ref").alias("m")).first()["m"]
+    top = employee.agg(F.max("payment_ref").alias("m")).first()["m"]
     base = max(SEQUENCE_START - 1, int(top) if top is not None else SEQUENCE_START - 1)
     lacking = per_id.filter(F.col("payment_ref").isNull() & F.col("employee_id").isNotNull()).select("employee_id")
-    new = rank_by_key(lacking, "employee_id", "_rank").select(
-        "employee_id",
-        (F.lit(base) + F.col("_rank")).alias("_ref"),
+    if base + lacking.count() > SEQUENCE_MAX:
+        raise ValueError(f"payment references would pass {SEQUENCE_MAX}")
+    assigned = rank_by_key(lacking, "employee_id", "_rank").select(
+        "employee_id", (F.lit(base) + F.col("_rank")).cast("int").alias("payment_ref"), F.lit(True).alias("assigned")
     )
-    checked = F.when(
-        F.col("_ref") > SEQUENCE_MAX,
-        F.raise_error(F.lit(f"payment reference sequence exhausted above {SEQUENCE_MAX}")),
-    ).otherwise(F.col("_ref"))
-    assigned = new.select("employee_id", checked.cast("int").alias("payment_ref"), F.lit(True).alias("assigned"))
     return kept.unionByName(assigned)
 
 
@@ -235,7 +235,7 @@ def fill_payment_refs(spark: SparkSession, root: str) -> DataFrame:
 
 FILL_PAYMENT_REFS_SQL = """
 with p as (select employee_id, min(payment_ref) as r from employee group by 1),
-n as (select greatest(9999999, coalesce(max(r), 9999999)) as base from p)
+n as (select greatest(9999999, coalesce(max(payment_ref), 9999999)) as base from employee)
 select employee_id, r as payment_ref, false as assigned from p where r is not null
 union all
 select employee_id, cast(n.base + row_number() over (order by employee_id) as integer), true

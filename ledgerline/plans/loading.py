@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.checksums import bank_account_valid, company_id_valid
 from ledgerline.operators.chains import resolve_chains
-from ledgerline.operators.joins import broadcast_if_small, flag_missing_refs
+from ledgerline.operators.joins import flag_missing_refs
 from ledgerline.operators.rules import key_of, table_rules
 from ledgerline.plans.common import load
 from ledgerline.plans.intake import as_material, as_quarantine, numbered_intake, stored_max_id, validated_intake
@@ -32,7 +32,7 @@ def _rule_names(rules) -> Column:
 
 def _duplicate_keys(df: DataFrame, spec: TableSpec) -> DataFrame:
     dup = df.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).drop("_n")
-    return broadcast_if_small(dup.withColumn("_dup", F.lit(True)))
+    return dup.withColumn("_dup", F.lit(True))
 
 
 def base_verdicts(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -168,7 +168,7 @@ def resume_material_intake_load(
     increments = [r[0] for r in numbered.select("increment").distinct().orderBy("increment").collect()]
     done = set()
     if path_exists(spark, f"{state}/progress"):
-        done = {r[0] for r in spark.read.parquet(f"{state}/progress").select("increment").collect()}
+        done = {r[0] for r in spark.read.schema("increment int").parquet(f"{state}/progress").select("increment").collect()}
     ran = 0
     for inc in increments:
         if inc in done:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import name_key
-from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.quantiles import exact_quantiles, relative_error_quantiles
 from ledgerline.operators.ranking import rank_by_order
 from ledgerline.plans.common import distinct_material, load, month_start, zero_money
@@ -35,7 +34,7 @@ def vendor_ranking(material: DataFrame) -> DataFrame:
     )
     return rank_by_order(
         per_vendor, [F.col("total_price").desc(), F.col("vendor_key").asc()], "rank"
-    ).select("vendor_key", "total_price", "material_lines", "orders", "rank")
+    ).select("vendor_key", "total_price", "material_lines", "orders", F.col("rank").cast("int").alias("rank"))
 
 
 def vendor_spend_ranking(spark: SparkSession, root: str) -> DataFrame:
@@ -232,7 +231,7 @@ def price_outliers(material: DataFrame, factor: float = 5.0) -> DataFrame:
         F.col("median_unit_price") > 0
     )
     return (
-        lines.join(broadcast_if_small(medians), ["kind", "unit"])
+        lines.join(medians, ["kind", "unit"])
         .filter(F.col("unit_price") > F.lit(factor) * F.col("median_unit_price"))
         .select("material_id", "order_id", "kind", "unit", "unit_price", "median_unit_price")
     )

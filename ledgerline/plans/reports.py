@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import name_key
-from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.plans.common import distinct_material, load, zero_money
 
 NAMES = ["employee_id", "first_name", "last_name"]
@@ -75,7 +74,7 @@ def employees_in_city(t: dict[str, DataFrame], city: str = "Brno") -> DataFrame:
     workers = (
         t["work_assignment"]
         .select("order_id", "employee_id")
-        .join(broadcast_if_small(orders), "order_id", "left_semi")
+        .join(orders, "order_id", "left_semi")
         .select("employee_id")
         .distinct()
     )
@@ -182,7 +181,7 @@ def staff_in_site_cities(t: dict[str, DataFrame]) -> DataFrame:
     residents = (
         t["staff"]
         .select("employee_id", "city")
-        .join(broadcast_if_small(cities), "city", "left_semi")
+        .join(cities, "city", "left_semi")
         .select("employee_id")
         .distinct()
     )
@@ -194,9 +193,10 @@ def employees_living_in_order_city(spark: SparkSession, root: str) -> DataFrame:
 
 
 EMPLOYEES_LIVING_IN_ORDER_CITY_SQL = """
-select distinct e.employee_id, e.first_name, e.last_name
-from employee e join staff s on s.employee_id = e.employee_id
-where s.city in (select distinct city from job_order)
+with residents as (from staff semi join job_order using (city) select employee_id)
+from employee semi join residents using (employee_id)
+select employee_id, first_name, last_name
+group by all
 """
 
 

@@ -20,14 +20,10 @@ def typed_scan(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     already carry the declared types.
     """
     raw = spark.read.parquet(path)
-    present = set(raw.columns)
-    cols = []
-    for c in spec.columns:
-        if c.name in present:
-            cols.append(F.col(c.name).cast(c.dtype).alias(c.name))
-        else:
-            cols.append(F.lit(None).cast(c.dtype).alias(c.name))
-    return raw.select(*cols)
+    missing = [c.name for c in spec.columns if c.name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return raw.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

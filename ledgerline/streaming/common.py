@@ -12,18 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerline.session import is_folder
+from ledgerline.sources.tables import table_path
 from ledgerline.spec import spec_for
 
 
 def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Read a table folder's Parquet files for ``name`` as a stream under the declared schema."""
-    spec = spec_for(name)
-    return (
-        spark.readStream.schema(spec.schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(root)
-    )
+    """Read a table as a stream under the declared schema.
+
+    A table is a folder to which files are added, or a single file.
+    """
+    stream = spark.readStream.schema(spec_for(name).schema).option("maxFilesPerTrigger", files_per_trigger)
+    path = table_path(root, name)
+    if is_folder(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def changelog_writer(out: str):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.numbers import coerce_number
-from ledgerline.session import fresh_dir, path_exists
+from ledgerline.session import fresh_dir
 from ledgerline.spec import MONEY
 from ledgerline.streaming.common import (
     changelog_writer,
@@ -70,77 +70,32 @@ def intake_replay_dedup_stream(spark: SparkSession, root: str, out: str | None =
     return latest_state(spark, out, ["submission"], cols).drop("submission")
 
 
-def _arrivals_batch(out: str, lateness_days: int):
-    """foreachBatch step: flag first copies, keep per-row facts, close finished days.
+def intake_arrivals_by_day(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rows, new submissions and distinct orders per arrival day; pass the same ``out`` to resume.
 
-    Written folders are named by batch id and overwritten on replay; the
-    submissions seen so far are read only from earlier batches, so replaying a
-    batch gives the same flags.
-    """
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(
-            "intake_id",
-            F.to_date("received_at").alias("day"),
-            "received_at",
-            F.trim(F.col("order_id")).alias("order_key"),
-            submission_key(batch.columns).alias("submission"),
-        )
-        firsts = rows.groupBy("submission").agg(F.min("intake_id").alias("intake_id"))
-        if path_exists(spark, f"{out}/seen"):
-            seen = spark.read.parquet(f"{out}/seen").filter(F.col("batch") < batch_id).select("submission")
-            firsts = firsts.join(seen, "submission", "left_anti")
-        firsts = firsts.checkpoint(eager=True)
-        facts = rows.join(firsts.withColumn("is_first", F.lit(1)), ["submission", "intake_id"], "left")
-        facts.select("day", "received_at", "order_key", F.coalesce("is_first", F.lit(0)).alias("is_first")).write.mode(
-            "overwrite"
-        ).parquet(f"{out}/facts/batch={batch_id}")
-        firsts.select("submission").write.mode("overwrite").parquet(f"{out}/seen/batch={batch_id}")
-        _close_days(spark, out, batch_id, lateness_days, final=False)
-
-    return step
-
-
-def _close_days(spark: SparkSession, out: str, batch_id: int, lateness_days: int, final: bool) -> None:
-    facts = spark.read.parquet(f"{out}/facts")
-    closed = None
-    if path_exists(spark, f"{out}/days"):
-        closed = spark.read.parquet(f"{out}/days").filter(F.col("closed_in") != batch_id).select("day")
-    if final:
-        open_facts = facts
-    else:
-        watermark = facts.agg(F.max("received_at")).first()[0]
-        limit = F.date_sub(F.to_date(F.lit(watermark)), lateness_days)
-        open_facts = facts.filter(F.col("day") < limit)
-    if closed is not None:
-        open_facts = open_facts.join(closed, "day", "left_anti")
-    days = open_facts.groupBy("day").agg(
-        F.count(F.lit(1)).alias("intakes"),
-        F.sum("is_first").cast("bigint").alias("new_submissions"),
-        F.countDistinct("order_key").alias("orders"),
-    )
-    days.write.mode("overwrite").parquet(f"{out}/days/closed_in={batch_id}")
-
-
-def intake_arrivals_by_day(
-    spark: SparkSession, root: str, out: str | None = None, lateness_days: int = 1
-) -> DataFrame:
-    """Rows, new submissions and distinct orders per arrival day.
-
-    A day is closed, and its counts written once, when rows more than
-    ``lateness_days`` later have arrived; the days still open when the feed is
-    caught up are closed at the end.
+    Two running aggregates are kept as stream state: rows per day and order, and for each submission its
+    first arrival. Rows may come in any order and as late as they like; a day's counts are simply corrected.
     """
     out = out or fresh_dir(spark, "intake-arrivals-stream")
     intake = stream_table(spark, root, "material_intake")
-    run_until_caught_up(
-        intake.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(
-            _arrivals_batch(out, lateness_days)
+    day = F.to_date("received_at").alias("day")
+    orders = intake.groupBy(day, F.trim("order_id").alias("order_key")).agg(F.count(F.lit(1)).alias("rows"))
+    firsts = intake.groupBy(submission_key(intake.columns).alias("submission")).agg(
+        F.min(F.struct("intake_id", day)).alias("first")
+    )
+    for name, state in (("orders", orders), ("firsts", firsts)):
+        run_until_caught_up(
+            state.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{out}/{name}/checkpoint")
+            .foreachBatch(changelog_writer(f"{out}/{name}"))
         )
+    days = latest_state(spark, f"{out}/orders", ["day", "order_key"], ["day", "order_key", "rows"])
+    new = latest_state(spark, f"{out}/firsts", ["submission"], ["submission", "first"])
+    days = days.groupBy("day").agg(F.sum("rows").alias("intakes"), F.count("order_key").alias("orders"))
+    new = new.groupBy("first.day").agg(F.count(F.lit(1)).alias("new_submissions"))
+    return days.join(new, "day", "left").select(
+        "day", "intakes", F.coalesce("new_submissions", F.lit(0)).cast("long").alias("new_submissions"), "orders"
     )
-    _close_days(spark, out, -1, lateness_days, final=True)
-    return spark.read.parquet(f"{out}/days").select("day", "intakes", "new_submissions", "orders")
 
 
 INTAKE_REPLAY_DEDUP_STREAM_SQL = """

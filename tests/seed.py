@@ -1,7 +1,7 @@
-"""The small seed data set of the firm, built in memory for the tests.
+"""A small firm for the tests.
 
-Names and values are made up for the tests; only ids, cities and prices
-matter to the results.
+All rows are invented here. Each report about workers has a different answer, and one machine costs exactly
+the threshold above which buyers are listed.
 """
 
 from __future__ import annotations
@@ -19,41 +19,35 @@ def make(spark, name, rows):
 
 
 def seed_tables(spark):
+    machines = [(71, "10000.00", 13), (72, "10000.01", 14), (73, "840.50", 14)]
+    lines = [(501, 31, 13, "gravel", "7.5"), (502, 31, 14, "pipes", "310.25"), (503, 33, 14, "paint", "64"), (504, 33, 14, "paint", "36")]
     return {
-        "client": make(spark, "client", [{"client_id": 1, "city": "Brno"}]),
+        "client": make(spark, "client", [{"client_id": 5, "city": "Olomouc"}, {"client_id": 6, "city": "Zlín"}]),
         "job_order": make(spark, "job_order", [
-            {"order_id": 1, "city": "Brno", "client_id": 1, "start_date": dt.date(2017, 1, 1)},
-            {"order_id": 2, "city": "Praha", "client_id": 1, "start_date": dt.date(2017, 2, 1)},
-            {"order_id": 3, "city": "Brno", "client_id": 1, "end_date": dt.date(2017, 9, 4)},
+            {"order_id": 31, "city": "Zlín", "client_id": 5, "end_date": dt.date(2021, 3, 9)},
+            {"order_id": 32, "city": "Olomouc", "client_id": 5},
+            {"order_id": 33, "city": "Opava", "client_id": 5},
         ]),
         "employee": make(spark, "employee", [
-            {"employee_id": i, "first_name": f"F{i}", "last_name": f"L{i}", "payment_ref": 9999999 + i}
-            for i in (1, 2, 3, 4)
+            {"employee_id": i, "first_name": f"First{i}", "last_name": f"Last{i}"} for i in range(11, 17)
         ]),
-        "contractor": make(spark, "contractor", [{"employee_id": 1, "company_id": "25596641"}]),
+        "contractor": make(spark, "contractor", [{"employee_id": 11}, {"employee_id": 12}, {"employee_id": 99}]),
         "staff": make(spark, "staff", [
-            {"employee_id": 2, "city": "Brno"},
-            {"employee_id": 3, "city": "Brno"},
-            {"employee_id": 4, "city": "Brno", "supervisor_id": 3},
+            {"employee_id": 13, "city": "Opava"},
+            {"employee_id": 14, "city": "Tábor", "supervisor_id": 13},
+            {"employee_id": 15, "city": "Zlín", "supervisor_id": 16},
+            {"employee_id": 16, "city": "Tábor"},
         ]),
-        "buyer": make(spark, "buyer", [{"employee_id": 2}, {"employee_id": 3}]),
+        "buyer": make(spark, "buyer", [{"employee_id": 13}, {"employee_id": 14}]),
         "work_assignment": make(spark, "work_assignment", [
-            {"order_id": o, "employee_id": e} for o, e in ((1, 2), (2, 2), (3, 3), (1, 4))
+            {"order_id": o, "employee_id": e} for o, e in ((31, 11), (32, 11), (31, 14), (33, 16))
         ]),
-        "payslip": make(spark, "payslip", [{"period": dt.date(1972, 7, 1), "employee_id": 2}]),
+        "payslip": make(spark, "payslip", [{"period": dt.date(2021, 2, 1), "employee_id": 16}]),
         "equipment": make(spark, "equipment", [
-            {"equipment_id": 1, "price": Decimal("6000000.00"), "employee_id": 2},
-            {"equipment_id": 2, "price": Decimal("5500000.00"), "employee_id": 2},
-            {"equipment_id": 3, "price": Decimal("5000.00"), "employee_id": 3},
+            {"equipment_id": m, "price": Decimal(p), "employee_id": e} for m, p, e in machines
         ]),
         "material": make(spark, "material", [
-            {"material_id": m, "order_id": o, "employee_id": e, "kind": k, "quantity": Decimal(q), "unit": u, "price": Decimal(p)}
-            for m, o, e, k, q, u, p in (
-                (1, 1, 2, "bricks", "20", "t", "22000"),
-                (2, 2, 2, "bricks", "25", "t", "22500"),
-                (3, 1, 2, "windows", "24", "pcs", "1000"),
-                (4, 3, 3, "bricks", "5", "t", "500"),
-                (5, 3, 3, "cement", "2", "t", "250"),
-            )
+            {"material_id": m, "order_id": o, "employee_id": e, "kind": k, "quantity": Decimal(1), "unit": "lot", "price": Decimal(p)}
+            for m, o, e, k, p in lines
         ]),
     }

@@ -1,27 +1,28 @@
-"""The seven source reports and the delete scenarios on the seed data."""
+"""The seven reports on workers, orders and purchases, and deletes, on hand-worked rows."""
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from ledgerline.plans import deletes, reports
-from seed import seed_tables
+import pytest
+from ledgerline.plans import deletes, intake, reports
+from seed import make, seed_tables
 
 
 def ids(df, col="employee_id"):
     return sorted(r[col] for r in df.collect())
 
 
-def test_reports_on_seed(spark):
+def test_reports(spark):
     t = seed_tables(spark)
-    assert sorted((r.material_id, r.kind) for r in reports.materials_of_order(t, 1).collect()) == [(1, "bricks"), (3, "windows")]
-    assert ids(reports.expensive_equipment_buyers(t)) == [2]
-    assert ids(reports.employees_in_city(t, "Brno")) == [2, 3, 4]
-    costs = {r.order_id: (r.city, r.end_date, r.material_cost) for r in reports.material_cost(t).collect()}
-    assert costs[1][2] == Decimal("23000.00") and costs[2][2] == Decimal("22500.00") and costs[3][2] == Decimal("750.00")
-    assert {r.employee_id: r.order_count for r in reports.order_counts(t).collect()} == {1: 0, 2: 2, 3: 1, 4: 1}
-    assert ids(reports.assigned_employees(t)) == [2, 3, 4]
-    assert ids(reports.staff_in_site_cities(t)) == [2, 3, 4]
+    assert ids(reports.materials_of_order(t, 31), "material_id") == [501, 502]
+    assert ids(reports.expensive_equipment_buyers(t)) == [14]
+    assert ids(reports.employees_in_city(t, "Zlín")) == [11, 14]
+    costs = {r.order_id: (r.city, r.material_cost) for r in reports.material_cost(t).collect()}
+    assert costs[31] == ("Zlín", Decimal("317.75")) and costs[33] == ("Opava", Decimal("100.00"))
+    assert {r.employee_id: r.order_count for r in reports.order_counts(t).collect()} == {11: 2, 12: 0, 13: 0, 14: 1, 15: 0, 16: 1}
+    assert ids(reports.assigned_employees(t)) == [11, 14, 16]
+    assert ids(reports.staff_in_site_cities(t)) == [13, 15]
 
 
 def outcomes(df):
@@ -30,43 +31,48 @@ def outcomes(df):
 
 def test_delete_client_blocked(spark, tmp_path):
     t = seed_tables(spark)
-    got = outcomes(deletes.delete_client_ids(spark, t, deletes._ids([1], "client_id", spark), str(tmp_path / "c")))
-    assert got == [("job_order", "1", "blocking"), ("job_order", "2", "blocking"), ("job_order", "3", "blocking")]
-    assert not (tmp_path / "c").exists()
+    run = lambda client: outcomes(deletes.delete_client_ids(spark, t, deletes._ids([client], "client_id", spark), str(tmp_path / str(client))))
+    assert run(5) == [("job_order", "31", "blocking"), ("job_order", "32", "blocking"), ("job_order", "33", "blocking")]
+    assert not (tmp_path / "5").exists()
+    assert run(6) == [("client", "6", "deleted")]
 
 
 def test_delete_order(spark, tmp_path):
     t = seed_tables(spark)
-    got = outcomes(deletes.delete_order_ids(spark, t, deletes._ids([1], "order_id", spark), str(tmp_path / "o")))
-    assert got == [("job_order", "1", "deleted"), ("material", "1", "deleted"), ("material", "3", "deleted"),
-                   ("work_assignment", "1|2", "deleted"), ("work_assignment", "1|4", "deleted")]
-    assert spark.read.parquet(str(tmp_path / "o" / "material")).count() == 3
+    got = outcomes(deletes.delete_order_ids(spark, t, deletes._ids([33], "order_id", spark), str(tmp_path / "o")))
+    assert got == [("job_order", "33", "deleted"), ("material", "503", "deleted"), ("material", "504", "deleted"),
+                   ("work_assignment", "33|16", "deleted")]
+    assert spark.read.parquet(str(tmp_path / "o" / "material")).count() == 2
 
 
 def test_delete_employees(spark, tmp_path):
     t = seed_tables(spark)
     run = lambda ids_, d: outcomes(deletes.delete_employee_ids(spark, t, deletes._ids(ids_, "employee_id", spark), str(tmp_path / d)))
-    assert run([1], "e1") == [("contractor", "1", "deleted"), ("employee", "1", "deleted")]
-    assert run([4], "e4") == [("employee", "4", "deleted"), ("staff", "4", "deleted"), ("work_assignment", "1|4", "deleted")]
-    assert run([2], "e2") == [("equipment", "1", "blocking"), ("equipment", "2", "blocking")]
-    assert not (tmp_path / "e2").exists()
-    t["equipment"] = t["equipment"].filter("equipment_id <> 3")
-    got = run([3], "e3")
-    assert got == [("buyer", "3", "deleted"), ("employee", "3", "deleted"), ("material", "4", "deleted"),
-                   ("material", "5", "deleted"), ("staff", "3", "deleted"), ("staff", "4", "supervisor_cleared"),
-                   ("work_assignment", "3|3", "deleted")]
-    staff = {r.employee_id: r.supervisor_id for r in spark.read.parquet(str(tmp_path / "e3" / "staff")).collect()}
-    assert staff == {2: None, 4: None}
-    # No orphan is left along the cascade edges.
-    mat = spark.read.parquet(str(tmp_path / "e3" / "material"))
-    buyers = spark.read.parquet(str(tmp_path / "e3" / "buyer"))
-    assert mat.join(buyers, "employee_id", "left_anti").count() == 0
-
-
-def test_delete_impact_matches_single_deletes(spark):
-    t = seed_tables(spark)
-    impact = {r.employee_id: r for r in deletes.single_delete_impact(t).collect()}
-    assert impact[2].blocked and impact[2].blocking_equipment == 2
-    assert not impact[1].blocked and impact[1].removed_rows == 2
-    assert impact[3].blocked and impact[3].cleared_supervisors == 1
-    assert impact[4].removed_rows == 3
+    assert run([12], "a") == [("contractor", "12", "deleted"), ("employee", "12", "deleted")]
+    assert run([13], "b") == [("equipment", "71", "blocking")]
+    assert not (tmp_path / "b").exists()
+    # A contractor row without an employee row is no one's child.
+    assert run([99], "c") == []
+    assert spark.read.parquet(str(tmp_path / "c" / "contractor")).count() == 3
+    t["equipment"] = t["equipment"].filter("employee_id <> 13")
+    assert run([13], "d") == [("buyer", "13", "deleted"), ("employee", "13", "deleted"), ("material", "501", "deleted"),
+                              ("staff", "13", "deleted"), ("staff", "14", "supervisor_cleared")]
+    staff = {r.employee_id: r.supervisor_id for r in spark.read.parquet(str(tmp_path / "d" / "staff")).collect()}
+    assert staff == {14: None, 15: 16, 16: None}
+
+
+def test_delete_impact(spark):
+    impact = {r.employee_id: r for r in deletes.single_delete_impact(seed_tables(spark)).collect()}
+    assert impact[14].blocked and impact[14].blocking_equipment == 2
+    assert impact[13].blocked and impact[13].cleared_supervisors == 1
+    assert not impact[16].blocked and impact[16].removed_rows == 4 and impact[16].cleared_supervisors == 1
+
+
+def test_payment_refs_go_on_from_the_largest_one(spark):
+    stored = [(1, 10000009), (1, 10000005), (2, None), (3, None)]
+    rows = make(spark, "employee", [{"employee_id": i, "payment_ref": r} for i, r in stored])
+    got = {(r.employee_id, r.payment_ref, r.assigned) for r in intake.payment_refs(rows).collect()}
+    assert got == {(1, 10000005, False), (2, 10000010, True), (3, 10000011, True)}
+    full = make(spark, "employee", [{"employee_id": 1, "payment_ref": 99999998}, {"employee_id": 2}, {"employee_id": 3}])
+    with pytest.raises(ValueError):
+        intake.payment_refs(full)
