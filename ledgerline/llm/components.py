@@ -15,7 +15,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ever reduced to its minimum or joined, never gathered.
     """
     links = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct().checkpoint()
-    before = None
     while True:
         both = links.union(links.select("v", "u"))
         lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -23,8 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
         smaller = larger.join(lowest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         links = smaller.union(lowest).distinct().checkpoint()
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
+        # Done once all is stars: no node hangs on two others, or on one that hangs itself.
+        ends = links.select(F.col("u").alias("node"), F.lit(1).alias("hangs")).union(links.select("v", F.lit(0)))
+        hanging = ends.groupBy("node").agg(F.sum("hangs").alias("times"), F.min("hangs").alias("least"))
+        if hanging.where("times > 1 OR (times = 1 AND least = 0)").isEmpty():
             break
-        before = now
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(links.select("v", "v").distinct())
