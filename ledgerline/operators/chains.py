@@ -14,10 +14,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.session import fresh_dir
+
 MISSING = "missing"
 
 
-def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_chains(nodes: DataFrame) -> DataFrame:
     """Follow each node's chain to its end.
 
     ``nodes`` has unique ``id``, ``next`` (successor id or null) and ``label``
@@ -36,9 +38,7 @@ def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("label").isNotNull(), F.col("id")).alias("end_id"),
     ).checkpoint(eager=True)
     open_before = state.filter(F.col("end_label").isNull()).count()
-    for _ in range(max_rounds):
-        if open_before == 0:
-            break
+    while open_before:
         t = state.select(
             F.col("id").alias("t_id"),
             F.col("ptr").alias("t_ptr"),
@@ -95,33 +95,75 @@ def cycle_members(links: DataFrame) -> DataFrame:
     return state.join(on_cycle, "id", "left_semi").select("id", F.col("low").alias("cycle_id"))
 
 
-def ancestor_pairs(links: DataFrame, limits: DataFrame) -> DataFrame:
-    """All (node, ancestor, distance) with 1 <= distance <= the node's limit.
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` as a written table.  A checkpoint would also hand on its plan's constraints, which multiply by the round."""
+    path = fresh_dir(df.sparkSession, "chain-round")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def tree_sizes(links: DataFrame) -> DataFrame:
+    """How many nodes lie below each node of a forest (``below``), and over how many links (``height``).
+
+    ``links`` has unique ``id`` and ``next`` (null at a root; otherwise an id
+    in ``links``).  In round k a node hands what it counted within 2^k links to
+    the node 2^k links ahead, so one row per node is all that is ever stored.
+    """
+    zero = F.lit(0).cast("long")
+    state = _stored(links.select("id", F.col("next").alias("jump"), zero.alias("below"), zero.alias("height")))
+    step = 1
+    while True:
+        climbing = state.filter(F.col("jump").isNotNull())
+        if climbing.isEmpty():
+            return state.drop("jump")
+        handed = climbing.groupBy(F.col("jump").alias("id")).agg(
+            F.sum(F.col("below") + 1).alias("more"), F.max(F.col("height") + step).alias("reach")
+        )
+        ahead = climbing.select(F.col("id").alias("jump"), F.col("jump").alias("far"))
+        moved = climbing.select("id", "jump").join(ahead, "jump").select("id", "far")
+        state = _stored(
+            state.join(handed, "id", "left")
+            .join(moved, "id", "left")
+            .select(
+                "id",
+                F.col("far").alias("jump"),
+                (F.col("below") + F.coalesce("more", F.lit(0))).alias("below"),
+                F.greatest("height", "reach").alias("height"),
+            )
+        )
+        step *= 2
+
+
+def cycle_heights(members: DataFrame) -> DataFrame:
+    """The most links from any node that leads into a cycle to each member of that cycle.
 
-    ``links`` has ``id`` and ``next`` (null when the chain leaves the node
-    set); ``limits`` has ``id`` and ``limit``, the number of distinct nodes
-    ahead on the chain.  Distances are built bit by bit from jump tables
-    (node -> node 2^k ahead), so the number of rounds is logarithmic in the
-    longest chain while each pair is produced exactly once.
+    ``members`` has ``id``, ``next`` (both on the cycle), ``length`` of the
+    cycle and ``height`` of the tree that hangs on the member.  ``wide`` covers
+    the 2^k members that end at a node; ``height`` is put together from such
+    stretches by the binary digits of the length, so that every member counts once.
     """
-    top = limits.agg(F.max("limit")).first()[0] or 0
-    pairs = limits.select(F.col("id").alias("node"), F.col("id").alias("anc"), F.lit(0).cast("long").alias("dist"), "limit")
-    jump = links.select("id", F.col("next").alias("to")).filter(F.col("to").isNotNull()).checkpoint(eager=True)
-    k = 0
-    while (1 << k) <= top:
-        step = 1 << k
-        grown = (
-            pairs.filter(F.col("dist") + step <= F.col("limit"))
-            .join(jump.withColumnRenamed("id", "anc"), "anc")
-            .select("node", F.col("to").alias("anc"), (F.col("dist") + step).alias("dist"), "limit")
+    behind = members.select(F.col("next").alias("id"), F.col("id").alias("behind"))
+    state = _stored(
+        members.join(behind, "id").select(
+            "id", "behind", "length", F.col("height").alias("wide"), F.lit(None).cast("long").alias("height")
         )
-        pairs = pairs.unionByName(grown).checkpoint(eager=True)
-        if (2 << k) <= top:
-            there = jump.select(F.col("id").alias("mid"), F.col("to").alias("far"))
-            jump = (
-                jump.join(there, F.col("to") == F.col("mid"))
-                .select("id", F.col("far").alias("to"))
-                .checkpoint(eager=True)
+    )
+    longest = state.agg(F.max("length")).first()[0] or 0
+    step = 1
+    while step <= longest:
+        there = state.select(
+            F.col("id").alias("behind"), F.col("behind").alias("far"), F.col("wide").alias("far_wide"), F.col("height").alias("far_height")
+        )
+        counted = F.col("length").bitwiseAND(F.lit(step).cast("long")) != 0
+        state = _stored(
+            state.join(there, "behind")
+            .select(
+                "id",
+                F.col("far").alias("behind"),
+                "length",
+                F.greatest("wide", F.col("far_wide") + step).alias("wide"),
+                F.when(counted, F.greatest("wide", F.col("far_height") + step)).otherwise(F.col("height")).alias("height"),
             )
-        k += 1
-    return pairs.filter(F.col("dist") > 0).select("node", "anc", "dist")
+        )
+        step *= 2
+    return state.select("id", "height")

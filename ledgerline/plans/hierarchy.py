@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.chains import MISSING, ancestor_pairs, cycle_members, resolve_chains
+from ledgerline.operators.chains import MISSING, cycle_heights, cycle_members, resolve_chains, tree_sizes
 from ledgerline.plans.common import load
 
 
@@ -56,36 +56,28 @@ def supervisor_cycles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subtree_sizes(staff: DataFrame) -> DataFrame:
-    ends, looping = _cycle_bound(staff)
-    members = cycle_members(looping)
-    lengths = members.groupBy("cycle_id").agg(F.count(F.lit(1)).alias("L"))
-    on_cycle = members.join(lengths, "cycle_id").select("id", "cycle_id", "L")
-    # Distance of each looping node to its cycle: cycle nodes are the stops.
-    tails = resolve_chains(
-        looping.join(on_cycle.select("id", F.col("cycle_id").cast("string").alias("label")), "id", "left")
-        .select("id", F.when(F.col("label").isNull(), F.col("next")).alias("next"), "label")
-    )
-    loop_limits = (
-        tails.withColumn("cycle_id", F.col("end_label").cast("long"))
-        .join(lengths, "cycle_id")
-        .select("id", (F.col("steps") + F.col("L") - 1).alias("limit"))
-    )
-    chain_limits = ends.filter(F.col("end_label").isNotNull()).select(
-        "id",
-        F.when(F.col("end_label") == MISSING, F.col("steps") - 1).otherwise(F.col("steps")).alias("limit"),
+    """Subordinates and levels below each staff row; members of a cycle count each other.
+
+    Cycles are cut first, which leaves trees that hang on their members.
+    """
+    _, looping = _cycle_bound(staff)
+    members = cycle_members(looping).checkpoint()
+    nodes = _nodes(staff).dropDuplicates(["id"]).select("id", "next")
+    linked = nodes.join(nodes.select(F.col("id").alias("next")), "next").join(members, "id", "left_anti")
+    trees = tree_sizes(nodes.select("id").join(linked.select("id", "next"), "id", "left"))
+
+    on_cycle = members.join(trees, "id").join(looping, "id")
+    totals = on_cycle.groupBy("cycle_id").agg(
+        F.count(F.lit(1)).alias("length"), (F.sum(F.col("below") + 1) - 1).alias("others")
     )
-    limits = chain_limits.unionByName(loop_limits)
-    known = staff.select(F.col("employee_id").alias("id")).dropna().distinct()
-    links = (
-        _nodes(staff)
-        .dropDuplicates(["id"])
-        .join(known.select(F.col("id").alias("next")).withColumn("_in", F.lit(True)), "next", "left")
-        .select("id", F.when(F.col("_in"), F.col("next")).alias("next"))
+    on_cycle = on_cycle.join(totals, "cycle_id")
+    around = on_cycle.select("id", "others").join(cycle_heights(on_cycle.select("id", "next", "length", "height")), "id")
+
+    sizes = trees.join(around.withColumnRenamed("height", "longest"), "id", "left").select(
+        "id", F.coalesce("others", "below").alias("subordinates"), F.coalesce("longest", "height").alias("levels")
     )
-    pairs = ancestor_pairs(links, limits)
-    per_anc = pairs.groupBy("anc").agg(F.count(F.lit(1)).alias("subordinates"), F.max("dist").alias("levels"))
-    return staff.select(F.col("employee_id").alias("anc")).join(per_anc, "anc", "left").select(
-        F.col("anc").alias("employee_id"),
+    return staff.select(F.col("employee_id").alias("id")).join(sizes, "id", "left").select(
+        F.col("id").alias("employee_id"),
         F.coalesce("subordinates", F.lit(0)).cast("bigint").alias("subordinates"),
         F.coalesce("levels", F.lit(0)).cast("int").alias("levels"),
     )

@@ -70,3 +70,26 @@ def test_long_chain_and_cycles(spark):
     # 1002 is reached by 1001 (1 link), 1003 (2), 1004 (2) and 1005 (3).
     assert sizes[1002] == (4, 3)
     assert sizes[2000] == (0, 0)
+
+
+def test_cycle_with_tails_of_unequal_length(spark):
+    from seed import make
+
+    # A cycle of 11 and, on two of its members, tails of 7 and 2.
+    rows = [(i, i % 11 + 1) for i in range(1, 12)]
+    rows += [(101, 4)] + [(i, i - 1) for i in range(102, 108)] + [(201, 9), (202, 201)]
+    staff = make(spark, "staff", [{"employee_id": a, "supervisor_id": b} for a, b in rows])
+    tail = {4: 7, 9: 2}
+    levels = {x: max((x - c) % 11 + tail.get(c, 0) for c in range(1, 12)) for x in range(1, 12)}
+    got = {r.employee_id: (r.subordinates, r.levels) for r in hierarchy.subtree_sizes(staff).collect()}
+    assert {x: got[x] for x in range(1, 12)} == {x: (19, levels[x]) for x in range(1, 12)}
+    assert got[101] == (6, 6) and got[107] == (0, 0) and got[201] == (1, 1)
+
+
+def test_sizes_of_a_very_long_chain_and_cycle(spark):
+    chain = spark.range(1, 100_001).selectExpr("id AS employee_id", "IF(id < 100000, id + 1, NULL) AS supervisor_id")
+    ring = spark.range(10_000).selectExpr("id + 1000000 AS employee_id", "(id + 1) % 10000 + 1000000 AS supervisor_id")
+    sizes = hierarchy.subtree_sizes(chain.union(ring))
+    wrong = "subordinates != levels OR levels != IF(employee_id <= 100000, employee_id - 1, 9999)"
+    assert sizes.count() == 110_000
+    assert sizes.where(wrong).count() == 0
