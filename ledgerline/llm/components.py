@@ -56,13 +56,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select("a", "b").mapInArrow(_contract, "u long, v long").checkpoint()
     while True:
         # Done once all is stars: no node hangs on two others, or on one that hangs itself.
-        ends = links.select(F.col("u").alias("node"), F.col("v").alias("on")).union(links.select("v", F.lit(None)))
-        ends = ends.groupBy("node").agg(F.min("on").alias("least"), F.max("on").alias("most"), F.count_if(F.col("on").isNull()).alias("held"))
+        ends = links.selectExpr("inline(array(struct(u AS node, v AS target), struct(v AS node, CAST(NULL AS long) AS target)))")
+        ends = ends.groupBy("node").agg(F.min("target").alias("least"), F.max("target").alias("most"), F.count_if(F.col("target").isNull()).alias("held"))
         if ends.where("least < most OR (least IS NOT NULL AND held > 0)").isEmpty():
             return ends.select("node", F.coalesce("least", "node").alias("component"))
-        both = links.union(links.select("v", "u"))
+        both = links.selectExpr("inline(array(struct(u AS u, v AS v), struct(v AS u, u AS v)))")
         lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         larger = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = larger.join(lowest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        links = smaller.union(lowest).mapInArrow(_contract, "u long, v long").checkpoint()
+        # The smallest neighbour takes the node itself, and with it the node's other neighbours.
+        links = larger.join(lowest, "u").selectExpr("IF(v = m, u, v) AS u", "m AS v").mapInArrow(_contract, "u long, v long").checkpoint()

@@ -197,9 +197,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links = _confirmed(members.withColumn("at", F.explode(first)).withColumn("task", task).withColumn("pivot", F.lit(True)).select(columns), percent).checkpoint()
 
     # In groups of several blocks, whatever is not connected with the largest part is compared with all.
+    found = connected_components(links)
     large = members.where("blocks > 1")
     if not large.isEmpty():
-        parts = large.drop("shingles").join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
+        found = found.checkpoint()
+        parts = large.drop("shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
         largest = parts.groupBy("candidates", "part").count().groupBy("candidates").agg(F.max(F.struct("count", "part")).alias("most")).select("candidates", F.col("most.part").alias("largest"))
         outside = parts.join(largest, "candidates").where("part != largest").select("doc_id", "candidates")
         count = outside.groupBy("candidates").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("outsides"))
@@ -208,10 +210,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         others = large.join(count, "candidates").withColumn("y", F.explode(F.sequence(F.lit(0), F.col("outsides") - 1))).withColumn("x", F.col("block")).withColumn("pivot", F.lit(False))
         task = F.struct("candidates", "x", "y")
         more = _confirmed(asked.withColumn("task", task).select(columns).union(others.withColumn("task", task).select(columns)), percent)
-        links = links.union(more)
+        found = connected_components(found.toDF("a", "b").union(more))
 
-    found = connected_components(links).withColumnRenamed("node", "doc_id")
-    classes = classes.join(found, "doc_id", "left").select(*same, F.coalesce("component", "doc_id").alias("component"))
+    classes = classes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(*same, F.coalesce("component", "doc_id").alias("component"))
     component = F.coalesce("component", "doc_id")
     return profiles.join(classes, same, "left").select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
 
