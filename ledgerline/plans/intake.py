@@ -2,9 +2,9 @@
 
 The intake arrives as text.  Conversion, numbering and validation are plain
 column expressions plus one numbering pass; references are checked against
-distinct parent keys.  Accepted rows are written as new files of the material
-table and rejected rows to a quarantine, each run into its own folder, so a
-rerun never appends twice.
+distinct parent keys.  Accepted rows join the stored ones in a new version of
+the material table and rejected rows go to a quarantine, each run into its own
+folder, so a rerun never appends twice.
 """
 
 from __future__ import annotations
@@ -176,31 +176,25 @@ def as_quarantine(validated: DataFrame) -> DataFrame:
     )
 
 
-def load_intake(
-    spark: SparkSession,
-    t: dict[str, DataFrame],
-    material_out: str,
-    quarantine_out: str,
-    results_out: str,
-) -> DataFrame:
-    """Number, validate and split the intake; write accepted, rejected and per-row results."""
-    numbered = numbered_intake(t["material_intake"], stored_max_id(t["material"]))
-    validated = validated_intake(t, numbered).checkpoint(eager=True)
-    as_material(validated).write.mode("overwrite").parquet(material_out)
-    as_quarantine(validated).write.mode("overwrite").parquet(quarantine_out)
-    validated.select("intake_id", "material_id", "accepted", "rules").write.mode("overwrite").parquet(results_out)
-    return spark.read.parquet(results_out)
+def write_load(spark: SparkSession, stored: DataFrame, validated: DataFrame, out: str) -> DataFrame:
+    """Write the material table with the accepted rows appended, the quarantine and one result per intake row."""
+    stored.unionByName(as_material(validated)).write.mode("overwrite").parquet(f"{out}/material")
+    as_quarantine(validated).write.mode("overwrite").parquet(f"{out}/quarantine")
+    validated.select("intake_id", "material_id", "accepted", "rules").write.mode("overwrite").parquet(f"{out}/results")
+    return spark.read.parquet(f"{out}/results")
 
 
 def load_material_intake(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Load the intake batch.  New material files, quarantine and results go below ``out``.
+    """Load the intake batch into a new version of the material table.
 
-    The stored material and the intake are only read; ``out`` defaults to a
-    fresh folder below the checkpoint root.
+    ``out`` receives that version (stored rows and accepted ones), the quarantine
+    and the results; it defaults to a fresh folder below the checkpoint root.
+    The tables below ``root`` are only read.
     """
     out = out or fresh_dir(spark, "material-intake-load")
     t = load(spark, root, "material_intake", "material", "job_order", "buyer")
-    return load_intake(spark, t, f"{out}/material", f"{out}/quarantine", f"{out}/results")
+    numbered = numbered_intake(t["material_intake"], stored_max_id(t["material"]))
+    return write_load(spark, t["material"], validated_intake(t, numbered).checkpoint(), out)
 
 
 # -- payment references ----------------------------------------------------------------

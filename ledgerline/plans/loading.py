@@ -18,7 +18,7 @@ from ledgerline.operators.chains import resolve_chains
 from ledgerline.operators.joins import flag_missing_refs
 from ledgerline.operators.rules import key_of, table_rules
 from ledgerline.plans.common import load
-from ledgerline.plans.intake import as_material, as_quarantine, numbered_intake, stored_max_id, validated_intake
+from ledgerline.plans.intake import numbered_intake, stored_max_id, validated_intake, write_load
 from ledgerline.session import fresh_dir, path_exists
 from ledgerline.spec import TABLES, TableSpec
 
@@ -139,52 +139,46 @@ def resume_material_intake_load(
     spark: SparkSession,
     root: str,
     state: str | None = None,
-    rows_per_increment: int = 10_000,
+    increments: int = 8,
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Load the intake in increments of ``rows_per_increment`` intake ids; restartable.
+    """Load the intake in ``increments`` parts of equal size, in order of intake ids; restartable.
 
     ``state`` is the job's durable folder: pass the same folder to restart.
-    The plan (M and every row's material id and increment) is written once,
-    before the first increment.  Each increment writes its material files,
-    quarantine and results into folders of its own, replacing any partial
-    output of an interrupted attempt, and then records a progress marker.
-    A restart skips increments with a marker, so no row is appended or
-    quarantined twice.  ``stop_after`` stops the run after that many
-    increments of this call.
+    The plan (the largest stored id, the number of increments and every row's
+    material id) is written once, before the first increment.  Each increment
+    replaces whatever an interrupted attempt left of it and then records its
+    progress; a restart skips recorded increments.  After the last one, the same
+    tables are written below ``state`` as by ``load_material_intake``.
+    ``stop_after`` stops the run after that many increments of this call.
     """
     state = state or fresh_dir(spark, "material-intake-resume")
     t = load(spark, root, "material_intake", "material", "job_order", "buyer")
     if not path_exists(spark, f"{state}/plan/_SUCCESS"):
-        m = stored_max_id(t["material"])
-        numbered = numbered_intake(t["material_intake"], m).withColumn(
-            "increment", F.ceil((F.col("material_id") - F.lit(m)) / F.lit(rows_per_increment)).cast("int")
-        )
-        numbered.write.mode("overwrite").parquet(f"{state}/numbered")
-        spark.createDataFrame([(m, rows_per_increment)], "max_material_id long, rows_per_increment int").write.mode(
-            "overwrite"
-        ).parquet(f"{state}/plan")
-    numbered = spark.read.parquet(f"{state}/numbered")
-    increments = [r[0] for r in numbered.select("increment").distinct().orderBy("increment").collect()]
+        top, rows = stored_max_id(t["material"]), t["material_intake"].count()
+        place = (F.col("material_id") - F.lit(top + 1)) * F.lit(increments)
+        numbered = numbered_intake(t["material_intake"], top).withColumn("increment", F.floor(place / max(rows, 1)).cast("int"))
+        numbered.write.mode("overwrite").partitionBy("increment").parquet(f"{state}/numbered")
+        plan = spark.createDataFrame([(top, increments)], "max_material_id long, increments int")
+        plan.write.mode("overwrite").parquet(f"{state}/plan")
+    increments = spark.read.parquet(f"{state}/plan").first()["increments"]
+    fields = numbered_intake(t["material_intake"].limit(0), 0).withColumn("increment", F.lit(0)).schema
+    numbered = spark.read.schema(fields).parquet(f"{state}/numbered")
     done = set()
     if path_exists(spark, f"{state}/progress"):
-        done = {r[0] for r in spark.read.schema("increment int").parquet(f"{state}/progress").select("increment").collect()}
-    ran = 0
-    for inc in increments:
-        if inc in done:
-            continue
-        if stop_after is not None and ran >= stop_after:
-            raise StopRequested(f"stopped before increment {inc}")
-        part = numbered.filter(F.col("increment") == inc).drop("increment")
-        validated = validated_intake(t, part).checkpoint(eager=True)
-        as_material(validated).write.mode("overwrite").parquet(f"{state}/material/increment={inc}")
-        as_quarantine(validated).write.mode("overwrite").parquet(f"{state}/quarantine/increment={inc}")
-        validated.select("intake_id", "material_id", "accepted", "rules").write.mode("overwrite").parquet(
-            f"{state}/results/increment={inc}"
-        )
-        last = validated.agg(F.max("intake_id")).first()[0]
-        spark.createDataFrame([(inc, last)], "increment int, last_intake_id long").write.mode("overwrite").parquet(
-            f"{state}/progress/increment_done={inc}"
-        )
-        ran += 1
-    return spark.read.parquet(f"{state}/results").select("intake_id", "material_id", "accepted", "rules")
+        progress = spark.read.schema("last_intake_id long, increment int").parquet(f"{state}/progress")
+        done = {r["increment"] for r in progress.collect()}
+    parents = {
+        "job_order": t["job_order"].select("order_id").distinct().checkpoint(),
+        "buyer": t["buyer"].select("employee_id").distinct().checkpoint(),
+    }
+    todo = [i for i in range(increments) if i not in done]
+    for i in todo[:stop_after]:
+        step = f"{state}/validated/increment={i}"
+        validated_intake(parents, numbered.filter(F.col("increment") == i)).write.mode("overwrite").parquet(step)
+        last = spark.read.parquet(step).agg(F.max("intake_id").alias("last_intake_id"))
+        last.write.mode("overwrite").parquet(f"{state}/progress/increment={i}")
+    if stop_after is not None and stop_after < len(todo):
+        raise StopRequested(f"stopped before increment {todo[stop_after]}")
+    validated = spark.read.schema(validated_intake(parents, numbered).schema).parquet(f"{state}/validated")
+    return write_load(spark, t["material"], validated, state)

@@ -25,17 +25,34 @@ def test_assign_ids_are_consecutive(spark, root):
 
 
 def test_resume_equals_one_run(spark, root):
-    whole = rows_of_spark(intake.load_material_intake(spark, root))
-    state = fresh_dir(spark, "resume-test")
+    """Stops between increments, inside one, and inside the write of its progress change nothing."""
+    once, state = fresh_dir(spark, "load-test"), fresh_dir(spark, "resume-test")
+    whole = rows_of_spark(intake.load_material_intake(spark, root, out=once))
     for _ in range(3):
         with pytest.raises(loading.StopRequested):
-            loading.resume_material_intake_load(spark, root, state=state, rows_per_increment=50, stop_after=1)
-    final = loading.resume_material_intake_load(spark, root, state=state, rows_per_increment=50)
-    assert rows_of_spark(final) == whole
-    appended = spark.read.parquet(f"{state}/material")
+            loading.resume_material_intake_load(spark, root, state=state, stop_after=1)
+    half = spark.read.parquet(f"{state}/validated/increment=0").limit(20)
+    half.write.parquet(f"{state}/validated/increment=3")
+    half.select("intake_id").limit(0).write.parquet(f"{state}/progress/increment=3")
+    assert rows_of_spark(loading.resume_material_intake_load(spark, root, state=state)) == whole
+    for table in ("material", "quarantine"):
+        written = spark.read.parquet(f"{once}/{table}")
+        resumed = spark.read.parquet(f"{state}/{table}")
+        assert resumed.columns == written.columns
+        assert rows_of_spark(resumed) == rows_of_spark(written)
+    stored = load(spark, root, "material")["material"]
+    appended = spark.read.parquet(f"{state}/material").exceptAll(stored)
     assert appended.count() == appended.select("material_id").distinct().count() == sum(1 for r in whole if r[2])
 
 
+def test_resume_stopped_in_the_first_progress_write(spark, root):
+    state = fresh_dir(spark, "resume-test")
+    with pytest.raises(loading.StopRequested):
+        loading.resume_material_intake_load(spark, root, state=state, increments=2, stop_after=0)
+    spark.createDataFrame([], "last_intake_id long").write.parquet(f"{state}/progress/increment=0")
+    assert loading.resume_material_intake_load(spark, root, state=state).count() == load(spark, root, "material_intake")["material_intake"].count()
+
+
 def test_load_rules_sorted_and_accept_iff_empty(spark, root):
     rows = intake.load_material_intake(spark, root).collect()
     assert all(list(r.rules) == sorted(r.rules) and r.accepted == (len(r.rules) == 0) for r in rows)
