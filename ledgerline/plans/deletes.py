@@ -1,10 +1,11 @@
 """Deletes that follow the declared foreign keys: cascade, clear or refuse.
 
-Doomed keys stay in DataFrames (the id set to delete may itself be large);
-each dependent table loses its rows through a semi join on those keys.  The
-blocking check runs first, as its own action, and nothing is written when it
-finds a row.  Changed tables are written whole to a fresh folder; the input
-tables are never overwritten, so a failed run leaves them as they were.
+The actions are those of the table specs.  Doomed keys stay in DataFrames (the
+id set to delete may itself be large), and each table is joined once with the
+removed keys of every table it refers to.  The blocking check runs first, and
+nothing is written when it finds a row.  Changed tables are written whole to a
+fresh folder; the input tables are never overwritten, so a failed run leaves
+them as they were.
 """
 
 from __future__ import annotations
@@ -20,8 +21,6 @@ from ledgerline.plans.common import load
 from ledgerline.session import fresh_dir
 from ledgerline.spec import TABLES
 
-OUTCOME_COLUMNS = ["table", "row_key", "outcome"]
-
 
 def _ids(values, column: str, spark: SparkSession) -> DataFrame:
     if isinstance(values, DataFrame):
@@ -29,84 +28,71 @@ def _ids(values, column: str, spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(int(v),) for v in values], f"{column} long").distinct()
 
 
-def _keyed(df: DataFrame, table: str, outcome: str) -> DataFrame:
-    return df.select(
-        F.lit(table).alias("table"),
-        row_key(*[F.col(k) for k in TABLES[table].key]).alias("row_key"),
-        F.lit(outcome).alias("outcome"),
-    )
-
+def touched_tables(table: str) -> list[str]:
+    """``table`` and all tables that a delete from it may change or that may block it, parents first."""
+    losing, touched = {table}, {table}
+    for name, spec in TABLES.items():
+        for fk in spec.foreign_keys:
+            if fk.parent in losing:
+                touched.add(name)
+                if fk.on_delete == "cascade":
+                    losing.add(name)
+    return [n for n in TABLES if n in touched]
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
 
+def _flagged(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    return rows.join(keys.distinct().withColumn(flag, F.lit(True)), keys.columns, "left").fillna(False, [flag])
 
-def _write(tables: dict[str, DataFrame], out: str) -> None:
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{out}/{name}")
 
+def _any(flags: list[str]) -> Column:
+    return reduce(lambda a, b: a | b, map(F.col, flags), F.lit(False))
 
-# -- employees -------------------------------------------------------------------------------
 
+def delete_rows(spark: SparkSession, t: dict[str, DataFrame], table: str, ids: DataFrame, out: str) -> DataFrame:
+    """Delete the rows of ``table`` named by ``ids`` and follow the declared action of every reference to them.
 
-def employee_delete_plan(t: dict[str, DataFrame], ids: DataFrame) -> dict[str, DataFrame]:
-    """Doomed rows per table, cleared supervisors and blocking equipment, all lazy.
-
-    Only ids with an employee row start a cascade.
+    ``ids`` holds one or more columns of the table, ``t`` at least its ``touched_tables``.  Returns one row per
+    (table, row_key, outcome): 'deleted', or for a cleared reference for instance 'supervisor_cleared'.  If a
+    row that would stay forbids the delete, only the 'blocking' rows come out and nothing is written.
     """
-    ids = t["employee"].join(ids, "employee_id", "left_semi").select("employee_id").distinct()
-    doomed = {
-        n: t[n].join(ids, "employee_id", "left_semi")
-        for n in ("employee", "contractor", "staff", "work_assignment", "payslip")
-    }
-    staff_ids = doomed["staff"].select("employee_id").distinct()
-    doomed["buyer"] = t["buyer"].join(staff_ids, "employee_id", "left_semi")
-    buyer_ids = doomed["buyer"].select("employee_id").distinct()
-    doomed["material"] = t["material"].join(buyer_ids, "employee_id", "left_semi")
-    survivors = t["staff"].join(ids, "employee_id", "left_anti")
-    cleared = survivors.join(
-        staff_ids.select(F.col("employee_id").alias("supervisor_id")), "supervisor_id", "left_semi"
-    )
-    blocking = t["equipment"].join(buyer_ids, "employee_id", "left_semi")
-    return {"doomed": doomed, "cleared": cleared, "blocking": blocking, "staff_ids": staff_ids, "ids": ids}
-
-
-def delete_employee_ids(
-    spark: SparkSession, t: dict[str, DataFrame], ids: DataFrame, out: str
-) -> DataFrame:
-    plan = employee_delete_plan(t, ids)
-    blocking = _keyed(plan["blocking"], "equipment", "blocking")
-    if blocking.limit(1).count() > 0:
-        return blocking.distinct()
-    doomed = plan["doomed"]
-    keep_ids = plan["ids"]
-    staff_ids = plan["staff_ids"]
-    new_staff = t["staff"].join(keep_ids, "employee_id", "left_anti")
-    cleared_flag = new_staff.join(
-        staff_ids.select(F.col("employee_id").alias("supervisor_id")).withColumn("_gone", F.lit(True)),
-        "supervisor_id",
-        "left",
-    )
-    new_staff = cleared_flag.withColumn(
-        "supervisor_id", F.when(F.col("_gone"), F.lit(None).cast("long")).otherwise(F.col("supervisor_id"))
-    ).select(*TABLES["staff"].column_names)
-    _write(
-        {
-            "employee": t["employee"].join(keep_ids, "employee_id", "left_anti"),
-            "contractor": t["contractor"].join(keep_ids, "employee_id", "left_anti"),
-            "staff": new_staff,
-            "buyer": t["buyer"].join(staff_ids, "employee_id", "left_anti"),
-            "work_assignment": t["work_assignment"].join(keep_ids, "employee_id", "left_anti"),
-            "payslip": t["payslip"].join(keep_ids, "employee_id", "left_anti"),
-            "material": t["material"].join(
-                doomed["buyer"].select("employee_id").distinct(), "employee_id", "left_anti"
-            ),
-        },
-        out,
-    )
-    outcomes = [_keyed(df, n, "deleted") for n, df in doomed.items()]
-    outcomes.append(_keyed(plan["cleared"], "staff", "supervisor_cleared"))
-    return _union(outcomes).distinct()
+    gone: dict[str, DataFrame] = {}
+    judged: dict[str, DataFrame] = {}
+    losing = []
+    parents = {fk.parent for spec in TABLES.values() for fk in spec.foreign_keys}
+    for name in touched_tables(table):
+        spec, rows = TABLES[name], t[name]
+        flags: dict[str, list[str]] = {"cascade": [], "set_null": [], "restrict": []}
+        if name == table:
+            rows = _flagged(rows, ids, "_named")
+            flags["cascade"].append("_named")
+        # A reference to the same table comes last: it needs the rows that the others remove.
+        for fk in sorted(spec.foreign_keys, key=lambda fk: fk.parent == name):
+            if fk.parent == name:
+                gone[name] = rows.filter(_any(flags["cascade"])).select(*spec.key).checkpoint()
+            if fk.parent in gone:
+                rows = _flagged(rows, gone[fk.parent].select(F.col(fk.parent_column).alias(fk.column)), f"_{fk.column}")
+                flags[fk.on_delete].append(f"_{fk.column}")
+        outcome = F.when(_any(flags["cascade"]), "deleted").when(_any(flags["restrict"]), "blocking")
+        for flag in flags["set_null"]:
+            outcome = outcome.when(F.col(flag), f"{flag[1:].removesuffix('_id')}_cleared")
+        kept = [F.when(~F.col(f"_{c}"), F.col(c)).alias(c) if f"_{c}" in flags["set_null"] else F.col(c) for c in spec.column_names]
+        judged[name] = rows.select(*kept, row_key(*map(F.col, spec.key)).alias("row_key"), outcome.alias("outcome"))
+        if flags["cascade"]:
+            losing.append(name)
+        if flags["cascade"] and name in parents - set(gone):
+            gone[name] = judged[name].filter("outcome = 'deleted'").select(*spec.key).checkpoint()
+    outcomes = reduce(DataFrame.union, [df.select(F.lit(n).alias("table"), "row_key", "outcome") for n, df in judged.items()])
+    outcomes = outcomes.filter(F.col("outcome").isNotNull()).distinct().checkpoint()
+    blocking = outcomes.filter("outcome = 'blocking'")
+    if not blocking.isEmpty():
+        return blocking
+    for name in losing:
+        staying = judged[name].filter("outcome IS NULL OR outcome != 'deleted'").select(*TABLES[name].column_names)
+        staying.write.mode("errorifexists").parquet(f"{out}/{name}")
+    return outcomes
+
+
+# -- the three clean-up jobs -----------------------------------------------------------------
 
 
 def retired_staff(t: dict[str, DataFrame], before: dt.date = dt.date(2010, 1, 1)) -> DataFrame:
@@ -115,24 +101,11 @@ def retired_staff(t: dict[str, DataFrame], before: dt.date = dt.date(2010, 1, 1)
     return left.join(t["equipment"], "employee_id", "left_anti")
 
 
-EMPLOYEE_TABLES = ("employee", "contractor", "staff", "buyer", "work_assignment", "payslip", "equipment", "material")
-
-
 def delete_employees(spark: SparkSession, root: str, employee_ids=None, out: str | None = None) -> DataFrame:
     """Delete the given employees (default: staff who left before 2010 and hold no equipment) and their dependants."""
-    t = load(spark, root, *EMPLOYEE_TABLES)
+    t = load(spark, root, *touched_tables("employee"))
     ids = retired_staff(t) if employee_ids is None else _ids(employee_ids, "employee_id", spark)
-    return delete_employee_ids(spark, t, ids, out or fresh_dir(spark, "delete-employees"))
-
-
-# -- orders -----------------------------------------------------------------------------------
-
-
-def delete_order_ids(spark: SparkSession, t: dict[str, DataFrame], ids: DataFrame, out: str) -> DataFrame:
-    ids = ids.select("order_id")
-    names = ("job_order", "work_assignment", "material")
-    _write({n: t[n].join(ids, "order_id", "left_anti") for n in names}, out)
-    return _union([_keyed(t[n].join(ids, "order_id", "left_semi"), n, "deleted") for n in names]).distinct()
+    return delete_rows(spark, t, "employee", ids, out or fresh_dir(spark, "delete-employees"))
 
 
 def finished_before(t: dict[str, DataFrame], before: dt.date = dt.date(2010, 1, 1)) -> DataFrame:
@@ -142,21 +115,9 @@ def finished_before(t: dict[str, DataFrame], before: dt.date = dt.date(2010, 1,
 
 def delete_orders(spark: SparkSession, root: str, order_ids=None, out: str | None = None) -> DataFrame:
     """Delete the given orders (default: finished before 2010) with assignments and material."""
-    t = load(spark, root, "job_order", "work_assignment", "material")
+    t = load(spark, root, *touched_tables("job_order"))
     ids = finished_before(t) if order_ids is None else _ids(order_ids, "order_id", spark)
-    return delete_order_ids(spark, t, ids, out or fresh_dir(spark, "delete-orders"))
-
-
-# -- clients ----------------------------------------------------------------------------------
-
-
-def delete_client_ids(spark: SparkSession, t: dict[str, DataFrame], ids: DataFrame, out: str) -> DataFrame:
-    ids = ids.select("client_id")
-    blocking = _keyed(t["job_order"].join(ids, "client_id", "left_semi"), "job_order", "blocking")
-    if blocking.limit(1).count() > 0:
-        return blocking.distinct()
-    _write({"client": t["client"].join(ids, "client_id", "left_anti")}, out)
-    return _keyed(t["client"].join(ids, "client_id", "left_semi"), "client", "deleted").distinct()
+    return delete_rows(spark, t, "job_order", ids, out or fresh_dir(spark, "delete-orders"))
 
 
 def dormant_clients(t: dict[str, DataFrame]) -> DataFrame:
@@ -166,9 +127,9 @@ def dormant_clients(t: dict[str, DataFrame]) -> DataFrame:
 
 def delete_clients(spark: SparkSession, root: str, client_ids=None, out: str | None = None) -> DataFrame:
     """Delete the given clients (default: those without orders) unless an order refers to them."""
-    t = load(spark, root, "client", "job_order")
+    t = load(spark, root, *touched_tables("client"))
     ids = dormant_clients(t) if client_ids is None else _ids(client_ids, "client_id", spark)
-    return delete_client_ids(spark, t, ids, out or fresh_dir(spark, "delete-clients"))
+    return delete_rows(spark, t, "client", ids, out or fresh_dir(spark, "delete-clients"))
 
 
 # -- what deleting one employee would do ----------------------------------------------------
@@ -218,7 +179,7 @@ def single_delete_impact(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def delete_impact(spark: SparkSession, root: str) -> DataFrame:
-    return single_delete_impact(load(spark, root, *EMPLOYEE_TABLES))
+    return single_delete_impact(load(spark, root, *touched_tables("employee")))
 
 
 DELETE_IMPACT_SQL = """

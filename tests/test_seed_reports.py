@@ -31,7 +31,7 @@ def outcomes(df):
 
 def test_delete_client_blocked(spark, tmp_path):
     t = seed_tables(spark)
-    run = lambda client: outcomes(deletes.delete_client_ids(spark, t, deletes._ids([client], "client_id", spark), str(tmp_path / str(client))))
+    run = lambda client: outcomes(deletes.delete_rows(spark, t, "client", deletes._ids([client], "client_id", spark), str(tmp_path / str(client))))
     assert run(5) == [("job_order", "31", "blocking"), ("job_order", "32", "blocking"), ("job_order", "33", "blocking")]
     assert not (tmp_path / "5").exists()
     assert run(6) == [("client", "6", "deleted")]
@@ -39,7 +39,7 @@ def test_delete_client_blocked(spark, tmp_path):
 
 def test_delete_order(spark, tmp_path):
     t = seed_tables(spark)
-    got = outcomes(deletes.delete_order_ids(spark, t, deletes._ids([33], "order_id", spark), str(tmp_path / "o")))
+    got = outcomes(deletes.delete_rows(spark, t, "job_order", deletes._ids([33], "order_id", spark), str(tmp_path / "o")))
     assert got == [("job_order", "33", "deleted"), ("material", "503", "deleted"), ("material", "504", "deleted"),
                    ("work_assignment", "33|16", "deleted")]
     assert spark.read.parquet(str(tmp_path / "o" / "material")).count() == 2
@@ -47,7 +47,7 @@ def test_delete_order(spark, tmp_path):
 
 def test_delete_employees(spark, tmp_path):
     t = seed_tables(spark)
-    run = lambda ids_, d: outcomes(deletes.delete_employee_ids(spark, t, deletes._ids(ids_, "employee_id", spark), str(tmp_path / d)))
+    run = lambda ids_, d: outcomes(deletes.delete_rows(spark, t, "employee", deletes._ids(ids_, "employee_id", spark), str(tmp_path / d)))
     assert run([12], "a") == [("contractor", "12", "deleted"), ("employee", "12", "deleted")]
     assert run([13], "b") == [("equipment", "71", "blocking")]
     assert not (tmp_path / "b").exists()
@@ -76,3 +76,13 @@ def test_payment_refs_go_on_from_the_largest_one(spark):
     full = make(spark, "employee", [{"employee_id": 1, "payment_ref": 99999998}, {"employee_id": 2}, {"employee_id": 3}])
     with pytest.raises(ValueError):
         intake.payment_refs(full)
+
+
+def test_deletes_start_from_any_table(spark, tmp_path):
+    t = seed_tables(spark)
+    run = lambda table, column, value: outcomes(deletes.delete_rows(spark, t, table, deletes._ids([value], column, spark), str(tmp_path / f"{table}{value}")))
+    assert run("buyer", "employee_id", 13) == [("equipment", "71", "blocking")]
+    assert run("equipment", "equipment_id", 71) == [("equipment", "71", "deleted")]
+    assert run("staff", "employee_id", 16) == [("staff", "15", "supervisor_cleared"), ("staff", "16", "deleted")]
+    left = {r.employee_id: r.supervisor_id for r in spark.read.parquet(str(tmp_path / "staff16" / "staff")).collect()}
+    assert left == {13: None, 14: 13, 15: None}
