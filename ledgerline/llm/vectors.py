@@ -1,13 +1,14 @@
 """Near-duplicate vectors by a forest of random-projection trees.
 
-Each tree splits the vectors again and again along random directions, at the median of a sample. Vectors
-near a split go to both sides, and there are several trees, so two similar vectors meet in some leaf almost
-surely. Cosines are computed inside leaves only. A pair that meets in several leaves is counted in one.
+Each tree splits the vectors again and again along random directions, at the median of each node. A pair is
+parted by a split now and then, the more often the denser the vectors lie around it. So there are as many trees as the
+depth needs, and a node whose vectors lie too close together is not split further: its vectors are all
+compared. Cosines are computed inside leaves only. A pair that meets in several leaves is counted in one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,14 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
 
-TREES = 5
 #: Vectors that a leaf should hold, and vectors compared with one another in one task.
-LEAF, BLOCK = 500, 4000
-#: Share of the vectors at a split that goes to both sides.
-SPILL = 0.2
-#: Vectors from which the splits are learned.
-SAMPLE = 20_000
+LEAF, BLOCK = 2000, 4000
+#: Share of the pairs at the least cosine that may meet in no tree.
+MISSED = 0.002
+#: Vectors from which the first splits are learned, and vectors that each node needs for its split.
+SAMPLE, NODE_SAMPLE = 20_000, 200
+#: Where a node's projections are measured: the median, and how dense they lie around it.
+QUANTILES = (0.35, 0.5, 0.65)
 
 
 def _bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,41 +47,80 @@ def _unit(vectors: list[bytes]) -> np.ndarray:
 
 
 class Forest:
-    """Random trees over vectors of one length."""
-
-    def __init__(self, sample: np.ndarray, depth: int, seed: int = 1):
-        rng = np.random.default_rng(seed)
-        self.depth = depth
-        self.directions = rng.normal(size=(TREES, depth, sample.shape[1]))
-        #: For each tree and node with enough sampled vectors: where the overlap begins, and where it ends.
-        self.splits: list[dict[int, tuple[float, float]]] = [{} for _ in range(TREES)]
-        for tree in range(TREES):
-            nodes = {1: np.arange(len(sample))}
-            for level in range(depth):
-                at = sample @ self.directions[tree, level]
-                below = {}
-                for node, own in nodes.items():
-                    if len(own) >= 20:
-                        self.splits[tree][node] = low, high = tuple(np.quantile(at[own], [0.5 - SPILL / 2, 0.5 + SPILL / 2]))
-                        middle = (low + high) / 2
-                        below[2 * node], below[2 * node + 1] = own[at[own] <= middle], own[at[own] > middle]
-                nodes = below
-
-    def leaves(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers and leaf numbers; a row has one leaf or more in every tree."""
-        rows, leaves = [], []
-        for tree in range(TREES):
-            row, node = np.arange(len(x)), np.ones(len(x), np.int64)
-            for level in range(self.depth):
-                at = (x @ self.directions[tree, level])[row]
-                known, place = np.unique(node, return_inverse=True)
-                # Nodes that the sample hardly reaches are split at the origin.
-                bounds = np.array([self.splits[tree].get(int(n), (-0.02, 0.02)) for n in known])[place]
-                left, right = at <= bounds[:, 1], at >= bounds[:, 0]
-                row, node = np.concatenate([row[left], row[right]]), np.concatenate([2 * node[left], 2 * node[right] + 1])
-            rows.append(row)
-            leaves.append(node * TREES + tree)
-        return np.concatenate(rows), np.concatenate(leaves)
+    """Random trees over `count` vectors of one length, for pairs with a cosine of `least` or more.
+
+    Nodes are numbered from 1, and node n is split into 2n and 2n + 1. A cut takes 4 bytes for each leaf and tree.
+    """
+
+    def __init__(self, count: int, size: int, least: float, seed: int = 1):
+        self.depth = max(0, int(np.ceil(np.log2(count / LEAF))))
+        #: How far apart a pair at the least cosine lies along a direction, on average.
+        self.apart = np.sqrt(2 / np.pi * (2 - 2 * least))
+        # Evenly spread vectors have a density of 0.4 at the median; a fifth is left for denser nodes.
+        self.least_together = 0.8 * max(1 - 0.4 * self.apart, 0.1) ** self.depth
+        trees = int(np.ceil(np.log(MISSED) / np.log(1 - self.least_together))) if self.depth else 1
+        self.directions = np.random.default_rng(seed).normal(size=(trees, self.depth, size))
+        self.cuts = np.full((trees, 1 << self.depth), np.nan, np.float32)
+
+    def nodes(self, x: np.ndarray, levels: int) -> np.ndarray:
+        """The node of every vector in every tree after so many levels."""
+        trees = np.arange(len(self.cuts))
+        node = np.ones((len(x), len(trees)), np.int32)
+        for level in range(levels):
+            cut = self.cuts[trees, np.minimum(node, self.cuts.shape[1] - 1)]
+            node = np.where(np.isnan(cut), node, 2 * node + (x @ self.directions[:, level].T > cut))
+        return node.astype(np.int32)
+
+    def learn(self, sample: np.ndarray, measure: Callable[[Forest, int], tuple[np.ndarray, ...]]) -> None:
+        """Cut level by level: by `sample` while it reaches every node well, then by what `measure` returns.
+
+        That is the tree, the node and the projections at `QUANTILES` of every node of a level.
+        """
+        together = np.ones((len(self.cuts), 1), np.float32)
+        for level in range(self.depth):
+            first = 1 << level
+            tree, node, at = self._measure(sample, level) if len(sample) >= NODE_SAMPLE * first else measure(self, level)
+            density = (QUANTILES[2] - QUANTILES[0]) / np.maximum(at[:, 2] - at[:, 0], 1e-9)
+            density += np.maximum(density - 0.4, 0)  # a part of the node may be denser still
+            kept = together[tree, node - first] * (1 - self.apart * density)
+            split = kept >= self.least_together
+            self.cuts[tree[split], node[split]] = at[split, 1]
+            together = np.zeros((len(self.cuts), 2 * first), np.float32)
+            for side in (0, 1):
+                together[tree[split], 2 * (node[split] - first) + side] = kept[split]
+
+    def _measure(self, sample: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
+        nodes, at, found = self.nodes(sample, level), sample @ self.directions[:, level].T, []
+        for tree in range(len(self.cuts)):
+            order = np.argsort(nodes[:, tree], kind="stable")
+            known, begin = np.unique(nodes[order, tree], return_index=True)
+            found += [(tree, n, np.quantile(own, QUANTILES)) for n, own in zip(known, np.split(at[order, tree], begin[1:]), strict=True) if n >= 1 << level]
+        return np.array([f[0] for f in found], int), np.array([f[1] for f in found], int), np.array([f[2] for f in found]).reshape(-1, 3)
+
+
+def _measured(vectors: DataFrame, count: int) -> Callable[[Forest, int], tuple[np.ndarray, ...]]:
+    """Measures the nodes of a level in Spark, on about `NODE_SAMPLE` vectors in each."""
+
+    def measure(forest: Forest, level: int) -> tuple[np.ndarray, ...]:
+        shared = vectors.sparkSession.sparkContext.broadcast(forest)
+
+        def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    x = _unit(batch.column(0).to_pylist())
+                    nodes, at = shared.value.nodes(x, level), x @ shared.value.directions[:, level].T
+                    row, tree = np.nonzero(nodes >= 1 << level)
+                    yield pa.RecordBatch.from_arrays([pa.array(tree.astype(np.int32)), pa.array(nodes[row, tree]), pa.array(at[row, tree])], ["tree", "node", "at"])
+
+        share = min(1.0, NODE_SAMPLE * (1 << level) / count)
+        chosen = vectors.where(F.pmod(F.xxhash64("vec_id", F.lit(level)), F.lit(1_000_000)) < int(np.ceil(share * 1_000_000))).select("vector")
+        quantiles = F.percentile_approx("at", list(QUANTILES), 1000)
+        rows = chosen.mapInArrow(project, "tree int, node int, at double").groupBy("tree", "node").agg(quantiles.alias("at"))
+        found = rows.select("tree", "node", *(F.col("at")[i] for i in range(3))).toArrow()
+        tree, node, *at = (c.to_numpy() for c in found.columns)
+        return tree, node, np.stack(at, 1)
+
+    return measure
 
 
 def _compare_leaves(least: float):
@@ -88,13 +129,9 @@ def _compare_leaves(least: float):
     def run(key: tuple, table: pa.Table) -> pa.Table:
         rows = table.to_pydict()
         x, weight = _unit(rows["vector"]), np.array(rows["copies"])
-        leaf, first_block, ids = key[0].as_py(), np.array(rows["block"]), rows["vec_id"]
-        earlier = [[n for n in own if n < leaf] for own in rows["leaves"]]
-        number = {n: i for i, n in enumerate(sorted({n for own in earlier for n in own}))}
-        met = np.zeros((len(x), len(number) + 1), np.float32)
-        for i, own in enumerate(earlier):
-            met[i, [number[n] for n in own]] = 1
-        crossing = key[1].as_py() != key[2].as_py()
+        first_block, ids = np.array(rows["block"]), rows["vec_id"]
+        earlier = np.array([own[: key[1].as_py()] for own in rows["nodes"]], np.int32).T
+        crossing = key[3].as_py() != key[4].as_py()
         counts, group, a, b = np.zeros(len(x), np.int64), np.arange(len(x)), [], []
         for begin in range(0, len(x), 256):
             part = slice(begin, begin + 256)
@@ -102,7 +139,11 @@ def _compare_leaves(least: float):
             linked[np.arange(len(linked)), np.arange(begin, begin + len(linked))] = False
             if crossing:
                 linked &= first_block[part, None] != first_block
-            counts[part] = (linked & (met[part] @ met.T == 0)) @ weight
+            row, other = np.nonzero(linked)
+            for nodes in earlier:
+                new = nodes[row + begin] != nodes[other]
+                row, other = row[new], other[new]
+            counts[part] = np.bincount(row, weight[other], len(linked)).astype(np.int64)
             for i in np.flatnonzero(linked.any(1)):
                 others = np.flatnonzero(linked[i])
                 groups, at = np.unique(group[others], return_index=True)
@@ -134,30 +175,33 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     lengths = {r[0]: r[1] for r in distinct.groupBy(F.length("vector")).count().orderBy(F.desc("count")).limit(100).collect()}
     forests = {}
     for length, count in lengths.items():
-        sample = distinct.where(F.length("vector") == length).orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").collect()
-        forests[length] = Forest(_unit([bytes(r[0]) for r in sample]), max(0, int(np.ceil(np.log2(count / LEAF)))))
+        own = distinct.where(F.length("vector") == length).select("vec_id", "vector")
+        forests[length] = Forest(count, length // 8, least)
+        if forests[length].depth:
+            sample = own.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").collect()
+            forests[length].learn(_unit([bytes(r[0]) for r in sample]), _measured(own, count))
+    shared = vectors.sparkSession.sparkContext.broadcast(forests)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = batch.column(1).to_pylist()
             lengths = np.array([len(v) for v in own])
-            leaves: list = [[-length] for length in lengths]
+            nodes: list = [[1]] * len(own)
             for length in np.unique(lengths):
                 at = np.flatnonzero(lengths == length)
-                if int(length) in forests:
-                    rows, found = forests[int(length)].leaves(_unit([own[i] for i in at]))
-                    order = np.argsort(rows, kind="stable")
-                    cuts = np.searchsorted(rows[order], np.arange(1, len(at)))
-                    for i, part in zip(at, np.split(found[order] * 4096 + length % 4096, cuts), strict=True):
-                        leaves[i] = part.tolist()
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int64()))], ["vec_id", "vector", "copies", "leaves"])
-
-    routed = distinct.select("vec_id", "vector", "copies").mapInArrow(route, "vec_id long, vector binary, copies long, leaves array<long>").checkpoint()
-    crowds = routed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    rows = routed.withColumn("leaf", F.explode("leaves")).join(crowds, "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
+                if int(length) in shared.value:
+                    forest = shared.value[int(length)]
+                    for i, found in zip(at, forest.nodes(_unit([own[i] for i in at]), forest.depth).tolist(), strict=True):
+                        nodes[i] = found
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(nodes, pa.list_(pa.int32()))], ["vec_id", "vector", "copies", "nodes"])
+
+    routed = distinct.select("vec_id", "vector", "copies").mapInArrow(route, "vec_id long, vector binary, copies long, nodes array<int>").checkpoint()
+    leaf = ["length", "tree", "node"]
+    crowds = routed.select(F.length("vector").alias("length"), F.posexplode("nodes").alias("tree", "node")).groupBy(leaf).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    rows = routed.select("*", F.length("vector").alias("length"), F.posexplode("nodes").alias("tree", "node")).join(crowds, leaf).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tasks = rows.withColumn("x", F.least("block", "other")).withColumn("y", F.greatest("block", "other")).drop("other", "blocks")
-    found = tasks.groupBy("leaf", "x", "y").applyInArrow(_compare_leaves(least), "a long, b long, links long").checkpoint()
+    found = tasks.groupBy(*leaf, "x", "y").applyInArrow(_compare_leaves(least), "a long, b long, links long").checkpoint()
     links = found.groupBy(F.col("a").alias("first_id")).agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("b IS NOT NULL").select("a", "b")).withColumnsRenamed({"node": "first_id", "component": "group"})
     own = distinct.withColumnRenamed("vec_id", "first_id").join(links, "first_id", "left").join(groups, "first_id", "left")

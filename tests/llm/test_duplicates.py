@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 
+from ledgerline.llm import vectors
 from ledgerline.llm.lines import remove_repeated_lines, repeated_lines
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.passages import remove_repeated_passages
@@ -78,6 +79,21 @@ def test_similar_vectors(spark):
     assert got == {i: (sum(linked(i, j) for j in range(len(own)) if i != j), component[i]) for i in range(len(own))}
 
 
+def test_similar_vectors_in_deep_trees(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LEAF", 64)
+    monkeypatch.setattr(vectors, "SAMPLE", 400)
+    rng = np.random.default_rng(2)
+    own = np.repeat(rng.normal(size=(1000, 32)), 4, 0) + rng.normal(size=(4000, 32)) * 0.3
+    own[:1000] = rng.normal(size=32) + rng.normal(size=(1000, 32)) * 0.5  # one dense region
+    x = own / np.linalg.norm(own, axis=1, keepdims=True)
+    want = (x @ x.T >= 0.9).sum(1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(own)], "vec_id long, embedding array<double>")
+    got = np.array([r.n_links for r in similar_vectors(table).orderBy("vec_id").collect()])
+    assert (got <= want).all()
+    for part in (slice(0, 1000), slice(1000, None)):
+        assert got[part].sum() >= 0.995 * want[part].sum() > 1000
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for job in (repeated_lines, near_duplicates, remove_repeated_passages):
