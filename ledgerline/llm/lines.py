@@ -25,6 +25,8 @@ COUNT_BITS = 22
 SECOND, THIRD = 10, 16
 #: Lines of a posting list that are compared with one another directly.
 SHORT_LIST = 24
+#: Lines of a posting list that are compared in one task; longer lists are cut into blocks.
+BLOCK = 10_000
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +106,7 @@ def _describe(levels: np.ndarray, percent: int):
 def _earlier(percent: int):
     """Candidates among the earlier lines with the same key.
 
-    Rows come sorted by key, document and line. A line in a long list gets its three closest candidates, and
+    Rows come sorted by task (the lines of a key, or blocks of them), document and line. A line in a long list gets its three closest candidates, and
     `more` tells whether there are others; a line that is `asked` for again gets them all.
     """
 
@@ -121,7 +123,7 @@ def _earlier(percent: int):
         later, before, more = [], [], []
         for step in range(1, min(SHORT_LIST, int(length.max()))):
             at = np.flatnonzero((key[step:] == key[:-step]) & short[step:] & (asked[step:] > 0)) + step
-            at = at[close(size, parity, at, at - step)[0]]
+            at = at[close(size, parity, at, at - step)[0] & ((doc[at] != doc[at - step]) | (line[at] != line[at - step]))]
             later.append(at)
             before.append(at - step)
             more.append(np.zeros(len(at), bool))
@@ -131,6 +133,7 @@ def _earlier(percent: int):
                 i = i[asked[i] > 0]
                 fits, apart = close(size, parity, i[:, None], np.arange(begin, part + 256 if part + 256 < begin + n else begin + n)[None])
                 fits &= np.arange(begin, begin + fits.shape[1]) < i[:, None]
+                fits &= (doc[begin : begin + fits.shape[1]] != doc[i, None]) | (line[begin : begin + fits.shape[1]] != line[i, None])
                 for x, own, distance in zip(i, fits, apart, strict=True):
                     found = np.flatnonzero(own)
                     some = len(found) > 3 and asked[x] == 1
@@ -160,6 +163,25 @@ def _earlier(percent: int):
     return run
 
 
+def _tasks(keys: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The rows to compare, by `task`; none holds more than about two blocks of lines.
+
+    `keys` has a row for each key of each line, `crowds` the number of blocks of every key with several. Lines
+    that are asked for the first time meet their own block, which is enough where most lines of a key are
+    alike. Those that are asked for again meet every block.
+    """
+    block = lambda blocks: F.pmod(F.xxhash64("doc_id", "line"), blocks)
+    columns = ["task", "doc_id", "line", "size", "parity1", "parity2", "asked"]
+    rows = keys.join(F.broadcast(crowds), "key", "left").withColumn("block", F.when(F.col("blocks").isNotNull(), block("blocks")))
+    again = rows.where("blocks IS NOT NULL AND asked = 2")
+    groups = again.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("groups"))
+    task = F.xxhash64("key", "block", "group")
+    once = rows.where("blocks IS NULL OR asked = 1").withColumn("task", F.xxhash64("key", "block")).select(columns)
+    asked = again.join(F.broadcast(groups), "key").withColumn("group", block("groups")).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    others = rows.where("blocks IS NOT NULL AND asked != 1").join(F.broadcast(groups), "key").withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)))
+    return once.union(asked.withColumn("task", task).select(columns)).union(others.withColumn("asked", F.lit(0)).withColumn("task", task).select(columns))
+
+
 def _word_sets(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """The word sets of the given lines, and of a few others: no text is moved to find them."""
     bitmap = bitmap_of(lines)
@@ -202,13 +224,18 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     copied = classes.where("n > 1").select(*same, F.struct("doc_id", "line").alias("first"))
     equal = lines.join(copied, same).where(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line")
 
+    keys = classes.select(F.explode("keys").alias("key"), "doc_id", "line")
+    crowds = keys.groupBy("key").count().where(F.col("count") > BLOCK).select("key", F.ceil(F.col("count") / BLOCK).alias("blocks")).checkpoint()
+    crowded = keys.join(F.broadcast(crowds), "key", "left_semi").select("doc_id", "line")
+
     def candidates(asked: DataFrame) -> DataFrame:
-        keys = asked.select(F.explode("keys").alias("key"), "doc_id", "line", "size", "parity1", "parity2", "asked")
-        return keys.repartition("key").sortWithinPartitions("key", "doc_id", "line").mapInArrow(_earlier(percent), "doc_id long, line long, other_doc long, other_line long, more boolean")
+        rows = asked.select(F.explode("keys").alias("key"), "doc_id", "line", "size", "parity1", "parity2", "asked")
+        rows = rows.withColumnRenamed("key", "task") if crowds.isEmpty() else _tasks(rows, crowds)
+        return rows.repartition("task").sortWithinPartitions("task", "doc_id", "line").mapInArrow(_earlier(percent), "doc_id long, line long, other_doc long, other_line long, more boolean")
 
     pairs = candidates(classes.withColumn("asked", F.lit(1))).groupBy("doc_id", "line", "other_doc", "other_line").agg(F.max("more").alias("more")).checkpoint()
     similar = _confirmed(docs, pairs, percent).checkpoint()
-    open_lines = pairs.where("more").select("doc_id", "line").distinct().join(similar, ["doc_id", "line"], "left_anti").checkpoint()
+    open_lines = pairs.where("more").select("doc_id", "line").union(crowded).distinct().join(similar, ["doc_id", "line"], "left_anti").checkpoint()
     if not open_lines.isEmpty():
         asked = classes.join(open_lines.withColumn("again", F.lit(2)), ["doc_id", "line"], "left").withColumn("asked", F.coalesce("again", F.lit(0)))
         similar = similar.union(_confirmed(docs, candidates(asked).drop("more").distinct().checkpoint(), percent))

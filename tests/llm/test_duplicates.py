@@ -7,7 +7,7 @@ import re
 
 import numpy as np
 
-from ledgerline.llm import vectors
+from ledgerline.llm import lines, vectors
 from ledgerline.llm.lines import remove_repeated_lines, repeated_lines
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.passages import remove_repeated_passages
@@ -42,6 +42,21 @@ def test_repeated_lines(docs):
         assert cleaned[r.doc_id] == kept
 
 
+def test_lines_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(lines, "BLOCK", 100)
+    tasks, made = [], lines._tasks
+    monkeypatch.setattr(lines, "_tasks", lambda *a: tasks.append(made(*a)) or tasks[-1])
+    rng = np.random.default_rng(3)
+    # Some share enough words with others, some do not.
+    own = ["posted by a reader on the page " + " ".join(f"w{x}" for x in rng.integers(0, 30, rng.integers(1, 5))) for _ in range(1500)]
+    sets = [frozenset(x.split()) for x in own]
+    want = {i for i, s in enumerate(sets) if any(similar(s, t) for t in sets[:i])}
+    got = repeated_lines(spark.createDataFrame(list(enumerate(own)), "doc_id long, text string"))
+    assert {r.doc_id for r in got.collect()} == want and len(want) < len(own)
+    assert len(tasks) == 2
+    assert all(t.groupBy("task").count().agg({"count": "max"}).first()[0] < 300 for t in tasks)
+
+
 def test_near_duplicates(docs):
     sets = {}
     for r in docs.collect():
