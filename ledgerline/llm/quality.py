@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.llm.nets import Adam, log_loss, sigmoid
 from ledgerline.llm.sampling import fold, labelled_texts
@@ -40,9 +41,8 @@ def _buckets(words: Words) -> np.ndarray:
     return (words.hashes(lower=True) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
-def context_vectors(texts: list[np.ndarray], index: np.ndarray, reach: int = 2) -> np.ndarray:
-    """The summed index vectors of up to `reach` neighbours on either side, scaled to length 1."""
-    out = np.zeros(index.shape, np.float64)
+def add_contexts(out: np.ndarray, texts: list[np.ndarray], index: np.ndarray, reach: int = 2) -> None:
+    """Add to each word's row the index vectors of up to `reach` neighbours on either side."""
     for at in range(0, len(texts), 200):
         gap = np.full(reach, -1)
         words = np.concatenate([np.append(t, gap) for t in texts[at : at + 200]])
@@ -55,6 +55,25 @@ def context_vectors(texts: list[np.ndarray], index: np.ndarray, reach: int = 2)
                 begin = np.flatnonzero(np.diff(word, prepend=-1))
                 if len(begin):
                     out[word[begin]] += np.add.reduceat(added, begin)
+
+
+def context_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
+    """The context vector of every hash bucket over all texts, scaled to length 1; 8 MB for any corpus."""
+    names = [f"v{i}" for i in range(SIZE)]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = index_vectors()
+        total = np.zeros(index.shape, np.float64)
+        for batch in batches:
+            for words in words_of(batch.column(0), KINDS):
+                add_contexts(total, np.split(_buckets(words), words.row[1:-1]), index)
+        used = np.flatnonzero(total.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c) for c in total[used].astype(np.int64).T)], ["bucket", *names])
+
+    sums = docs.select(text).mapInArrow(add, ", ".join(f"{name} long" for name in ["bucket", *names])).groupBy("bucket").agg(*(F.sum(name) for name in names))
+    bucket, *columns = (c.to_numpy() for c in sums.toArrow().columns)
+    out = np.zeros((1 << BUCKET_BITS, SIZE))
+    out[bucket] = np.stack(columns, 1)
     return (out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
@@ -94,9 +113,11 @@ class QualityNet:
         return sigmoid(self.logits(self.pooled(_buckets(words), words.counts())) / self.temperature + self.shift)
 
 
-def fit(texts: list[str], labels: np.ndarray, prior: float, epochs: int = 60, seed: int = 11) -> QualityNet:
+def fit(texts: list[str], labels: np.ndarray, prior: float, epochs: int = 60, seed: int = 11, context: np.ndarray | None = None) -> QualityNet:
     """Train on texts with labels 0 and 1; `prior` is the share of label 1 among all labelled rows.
 
+    `context` holds the corpus's context vectors; without it, words count for nothing but length and repetition.
+
     Every fourth text is kept back to choose the temperature with the least log loss. With a single label
     (or no rows at all) every text scores the prior.
     """
@@ -104,7 +125,7 @@ def fit(texts: list[str], labels: np.ndarray, prior: float, epochs: int = 60, se
     buckets = [_buckets(w) for text in texts for w in words_of(pa.array([text]), KINDS)]
     tuning = np.arange(len(texts)) % 4 == 3
     index = index_vectors()
-    context = context_vectors([b for b, held in zip(buckets, tuning, strict=True) if not held], index)
+    context = np.zeros(index.shape, np.float32) if context is None else context
     scale = np.sqrt(1 / SIZE)
     weights = [rng.normal(0, scale, (SIZE + EXTRA, HIDDEN)), np.zeros(HIDDEN), rng.normal(0, scale, HIDDEN), np.zeros(1)]
     net = QualityNet(index, context, np.zeros(SIZE + EXTRA), np.ones(SIZE + EXTRA), weights)
@@ -148,9 +169,10 @@ def score(docs: DataFrame, net: QualityNet, id_column: str = "doc_id", text: str
 def document_quality(spark: SparkSession, root: str, per_label: int = 1500) -> DataFrame:
     """Quality of every document; `held_out` marks the fifth of the documents whose labels were not used.
 
-    Fitted on at most `per_label` texts of each label, chosen by a hash of doc_id.
+    Word vectors come from all documents. The network is fitted on at most `per_label` texts of each label, chosen
+    by a hash of doc_id.
     """
     docs = spark.read.parquet(f"{root}/documents.parquet")
     labels = spark.read.parquet(f"{root}/labels.parquet").where(fold("doc_id", 5) != 0)
-    net = fit(*labelled_texts(docs, labels, "quality", per_label))
+    net = fit(*labelled_texts(docs, labels, "quality", per_label), context=context_vectors(docs))
     return score(docs, net).select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
