@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,9 +127,9 @@ def identify(docs: DataFrame, model: LanguageFilter, id_column: str = "doc_id",
                 part = data[offsets[first] : offsets[last]]
                 shares = model.shares(part, offsets[first : last + 1] - offsets[first], chance)
                 best[first:last], score[first:last] = shares.argmax(1), shares.max(1)
-            for i in np.flatnonzero((score == 0) & (best < len(names) - 1)):
-                if not any(map(str.isalpha, batch.column(1)[i].as_py() or "")):
-                    best[i] = len(names) - 1
+            # Dashes, quotes and currency signs are in n-grams too, but do not make a language.
+            letterless = ~pc.fill_null(pc.match_substring_regex(batch.column(1), r"\p{L}"), False).to_numpy(zero_copy_only=False)
+            best[letterless], score[letterless] = len(names) - 1, 0
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names[best].tolist(), pa.string()), pa.array(score)], [id_column, "lang_pred", "score"])
 
     return docs.select(id_column, text).mapInArrow(predict, f"{docs.schema[id_column].simpleString().replace(':', ' ', 1)}, lang_pred string, score double")
