@@ -214,7 +214,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Similar means a Jaccard similarity of `percent` or more. Earlier means in a document with a smaller doc_id,
     or before in the same one, whether or not that line is itself removed. Lines without words never match.
+    Raises ValueError for a `percent` of 75 or less.
     """
+    if not 75 < percent <= 100:
+        raise ValueError("percent must be above 75 and at most 100: the join keys would miss less similar lines")
     levels = docs.sparkSession.sparkContext.broadcast(word_levels(docs))
     describe = lambda batches: _describe(levels.value, percent)(batches)
     lines = docs.mapInArrow(describe, "doc_id long, line long, size long, sum1 long, sum2 long, parity1 long, parity2 long, keys array<int>").checkpoint()

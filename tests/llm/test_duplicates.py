@@ -6,6 +6,7 @@ import hashlib
 import re
 
 import numpy as np
+import pytest
 
 from ledgerline.llm import lines, vectors
 from ledgerline.llm.lines import remove_repeated_lines, repeated_lines
@@ -42,6 +43,11 @@ def test_repeated_lines(docs):
         assert cleaned[r.doc_id] == kept
 
 
+def test_repeated_lines_refuse_low_similarities(docs):
+    with pytest.raises(ValueError):
+        repeated_lines(docs, 75)
+
+
 def test_lines_of_one_template(spark, monkeypatch):
     monkeypatch.setattr(lines, "BLOCK", 100)
     tasks, made = [], lines._tasks
