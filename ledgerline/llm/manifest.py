@@ -15,12 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from ledgerline.operators.ranking import rank_by_order
-from ledgerline.session import fresh_dir
 
 #: Levels of a tree that one segment holds, if not told otherwise; it has up to 2**LEVELS leaves.
 LEVELS = 10
@@ -216,20 +215,19 @@ def fold(leaf: Column, proof: Column) -> Column:
     return F.aggregate(proof, leaf, parent)
 
 
-def document_manifest(spark: SparkSession, root: str, presented: Column | None = None, out: str | None = None) -> DataFrame:
-    """Prove every document against the manifest of all documents, one tree per language.
+def verify_copies(rows: DataFrame, group: str, order: list[str], out: str) -> DataFrame:
+    """Prove the copy of every row against the manifest of all rows, which is written below `out`.
 
-    `presented` is the `n_chars` of the copy to be verified (default: some copies count one character too many, so
-    that both outcomes occur). Returns each document's leaf and proof digest, the roots, and whether its copy verifies.
-    Repeated rows are leaves of their own; an empty table has no rows to prove.
+    Besides what `build_manifest` needs, `rows` has `copy`, the digest of the row as it stands in the copy. Returns all
+    given columns and `subroot`, `root`, `proof_sha256` (of the siblings' digests, from the leaf to the root),
+    `folded_root` (where the copy leads to) and `verified`; a given column with such a name is replaced.
     """
-    docs = spark.read.parquet(f"{root}/documents.parquet")
-    fields = ["doc_id", "source", "lang", "n_chars", "text"]
-    if presented is None:
-        presented = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
-    copy = leaf_digest(*(presented if c == "n_chars" else c for c in fields))
-    leaves = docs.select("doc_id", "lang", leaf_digest(*fields).alias("leaf"), copy.alias("copy"))
-    manifest = build_manifest(leaves, "lang", ["doc_id"], out or fresh_dir(spark, "manifest"))
-    siblings = F.array_join(F.transform("proof", lambda s: F.substring(s, 2, 64)), "")
-    proved = manifest.proofs().select("row.doc_id", "row.leaf", "subroot", F.lit(manifest.root).cast("string").alias("root"), F.sha2(siblings, 256).alias("proof_sha256"), fold(F.col("row.copy"), F.col("proof")).alias("folded_root"))
+    manifest = build_manifest(rows, group, order, out)
+    added = {
+        "subroot": F.col("subroot"),
+        "root": F.lit(manifest.root).cast("string"),
+        "proof_sha256": F.sha2(F.array_join(F.transform("proof", lambda s: F.substring(s, 2, 64)), ""), 256),
+        "folded_root": fold(F.col("row.copy"), F.col("proof")),
+    }
+    proved = manifest.proofs().select(*(f"row.{c}" for c in rows.columns if c not in (*added, "verified")), *(c.alias(n) for n, c in added.items()))
     return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
