@@ -1,10 +1,7 @@
-"""Join helpers that keep hot keys and large sides off a single task.
+"""Reference checks against the distinct keys of a parent table.
 
-A reference column in these tables can be heavily skewed (one order holds a
-tenth of all material lines), so membership tests are done on *distinct* keys
-first: the big table contributes one row per key after a map-side partial
-aggregate, and only the small result is joined back. Which join to use is left
-to adaptive execution, which knows the real sizes and splits hot partitions.
+The checked table is evaluated once and joined once per reference. Which join to use is left to adaptive
+execution: it sends small key sets to every executor and splits the partitions of hot references.
 """
 
 from __future__ import annotations
@@ -12,20 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-def rows_without_keys(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
-    """Rows of ``df`` with every ``on`` part non-null and no match in ``keys``."""
-    present = df.dropna(subset=on)
-    refs = present.select(*on).distinct()
-    missing = refs.join(keys.select(*on).dropna().distinct(), on, "left_anti")
-    return present.join(missing, on, "left_semi")
 
+def flag_missing_refs(df: DataFrame, column: str, keys: DataFrame, flag: str, unique: bool = False) -> DataFrame:
+    """Add boolean ``flag``: the ``column`` value is not null and does not occur in the first column of ``keys``.
 
-def flag_missing_refs(df: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
-    """Add boolean ``flag``: the non-null ``column`` value does not occur in ``keys``.
-
-    Only the distinct dangling values are joined back.
+    ``unique`` tells that ``keys`` holds no value twice, which saves a shuffle.
     """
-    refs = df.select(F.col(column).alias("_k")).dropna().distinct()
-    missing = refs.join(keys.select(F.col(keys.columns[0]).alias("_k")).dropna().distinct(), "_k", "left_anti")
-    missing = missing.withColumn(flag, F.lit(True))
-    return df.join(missing, df[column] == missing["_k"], "left").drop("_k").fillna(False, subset=[flag])
+    known = keys.select(F.col(keys.columns[0]).alias(column)).dropna()
+    known = (known if unique else known.distinct()).withColumn("_known", F.lit(True))
+    missing = F.col(column).isNotNull() & F.col("_known").isNull()
+    return df.join(known, column, "left").select(*df.columns, missing.alias(flag))

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.checksums import bank_account_valid, company_id_valid
 from ledgerline.functions.text import row_key
-from ledgerline.operators.joins import rows_without_keys
-from ledgerline.operators.rules import VIOLATION_COLUMNS, key_of, row_violations, table_rules
+from ledgerline.operators.joins import flag_missing_refs
+from ledgerline.operators.rules import VIOLATION_COLUMNS, failed_rules, key_of, row_violations, table_rules
 from ledgerline.plans.common import load
 from ledgerline.session import fresh_dir
 from ledgerline.spec import PAYSLIP_LITERAL_KEY, TABLES
@@ -145,21 +145,18 @@ def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reference_violations(t: dict[str, DataFrame]) -> DataFrame:
+    """Non-null references without a parent row; each table is read once for all references that it holds."""
     frames = []
     for name in ALL_TABLES:
         spec = TABLES[name]
-        for fk in spec.foreign_keys:
-            child = t[name].select(key_of(spec).alias("row_key"), F.col(fk.column).alias("_ref"))
-            parents = t[fk.parent].select(F.col(fk.parent_column).alias("_ref"))
-            orphans = rows_without_keys(child, parents, ["_ref"])
-            frames.append(
-                orphans.select(
-                    F.lit(name).alias("table"),
-                    F.lit(f"ref:{fk.column}").alias("rule"),
-                    "row_key",
-                    F.col("_ref").cast("string").alias("value"),
-                )
-            )
+        if not spec.foreign_keys:
+            continue
+        refs = {f"_ref{i}": fk for i, fk in enumerate(spec.foreign_keys)}
+        rows = t[name].select(key_of(spec).alias("row_key"), *(F.col(fk.column).alias(ref) for ref, fk in refs.items()))
+        for ref, fk in refs.items():
+            rows = flag_missing_refs(rows, ref, t[fk.parent].select(fk.parent_column), f"{ref}_missing")
+        found = [F.when(F.col(f"{ref}_missing"), F.struct(F.lit(f"ref:{fk.column}").alias("rule"), F.col(ref).cast("string").alias("value"))) for ref, fk in refs.items()]
+        frames.append(rows.select("row_key", F.inline(F.array_compact(F.array(*found)))).select(F.lit(name).alias("table"), "rule", "row_key", "value"))
     return _union(frames).distinct()
 
 
@@ -243,19 +240,30 @@ from (select distinct employee_id, company_id from contractor)
 # -- the whole audit ----------------------------------------------------------------------
 
 
+def counted_findings(t: dict[str, DataFrame]) -> DataFrame:
+    """Findings of the row rules and the number of rows of every key value, from one pass over each table.
+
+    One row per (table, rule, row_key, value) with ``rows``, and ``broken``, whether a rule is broken there. Every row
+    of a table counts under the rule 'key', so those counts also add up to the size of the table.
+    """
+    frames = []
+    for name, spec in TABLES.items():
+        keys = {"key": spec.key} | ({"key:period": PAYSLIP_LITERAL_KEY} if name == "payslip" else {})
+        record = lambda rule, row_key, value, broken: F.struct(rule.alias("rule"), row_key.alias("row_key"), value.alias("value"), broken.alias("broken"))
+        counted = [
+            record(F.lit(rule), row_key(*map(F.col, key)), F.lit(None).cast("string"), reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key]))
+            for rule, key in keys.items()
+        ]
+        found = F.transform(failed_rules(t[name], table_rules(spec)), lambda v: record(v.rule, F.col("_key"), v.value, F.lit(True)))
+        records = t[name].withColumn("_key", key_of(spec)).select(F.inline(F.concat(F.array(*counted), found)))
+        frames.append(records.withColumn("table", F.lit(name)))
+    grouped = _union(frames).groupBy("table", "rule", "row_key", "value").agg(F.count(F.lit(1)).alias("rows"), F.max("broken").alias("broken"))
+    return grouped.withColumn("broken", F.col("broken") | (F.col("rule").startswith("key") & (F.col("rows") > 1)))
+
+
 def all_violations(t: dict[str, DataFrame]) -> DataFrame:
-    keys = primary_key_violations(t).select(
-        "table",
-        F.when(F.col("key_columns") == ",".join(PAYSLIP_LITERAL_KEY), F.lit("key:period"))
-        .when(F.col("table") == "payslip", F.lit("key"))
-        .otherwise(F.lit("key"))
-        .alias("rule"),
-        "row_key",
-        F.lit(None).cast("string").alias("value"),
-    )
-    rows = rule_violations(t, {"format", "range", "not_null", "width", "check"})
-    refs = reference_violations(t)
-    return rows.unionByName(keys).unionByName(refs).distinct().select(*VIOLATION_COLUMNS)
+    """Every broken rule of the ten tables: one row per (table, rule, row_key, value)."""
+    return counted_findings(t).filter("broken").select(*VIOLATION_COLUMNS).unionByName(reference_violations(t))
 
 
 def audit_all_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -265,14 +273,14 @@ def audit_all_tables(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.read.parquet(out)
 
 
-def violation_summary(t: dict[str, DataFrame], violations: DataFrame) -> DataFrame:
-    sizes = _union(
-        [t[n].select(F.lit(n).alias("table")).groupBy("table").agg(F.count(F.lit(1)).alias("rows_checked")) for n in ALL_TABLES]
-    )
-    counts = violations.groupBy("table", "rule").agg(F.count(F.lit(1)).alias("violations"))
-    return counts.join(F.broadcast(sizes), "table").select("table", "rule", "violations", "rows_checked")
+def violation_summary(t: dict[str, DataFrame]) -> DataFrame:
+    """Violations per table and rule, next to each table's number of rows."""
+    found = counted_findings(t).groupBy("table", "rule").agg(F.count_if("broken").alias("violations"), F.sum("rows").alias("rows"))
+    refs = reference_violations(t).groupBy("table", "rule").agg(F.count(F.lit(1)).alias("violations"))
+    counts = found.unionByName(refs, allowMissingColumns=True)
+    size = F.max(F.when(F.col("rule") == "key", F.col("rows"))).over(Window.partitionBy("table"))  # a row per rule
+    return counts.withColumn("rows_checked", size).filter("violations > 0").select("table", "rule", "violations", "rows_checked")
 
 
 def audit_summary(spark: SparkSession, root: str) -> DataFrame:
-    t = load(spark, root, *ALL_TABLES)
-    return violation_summary(t, all_violations(t))
+    return violation_summary(load(spark, root, *ALL_TABLES))

@@ -28,9 +28,9 @@ def _ids(values, column: str, spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(int(v),) for v in values], f"{column} long").distinct()
 
 
-def touched_tables(table: str) -> list[str]:
-    """``table`` and all tables that a delete from it may change or that may block it, parents first."""
-    losing, touched = {table}, {table}
+def touched_tables(*tables: str) -> list[str]:
+    """``tables`` and all others that a delete from them may change or that may block it, parents first."""
+    losing, touched = set(tables), set(tables)
     for name, spec in TABLES.items():
         for fk in spec.foreign_keys:
             if fk.parent in losing:
@@ -49,9 +49,15 @@ def _any(flags: list[str]) -> Column:
 
 
 def delete_rows(spark: SparkSession, t: dict[str, DataFrame], table: str, ids: DataFrame, out: str) -> DataFrame:
-    """Delete the rows of ``table`` named by ``ids`` and follow the declared action of every reference to them.
+    """Delete the rows of one table named by ``ids``, which holds one or more of its columns (see ``delete_keys``)."""
+    return delete_keys(spark, t, {table: ids}, out)
 
-    ``ids`` holds one or more columns of the table, ``t`` at least its ``touched_tables``.  Returns one row per
+
+def delete_keys(spark: SparkSession, t: dict[str, DataFrame], named: dict[str, DataFrame], out: str) -> DataFrame:
+    """Delete the named rows of any tables together and follow the declared action of every reference to them.
+
+    ``named`` has for each table one or more of its columns, or ``row_key``, its key as text; a row named there goes even
+    if its reference would forbid the delete of another. ``t`` holds at least the ``touched_tables``. Returns one row per
     (table, row_key, outcome): 'deleted', or for a cleared reference for instance 'supervisor_cleared'.  If a
     row that would stay forbids the delete, only the 'blocking' rows come out and nothing is written.
     """
@@ -59,11 +65,12 @@ def delete_rows(spark: SparkSession, t: dict[str, DataFrame], table: str, ids: D
     judged: dict[str, DataFrame] = {}
     losing = []
     parents = {fk.parent for spec in TABLES.values() for fk in spec.foreign_keys}
-    for name in touched_tables(table):
-        spec, rows = TABLES[name], t[name]
+    for name in touched_tables(*named):
+        spec = TABLES[name]
+        rows = t[name].withColumn("row_key", row_key(*map(F.col, spec.key)))
         flags: dict[str, list[str]] = {"cascade": [], "set_null": [], "restrict": []}
-        if name == table:
-            rows = _flagged(rows, ids, "_named")
+        if name in named:
+            rows = _flagged(rows, named[name], "_named")
             flags["cascade"].append("_named")
         # A reference to the same table comes last: it needs the rows that the others remove.
         for fk in sorted(spec.foreign_keys, key=lambda fk: fk.parent == name):
@@ -76,7 +83,7 @@ def delete_rows(spark: SparkSession, t: dict[str, DataFrame], table: str, ids: D
         for flag in flags["set_null"]:
             outcome = outcome.when(F.col(flag), f"{flag[1:].removesuffix('_id')}_cleared")
         kept = [F.when(~F.col(f"_{c}"), F.col(c)).alias(c) if f"_{c}" in flags["set_null"] else F.col(c) for c in spec.column_names]
-        judged[name] = rows.select(*kept, row_key(*map(F.col, spec.key)).alias("row_key"), outcome.alias("outcome"))
+        judged[name] = rows.select(*kept, "row_key", outcome.alias("outcome"))
         if flags["cascade"]:
             losing.append(name)
         if flags["cascade"] and name in parents - set(gone):
@@ -132,6 +139,29 @@ def delete_clients(spark: SparkSession, root: str, client_ids=None, out: str | N
     return delete_rows(spark, t, "client", ids, out or fresh_dir(spark, "delete-clients"))
 
 
+def retired_with_equipment(t: dict[str, DataFrame], before: dt.date = dt.date(2015, 1, 1)) -> DataFrame:
+    """Keys of the staff who left before ``before`` and of all equipment that they answer for."""
+    left = t["staff"].filter(F.col("termination_date") < F.lit(before)).select("employee_id")
+    held = t["equipment"].join(left, "employee_id", "left_semi")
+    keys = {"staff": left, "equipment": held}
+    return reduce(DataFrame.union, [rows.select(F.lit(n).alias("table"), row_key(*map(F.col, TABLES[n].key)).alias("row_key")) for n, rows in keys.items()])
+
+
+def delete_table_rows(spark: SparkSession, root: str, keys: DataFrame | None = None, out: str | None = None) -> DataFrame:
+    """Delete given rows of any of the ten tables together.
+
+    ``keys`` has ``table`` and ``row_key`` (key values as text, joined by '|'); by default it holds the staff who left
+    before 2015 and their equipment.  A key without a row deletes nothing.
+    """
+    keys = retired_with_equipment(load(spark, root, "staff", "equipment")) if keys is None else keys
+    keys = keys.select("table", "row_key").distinct().checkpoint()
+    names = [r[0] for r in keys.select("table").distinct().collect()]
+    if unknown := sorted(set(names) - set(TABLES)):
+        raise ValueError(f"no such table: {', '.join(unknown)}")
+    named = {n: keys.filter(F.col("table") == n).select("row_key") for n in names or ["employee"]}
+    return delete_keys(spark, load(spark, root, *touched_tables(*named)), named, out or fresh_dir(spark, "delete-rows"))
+
+
 # -- what deleting one employee would do ----------------------------------------------------
 
 

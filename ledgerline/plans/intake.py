@@ -2,13 +2,15 @@
 
 The intake arrives as text.  Conversion, numbering and validation are plain
 column expressions plus one numbering pass; references are checked against
-distinct parent keys.  Accepted rows join the stored ones in a new version of
-the material table and rejected rows go to a quarantine, each run into its own
+distinct parent keys.  Accepted rows are written as new files that are read together
+with the stored ones, and rejected rows go to a quarantine, each run into its own
 folder, so a rerun never appends twice.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -176,25 +178,30 @@ def as_quarantine(validated: DataFrame) -> DataFrame:
     )
 
 
-def write_load(spark: SparkSession, stored: DataFrame, validated: DataFrame, out: str) -> DataFrame:
-    """Write the material table with the accepted rows appended, the quarantine and one result per intake row."""
-    stored.unionByName(as_material(validated)).write.mode("overwrite").parquet(f"{out}/material")
+def write_load(spark: SparkSession, validated: DataFrame, out: str) -> DataFrame:
+    """Write the accepted rows as new files of the material table, the quarantine and one result per intake row."""
+    as_material(validated).write.mode("overwrite").parquet(f"{out}/material")
     as_quarantine(validated).write.mode("overwrite").parquet(f"{out}/quarantine")
     validated.select("intake_id", "material_id", "accepted", "rules").write.mode("overwrite").parquet(f"{out}/results")
     return spark.read.parquet(f"{out}/results")
 
 
+def material_with_loads(spark: SparkSession, root: str, *loads: str) -> DataFrame:
+    """The material table below ``root`` together with the rows that the given loads have added."""
+    added = [spark.read.schema(MATERIAL.schema).parquet(f"{out}/material") for out in loads]
+    return reduce(DataFrame.unionByName, added, load(spark, root, "material")["material"])
+
+
 def load_material_intake(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Load the intake batch into a new version of the material table.
+    """Load the intake batch into the material table.
 
-    ``out`` receives that version (stored rows and accepted ones), the quarantine
-    and the results; it defaults to a fresh folder below the checkpoint root.
-    The tables below ``root`` are only read.
+    ``out`` receives the accepted rows, the quarantine and the results; it defaults to a fresh folder below the
+    checkpoint root.  The tables below ``root`` are only read; see ``material_with_loads`` for the grown table.
     """
     out = out or fresh_dir(spark, "material-intake-load")
     t = load(spark, root, "material_intake", "material", "job_order", "buyer")
     numbered = numbered_intake(t["material_intake"], stored_max_id(t["material"]))
-    return write_load(spark, t["material"], validated_intake(t, numbered).checkpoint(), out)
+    return write_load(spark, validated_intake(t, numbered).checkpoint(), out)
 
 
 # -- payment references ----------------------------------------------------------------

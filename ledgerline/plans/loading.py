@@ -1,17 +1,23 @@
-"""Constrained reload of the ten tables and the resumable intake load.
-
-``reload_constrained_tables`` settles tables parents first.  Each table's
-verdicts are written before its children are checked, and children read the
-accepted parent keys back from the written table, so every step starts from
-stored data rather than a growing plan.  Self references (supervisors) are
-settled with pointer doubling: a row is accepted exactly when no row on its
-supervisor chain is rejected for another reason.
+"""Loads into the constrained tables, and the resumable intake load.
+
+A store keeps the accepted rows of the ten tables, and what was rejected, by load:
+``accepted/<table>/load=<n>`` and ``quarantine/<table>/load=<n>``.  A load only ever
+adds files.  It counts once it is noted in ``loads``, so one that stopped half-way is
+replaced by the next.
+
+Tables settle parents first, and children read the accepted parent keys back from the
+store, so every step starts from stored data rather than a growing plan.  Self
+references (supervisors) are settled with pointer doubling: a row is accepted exactly
+when no row on its supervisor chain is rejected for another reason.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from ledgerline.functions.checksums import bank_account_valid, company_id_valid
 from ledgerline.operators.chains import resolve_chains
@@ -20,112 +26,137 @@ from ledgerline.operators.rules import key_of, table_rules
 from ledgerline.plans.common import load
 from ledgerline.plans.intake import numbered_intake, stored_max_id, validated_intake, write_load
 from ledgerline.session import fresh_dir, path_exists
-from ledgerline.spec import TABLES, TableSpec
-
-RESULT_COLUMNS = ["table", "row_key", "accepted", "rules"]
-
+from ledgerline.spec import TABLES, ForeignKey, TableSpec
 
 def _rule_names(rules) -> Column:
     slots = [F.when(F.coalesce(r.violated(), F.lit(False)), F.lit(r.name)) for r in rules]
     return F.filter(F.array(*slots), lambda s: s.isNotNull()) if slots else F.array().cast("array<string>")
 
 
-def _duplicate_keys(df: DataFrame, spec: TableSpec) -> DataFrame:
-    dup = df.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).drop("_n")
-    return dup.withColumn("_dup", F.lit(True))
+def _with_keys(df: DataFrame, keys: DataFrame | None, flag: str) -> DataFrame:
+    """Add boolean ``flag``: the row's values in the columns of ``keys``, which holds no row twice, occur there."""
+    if keys is None:
+        return df.withColumn(flag, F.lit(False))
+    return df.join(keys.withColumn(flag, F.lit(True)), keys.columns, "left").fillna(False, [flag])
 
 
-def base_verdicts(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Distinct rows with their row rules and the key rule, references not yet checked."""
-    rows = df.distinct()
-    null_part = F.lit(False)
-    for k in spec.key:
-        null_part = null_part | F.col(k).isNull()
-    flagged = rows.join(_duplicate_keys(rows, spec), list(spec.key), "left")
-    rules = F.array_union(
-        _rule_names(table_rules(spec)),
-        F.when(null_part | F.coalesce(F.col("_dup"), F.lit(False)), F.array(F.lit("key"))).otherwise(
-            F.array().cast("array<string>")
-        ),
-    )
-    return flagged.withColumn("_rules", rules).drop("_dup")
-
-
-def _supervisor_rejections(staff: DataFrame) -> DataFrame:
-    """Ids of staff rows rejected through their supervisor chain (the rest settle as accepted)."""
-    nodes = staff.groupBy(F.col("employee_id").alias("id")).agg(
-        F.max(F.size("_rules") > 0).alias("_bad"),
-        F.first("supervisor_id", ignorenulls=True).alias("next"),
-        F.count(F.lit(1)).alias("_n"),
-    ).filter(F.col("id").isNotNull())
-    nodes = nodes.select(
-        "id",
-        "next",
-        F.when(F.col("_bad") | (F.col("_n") > 1), F.lit("bad")).when(F.col("next").isNull(), F.lit("good")).alias("label"),
+def base_verdicts(df: DataFrame, spec: TableSpec, stored: DataFrame | None) -> DataFrame:
+    """Distinct rows with the names of the row rules and the key rule that they break (``_rules``).
+
+    A key breaks its rule when a part is null, when it stands on two different rows, or when it is ``stored``.
+    """
+    # Hashes skip nulls, so the places of nulls are hashed too.
+    content = F.xxhash64(*spec.column_names, *(F.col(c).isNull() for c in spec.column_names))
+    contents = df.groupBy(*spec.key).agg(F.min(content).alias("_least"), F.max(content).alias("_most"))
+    repeated = contents.filter("_least < _most").select(*spec.key)
+    flagged = _with_keys(_with_keys(df.distinct(), repeated, "_repeated"), stored, "_stored")
+    wrong = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in spec.key], F.col("_repeated") | F.col("_stored"))
+    key_rule = F.when(wrong, F.array(F.lit("key"))).otherwise(F.array().cast("array<string>"))
+    return flagged.select(*spec.column_names, F.concat(_rule_names(table_rules(spec)), key_rule).alias("_rules"))
+
+
+def _missing_supervisors(staff: DataFrame, fk: ForeignKey, flag: str) -> DataFrame:
+    """Add ``flag``: the row's supervisor is neither stored nor accepted along with it.
+
+    On entry ``flag`` tells that the supervisor is not stored; such links are followed within the batch.
+    """
+    unknown = F.when(F.col(flag), F.col(fk.column))
+    nodes = staff.groupBy(F.col(fk.parent_column).alias("id")).agg(
+        F.max(F.size("_rules") > 0).alias("_bad"), F.first(unknown, ignorenulls=True).alias("next")
     )
-    ends = resolve_chains(nodes)
-    return ends.filter(F.col("end_label").isin("bad", "missing")).select(F.col("id").alias("employee_id"))
+    label = F.when(F.col("_bad"), "bad").when(F.col("next").isNull(), "good").alias("label")
+    ends = resolve_chains(nodes.filter(F.col("id").isNotNull()).select("id", "next", label))
+    # A chain without an end is a circle in which nobody is rejected.
+    good = ends.filter(F.coalesce("end_label", F.lit("good")) == "good").select("id")
+    return flag_missing_refs(staff.withColumnRenamed(flag, "_open"), fk.column, good, "_absent", unique=True).withColumn(
+        flag, F.col("_open") & F.col("_absent")
+    ).drop("_open", "_absent")
+
 
+def settle_table(df: DataFrame, spec: TableSpec, stored: DataFrame | None, parents: dict[str, DataFrame]) -> DataFrame:
+    """The distinct rows of one table with the sorted names of the rules they break (``rules``).
 
-def settle_table(spark: SparkSession, df: DataFrame, spec: TableSpec, accepted: dict[str, DataFrame]) -> DataFrame:
-    """Verdicts of one table, given the accepted keys of its parents."""
-    v = base_verdicts(df, spec)
-    ref_flags = []
+    ``stored`` has the keys of the table's own stored rows (None for a new store), ``parents`` those of every table it
+    refers to.
+    """
+    rows = base_verdicts(df, spec, stored)
+    flags = {}
     for fk in spec.foreign_keys:
-        if fk.parent == spec.name:
-            continue
-        flag = f"_ref_{fk.column}"
-        v = flag_missing_refs(v, fk.column, accepted[fk.parent], flag)
-        ref_flags.append((fk.column, flag))
-    extra = [F.when(F.col(flag), F.lit(f"ref:{col}")) for col, flag in ref_flags]
-    if extra:
-        v = v.withColumn("_rules", F.array_union("_rules", F.filter(F.array(*extra), lambda s: s.isNotNull())))
-    v = v.drop(*[flag for _, flag in ref_flags])
-    self_refs = [fk for fk in spec.foreign_keys if fk.parent == spec.name]
-    if self_refs:
-        fk = self_refs[0]
-        v = v.checkpoint(eager=True)
-        rejected = _supervisor_rejections(v)
-        accepted_ids = (
-            v.select("employee_id").dropna().distinct().join(rejected, "employee_id", "left_anti")
-            .join(v.filter(F.size("_rules") > 0).select("employee_id"), "employee_id", "left_anti")
-        )
-        v = flag_missing_refs(v, fk.column, accepted_ids, "_ref_self")
-        v = v.withColumn(
-            "_rules",
-            F.when(F.col("_ref_self"), F.array_union("_rules", F.array(F.lit(f"ref:{fk.column}")))).otherwise(F.col("_rules")),
-        ).drop("_ref_self")
-    return v.withColumn("_rules", F.array_sort(F.array_distinct("_rules")))
-
-
-def reload_tables(spark: SparkSession, t: dict[str, DataFrame], out: str) -> DataFrame:
-    accepted: dict[str, DataFrame] = {}
+        flags[fk.column] = f"_ref_{fk.column}"
+        rows = flag_missing_refs(rows, fk.column, parents[fk.parent].select(fk.parent_column), flags[fk.column], unique=True)
+    own = [fk for fk in spec.foreign_keys if fk.parent == spec.name]
+    others = F.array(*(F.when(F.col(flags[fk.column]), F.lit(f"ref:{fk.column}")) for fk in spec.foreign_keys if fk not in own))
+    if len(own) < len(flags):
+        rows = rows.withColumn("_rules", F.concat("_rules", F.array_compact(others)))
+    for fk in own:
+        rows = _missing_supervisors(rows.checkpoint(), fk, flags[fk.column])
+        rows = rows.withColumn("_rules", F.when(F.col(flags[fk.column]), F.array_append("_rules", F.lit(f"ref:{fk.column}"))).otherwise(F.col("_rules")))
+    return rows.select(*spec.column_names, F.array_sort("_rules").alias("rules"))
+
+
+#: Columns that are worked out when a row is stored.
+DERIVED = {
+    "employee": {"account_valid": lambda: bank_account_valid(F.col("bank_account"))},
+    "contractor": {"company_id_valid": lambda: company_id_valid(F.col("company_id"))},
+}
+
+
+def finished_loads(spark: SparkSession, store: str) -> list[int]:
+    """The numbers of the loads that a store is made of."""
+    if not path_exists(spark, f"{store}/loads"):
+        return []
+    return sorted(r[0] for r in spark.read.schema("rows long, load int").parquet(f"{store}/loads").select("load").distinct().collect())
+
+
+def stored_table(spark: SparkSession, store: str, name: str, loads: list[int] | None = None, part: str = "accepted") -> DataFrame:
+    """The accepted rows of a table from all finished loads, or from the given ones.
+
+    With ``part`` = 'quarantine' the rejected rows, with the rules they break.
+    """
+    spec = TABLES[name]
+    schema = StructType(spec.schema.fields)
+    if part == "quarantine":
+        schema = schema.add("rules", ArrayType(StringType()))
+    for column in DERIVED.get(name, {}) if part == "accepted" else ():
+        schema = schema.add(column, IntegerType())
+    loads = finished_loads(spark, store) if loads is None else loads
+    if not loads:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(f"{store}/{part}/{name}/load={n}" for n in loads))
+
+
+def load_tables(spark: SparkSession, batch: dict[str, DataFrame], store: str) -> DataFrame:
+    """Add a batch of new rows for any of the ten tables to a store; the first batch starts it.
+
+    A row is accepted if it keeps every rule: those of its own values, a key that is neither repeated in the batch nor
+    stored, and references to rows that are stored or accepted from the same batch, in whatever order they come. Stored
+    rows never change. Identical rows count once. Returns one verdict per distinct row of the batch.
+    """
+    earlier = finished_loads(spark, store)
+    load_id = max(earlier, default=-1) + 1
+    keys = {name: stored_table(spark, store, name, earlier).select(*spec.key) for name, spec in TABLES.items()}
+    verdicts = []
     for name, spec in TABLES.items():
-        verdict = settle_table(spark, t[name], spec, accepted)
-        verdict = verdict.checkpoint(eager=True)
-        good = verdict.filter(F.size("_rules") == 0).drop("_rules")
-        if name == "employee":
-            good = good.withColumn("account_valid", bank_account_valid(F.col("bank_account")))
-        if name == "contractor":
-            good = good.withColumn("company_id_valid", company_id_valid(F.col("company_id")))
-        good.write.mode("errorifexists").parquet(f"{out}/accepted/{name}")
-        verdict.filter(F.size("_rules") > 0).withColumnRenamed("_rules", "rules").write.mode(
-            "errorifexists"
-        ).parquet(f"{out}/quarantine/{name}")
-        verdict.select(
-            F.lit(name).alias("table"),
-            key_of(spec).alias("row_key"),
-            (F.size("_rules") == 0).alias("accepted"),
-            F.col("_rules").alias("rules"),
-        ).write.mode("errorifexists").parquet(f"{out}/results/table={name}")
-        accepted[name] = spark.read.parquet(f"{out}/accepted/{name}").select(*spec.key)
-    return spark.read.parquet(f"{out}/results").select(*RESULT_COLUMNS)
+        if name not in batch:
+            continue
+        settled = settle_table(batch[name].select(*spec.column_names), spec, keys[name] if earlier else None, keys).checkpoint()
+        good = settled.filter(F.size("rules") == 0).drop("rules").withColumns({c: make() for c, make in DERIVED.get(name, {}).items()})
+        good.write.mode("overwrite").parquet(f"{store}/accepted/{name}/load={load_id}")
+        settled.filter(F.size("rules") > 0).write.mode("overwrite").parquet(f"{store}/quarantine/{name}/load={load_id}")
+        keys[name] = stored_table(spark, store, name, [*earlier, load_id]).select(*spec.key)
+        for part, rules in (("accepted", F.array().cast("array<string>")), ("quarantine", F.col("rules"))):
+            rows = stored_table(spark, store, name, [load_id], part)
+            verdicts.append(rows.select(F.lit(name).alias("table"), key_of(spec).alias("row_key"), F.lit(part == "accepted").alias("accepted"), rules.alias("rules")))
+    for name in set(TABLES) - set(batch):  # every load has a folder for every table
+        stored_table(spark, store, name, []).write.mode("overwrite").parquet(f"{store}/accepted/{name}/load={load_id}")
+    result = reduce(DataFrame.union, verdicts)
+    result.agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{store}/loads/load={load_id}")
+    return result
 
 
 def reload_constrained_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Reload all ten tables into ``out``: accepted rows, quarantine and one verdict per row."""
-    out = out or fresh_dir(spark, "constrained-reload")
-    return reload_tables(spark, load(spark, root, *TABLES), out)
+    """Reload all ten tables into a new store ``out``: accepted rows, quarantine and one verdict per distinct row."""
+    return load_tables(spark, load(spark, root, *TABLES), out or fresh_dir(spark, "constrained-reload"))
 
 
 # -- resumable intake load ----------------------------------------------------------------------
@@ -181,4 +212,4 @@ def resume_material_intake_load(
     if stop_after is not None and stop_after < len(todo):
         raise StopRequested(f"stopped before increment {todo[stop_after]}")
     validated = spark.read.schema(validated_intake(parents, numbered).schema).parquet(f"{state}/validated")
-    return write_load(spark, t["material"], validated, state)
+    return write_load(spark, validated, state)

@@ -289,8 +289,25 @@ PAYSLIP_ENTRY = TableSpec(
 
 FEEDS: dict[str, TableSpec] = {t.name: t for t in (MATERIAL_INTAKE, PAYSLIP_ENTRY)}
 
+# Prices, invoices, payments and the use of machines. No constraints are declared for them.
+RECORDS: dict[str, TableSpec] = {
+    t.name: t
+    for t in (
+        TableSpec("order_price", (_l("order_id"), _l("employee_id"), Column("price", MONEY)), ("order_id", "employee_id")),
+        TableSpec(
+            "invoice",
+            (_l("invoice_id"), _l("order_id"), _d("issued_on"), _d("due_on"), Column("amount", MONEY)),
+            ("invoice_id",),
+        ),
+        TableSpec("client_payment", (_l("payment_id"), _l("client_id"), _d("paid_on"), Column("amount", MONEY)), ("payment_id",)),
+        TableSpec(
+            "equipment_use",
+            (_l("use_id"), _l("equipment_id"), _l("order_id"), _d("date_from"), _d("date_to")),
+            ("use_id",),
+        ),
+    )
+}
+
 
 def spec_for(name: str) -> TableSpec:
-    if name in TABLES:
-        return TABLES[name]
-    return FEEDS[name]
+    return (TABLES | FEEDS | RECORDS)[name]

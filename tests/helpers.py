@@ -9,6 +9,7 @@ import duckdb
 TABLE_NAMES = [
     "client", "job_order", "employee", "contractor", "staff", "buyer",
     "work_assignment", "payslip", "equipment", "material", "material_intake", "payslip_entry",
+    "order_price", "invoice", "client_payment", "equipment_use",
 ]
 
 

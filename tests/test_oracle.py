@@ -17,6 +17,8 @@ MODULES = [
     "ledgerline.plans.audit",
     "ledgerline.plans.intake",
     "ledgerline.plans.deletes",
+    "ledgerline.plans.billing",
+    "ledgerline.plans.usage",
     "ledgerline.streaming.intake_stream",
     "ledgerline.streaming.payslip_stream",
 ]

@@ -5,7 +5,10 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+
+from helpers import data_root
 from ledgerline.plans import deletes, intake, reports
+from ledgerline.plans.common import load
 from seed import make, seed_tables
 
 
@@ -86,3 +89,38 @@ def test_deletes_start_from_any_table(spark, tmp_path):
     assert run("staff", "employee_id", 16) == [("staff", "15", "supervisor_cleared"), ("staff", "16", "deleted")]
     left = {r.employee_id: r.supervisor_id for r in spark.read.parquet(str(tmp_path / "staff16" / "staff")).collect()}
     assert left == {13: None, 14: 13, 15: None}
+
+
+def test_rows_of_several_tables_go_together(spark, tmp_path):
+    """A row that would forbid the delete of another may go along with it."""
+    t = seed_tables(spark)
+    keys = lambda *values: spark.createDataFrame([(v,) for v in values], "row_key string")
+    run = lambda d, **named: outcomes(deletes.delete_keys(spark, t, {n: keys(*v) for n, v in named.items()}, str(tmp_path / d)))
+    assert run("a", staff=["13"]) == [("equipment", "71", "blocking")]
+    assert run("b", staff=["13", "404"], equipment=["71"]) == [
+        ("buyer", "13", "deleted"), ("equipment", "71", "deleted"), ("material", "501", "deleted"), ("staff", "13", "deleted"),
+        ("staff", "14", "supervisor_cleared"),
+    ]
+    assert run("c", client=["5"], job_order=["31", "32"]) == [("job_order", "33", "blocking")]
+    assert not (tmp_path / "c").exists()
+    got = run("d", client=["5"], job_order=["31", "32", "33"], work_assignment=["31|11"])
+    assert ("client", "5", "deleted") in got and ("material", "503", "deleted") in got and all(o == "deleted" for *_, o in got)
+    assert run("e", payslip=["1|2020-01-01"]) == []
+
+
+def test_rows_to_delete_are_given_as_text(spark):
+    root = f"{data_root()}/sf0.001"
+    got = outcomes(deletes.delete_table_rows(spark, root))
+    assert {o for *_, o in got} == {"deleted", "supervisor_cleared"} and {"staff", "equipment"} <= {n for n, *_ in got}
+    with pytest.raises(ValueError):
+        deletes.delete_table_rows(spark, root, spark.createDataFrame([("stuff", "1")], "`table` string, row_key string"))
+
+
+def test_staff_in_site_cities_by_a_plain_loop(spark):
+    root = f"{data_root()}/sf0.01"
+    t = load(spark, root, "employee", "staff", "job_order")
+    sites = {r.city for r in t["job_order"].collect() if r.city is not None}
+    living = {r.employee_id for r in t["staff"].collect() if r.city in sites}
+    want = {(r.employee_id, r.first_name, r.last_name) for r in t["employee"].collect() if r.employee_id in living}
+    got = [(r.employee_id, r.first_name, r.last_name) for r in reports.employees_living_in_order_city(spark, root).collect()]
+    assert set(got) == want and len(got) == len(want) > 0
