@@ -13,11 +13,14 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from ledgerline.llm.membership import bitmap_of, may_hold, possible_rows
+from ledgerline.llm.membership import bitmap_of, may_hold, possible_rows, repeated_map
 from ledgerline.llm.words import Words, mix, words_of
+from ledgerline.session import stored
 
 #: Words are counted in as many buckets. Any fixed order gives right results; a finer one is faster.
 COUNT_BITS = 22
@@ -163,6 +166,21 @@ def _earlier(percent: int):
     return run
 
 
+def _by_key(lines: DataFrame, *maps: Broadcast) -> DataFrame:
+    """A row for each line and each of its keys that all the given bitmaps may hold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(0).flatten().to_numpy()
+            row = np.repeat(np.arange(batch.num_rows), np.diff(batch.column(0).offsets.to_numpy()))
+            keep = np.flatnonzero(np.logical_and.reduce([may_hold(m.value, keys) for m in maps]))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[keep]), *(c.take(pa.array(row[keep])) for c in batch.columns[1:])], names)
+
+    columns = ["doc_id", "line", "size", "parity1", "parity2", "asked"]
+    names = ["key", *columns]
+    return lines.select("keys", *columns).mapInArrow(run, "key int, doc_id long, line long, size long, parity1 long, parity2 long, asked int")
+
+
 def _tasks(keys: DataFrame, crowds: DataFrame) -> DataFrame:
     """The rows to compare, by `task`; none holds more than about two blocks of lines.
 
@@ -220,45 +238,63 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         raise ValueError("percent must be above 75 and at most 100: the join keys would miss less similar lines")
     levels = docs.sparkSession.sparkContext.broadcast(word_levels(docs))
     describe = lambda batches: _describe(levels.value, percent)(batches)
-    lines = docs.mapInArrow(describe, "doc_id long, line long, size long, sum1 long, sum2 long, parity1 long, parity2 long, keys array<int>").checkpoint()
+    lines = docs.mapInArrow(describe, "doc_id long, line long, size long, sum1 long, sum2 long, parity1 long, parity2 long, keys array<int>")
+    lines = stored(lines, "lines")
     same = ["size", "sum1", "sum2"]
     classes = lines.groupBy(same).agg(F.min(F.struct("doc_id", "line", "parity1", "parity2", "keys")).alias("first"), F.count("*").alias("n"))
-    classes = classes.select(*same, "first.*", "n").checkpoint()
+    classes = stored(classes.select(*same, "first.*", "n"), "lines")
     copied = classes.where("n > 1").select(*same, F.struct("doc_id", "line").alias("first"))
     equal = lines.join(copied, same).where(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line")
 
-    keys = classes.select(F.explode("keys").alias("key"), "doc_id", "line")
-    crowds = keys.groupBy("key").count().where(F.col("count") > BLOCK).select("key", F.ceil(F.col("count") / BLOCK).alias("blocks")).checkpoint()
-    crowded = keys.join(F.broadcast(crowds), "key", "left_semi").select("doc_id", "line")
+    # Most keys occur in one line alone; only the others are moved.
+    shared = repeated_map(classes.select("keys"))
+    first = _by_key(classes.withColumn("asked", F.lit(1)), shared)
+    crowds = first.groupBy("key").count().where(F.col("count") > BLOCK).select("key", F.ceil(F.col("count") / BLOCK).alias("blocks")).checkpoint()
+    crowded = first.join(F.broadcast(crowds), "key", "left_semi").select("doc_id", "line")
 
-    def candidates(asked: DataFrame) -> DataFrame:
-        rows = asked.select(F.explode("keys").alias("key"), "doc_id", "line", "size", "parity1", "parity2", "asked")
+    def candidates(rows: DataFrame) -> DataFrame:
         rows = rows.withColumnRenamed("key", "task") if crowds.isEmpty() else _tasks(rows, crowds)
         return rows.repartition("task").sortWithinPartitions("task", "doc_id", "line").mapInArrow(_earlier(percent), "doc_id long, line long, other_doc long, other_line long, more boolean")
 
-    pairs = candidates(classes.withColumn("asked", F.lit(1))).groupBy("doc_id", "line", "other_doc", "other_line").agg(F.max("more").alias("more")).checkpoint()
+    pairs = candidates(first).groupBy("doc_id", "line", "other_doc", "other_line").agg(F.max("more").alias("more")).checkpoint()
     similar = _confirmed(docs, pairs, percent).checkpoint()
     open_lines = pairs.where("more").select("doc_id", "line").union(crowded).distinct().join(similar, ["doc_id", "line"], "left_anti").checkpoint()
     if not open_lines.isEmpty():
         asked = classes.join(open_lines.withColumn("again", F.lit(2)), ["doc_id", "line"], "left").withColumn("asked", F.coalesce("again", F.lit(0)))
-        similar = similar.union(_confirmed(docs, candidates(asked).drop("more").distinct().checkpoint(), percent))
+        own = bitmap_of(classes.join(open_lines, ["doc_id", "line"], "left_semi").select(F.explode("keys")))
+        similar = similar.union(_confirmed(docs, candidates(_by_key(asked, shared, own)).drop("more").distinct().checkpoint(), percent))
     return equal.union(similar)
 
 
-def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
+def _without_lines(text: str, lines: np.ndarray) -> str:
+    own = text.split("\n")
+    keep = np.ones(len(own), bool)
+    keep[lines] = False
+    return "\n".join(line for line, kept in zip(own, keep, strict=True) if kept)
+
+
+def remove_repeated_lines(docs: DataFrame, percent: int = 80, removed: str = "n_removed") -> DataFrame:
     """Drop from every text the lines that are similar to an earlier line (see `repeated_lines`).
 
-    `docs` needs a unique long `doc_id` and a `text`; all columns stay. Adds `n_removed`, the number of lines
-    dropped. A text whose lines all go becomes empty; null texts stay null.
+    `docs` needs a unique long `doc_id` and a `text`; all columns stay. The column `removed` is added, the number of lines
+    dropped; raises ValueError if `docs` has it already. A text whose lines all go becomes empty; null texts stay null.
     """
-    gone = repeated_lines(docs.select("doc_id", "text"), percent).groupBy("doc_id").agg(F.collect_list("line").alias("gone_lines"))
-    gone = gone.checkpoint()
+    if removed in docs.columns:
+        raise ValueError(f"the documents already have a column {removed}; name another one for the number of lines removed")
+    gone = stored(repeated_lines(docs.select("doc_id", "text"), percent).groupBy("doc_id").agg(F.collect_list("line").alias(removed)), "lines")
     touched = bitmap_of(gone.select("doc_id"))
-    joined = possible_rows(docs, touched).join(gone, "doc_id", "left")
-    kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("gone_lines", i.cast("long")))
-    text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
-    changed = joined.select(*[text if c == "text" else c for c in docs.columns], F.coalesce(F.size("gone_lines"), F.lit(0)).alias("n_removed"))
-    return possible_rows(docs, touched, possible=False).withColumn("n_removed", F.lit(0)).union(changed)
+    joined = possible_rows(docs, touched).join(gone, "doc_id", "left").select(*docs.columns, removed)
+    place = docs.columns.index("text")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, lines = batch.column(place), batch.column(batch.num_columns - 1)
+            kept = [_without_lines(t.as_py(), x.values.to_numpy()) if x.is_valid else t.as_py() for t, x in zip(texts, lines, strict=True)]
+            counts = pa.array([len(x) if x.is_valid else 0 for x in lines], pa.int32())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:place], pa.array(kept, texts.type), *batch.columns[place + 1 : -1], counts], batch.schema.names)
+
+    changed = joined.mapInArrow(cut, StructType([*docs.schema.fields, StructField(removed, IntegerType())]))
+    return possible_rows(docs, touched, possible=False).withColumn(removed, F.lit(0)).union(changed)
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:

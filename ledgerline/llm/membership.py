@@ -19,6 +19,8 @@ from ledgerline.llm.words import mix
 
 #: 2**25 bits, or 4 MB.
 BITS = 25
+#: Counts are merged by parts of 2**16 bits, so that a place within one takes two bytes.
+_PART = 16
 
 
 def places(*keys: np.ndarray) -> np.ndarray:
@@ -40,10 +42,51 @@ def bitmap_of(keys: DataFrame) -> Broadcast:
             bits = np.bitwise_or.reduceat(bit, first) if len(first) else bit
             yield pa.RecordBatch.from_arrays([pa.array(word[first]), pa.array(bits.view(np.int64))], ["word", "bits"])
 
-    found = keys.mapInArrow(run, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    return _shared(keys.mapInArrow(run, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")))
+
+
+def _shared(found: DataFrame) -> Broadcast:
+    """The words of a bitmap, gathered and sent to every executor."""
+    rows = found.select("word", "bits").toArrow()
     words = np.zeros(1 << BITS - 6, np.int64)
-    words[found.column(0).to_numpy()] = found.column(1).to_numpy()
-    return keys.sparkSession.sparkContext.broadcast(words)
+    words[rows.column(0).to_numpy()] = rows.column(1).to_numpy()
+    return found.sparkSession.sparkContext.broadcast(words)
+
+
+def repeated_map(lists: DataFrame) -> Broadcast:
+    """As `bitmap_of`, for the values of an array column, but true only for bits that two or more values fall on.
+
+    Every task sends at most four bytes for each of its distinct values, and never more than the map has bits.
+    """
+    low = (1 << _PART) - 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        once, twice = np.zeros((2, 1 << BITS), bool)
+        for batch in batches:
+            found, n = np.unique(places(batch.column(0).flatten().to_numpy()), return_counts=True)
+            twice[found[(n > 1) | once[found]]] = True
+            once[found] = True
+        for part in np.flatnonzero(once.reshape(-1, low + 1).any(1)):
+            own = slice(part << _PART, part + 1 << _PART)
+            marks = [np.flatnonzero(x[own]).astype(np.uint16).tobytes() for x in (once, twice)]
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *(pa.array([m], pa.binary()) for m in marks)], ["part", "once", "twice"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, *marks in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                once, twice = parts.setdefault(part, np.zeros((2, low + 1), bool))
+                new, again = (np.frombuffer(m, np.uint16) for m in marks)
+                twice[again] = True
+                twice[new[once[new]]] = True
+                once[new] = True
+        for part, (_, twice) in parts.items():
+            bits = np.packbits(twice, bitorder="little").view(np.int64)
+            some = np.flatnonzero(bits)
+            yield pa.RecordBatch.from_arrays([pa.array(some + (part << _PART - 6)), pa.array(bits[some])], ["word", "bits"])
+
+    counted = lists.mapInArrow(count, "part int, once binary, twice binary").repartition("part")
+    return _shared(counted.mapInArrow(merge, "word long, bits long"))
 
 
 def may_hold(words: np.ndarray, *keys: np.ndarray) -> np.ndarray:

@@ -13,11 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.membership import bitmap_of, possible_rows
+from ledgerline.llm.membership import bitmap_of, may_hold, possible_rows, repeated_map
 from ledgerline.llm.words import Words, windows, words_of
+from ledgerline.session import stored
 
 
 def _minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -75,23 +77,35 @@ def _profiles(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_words long, digest string, halves array<long>")
 
 
-def _long_windows(docs: DataFrame, length: int) -> DataFrame:
-    """Hash and start of every window of `length` words that holds one of the document's repeated halves."""
+def _long_windows(docs: DataFrame, repeated: Broadcast, length: int) -> DataFrame:
+    """Hash and start of every window of `length` words whose half may be among the document's `repeated` ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, halves = batch.column(0).to_numpy(), batch.column(2)
+            ids = batch.column(0).to_numpy()
             for words in words_of(batch.column(1)):
-                hashes, found = words.hashes(), []
-                for i in range(words.last - words.first):
-                    own = hashes[words.row[i] : words.row[i + 1]]
-                    repeated = halves[words.first + i].values.to_numpy().view(np.uint64)
-                    start = np.flatnonzero(np.isin(_chosen(own, length)[1], repeated))
-                    found.append((np.full(len(start), ids[words.first + i]), start.astype(np.int32), windows(own, length)[start].view(np.int64)))
-                columns = [pa.array(np.concatenate(c)) for c in zip(*found, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "window"])
+                hashes = words.hashes()
+                smallest = _chosen(hashes, length)[1]
+                doc = np.repeat(ids[words.first : words.last], words.counts())[: len(smallest)]
+                at = np.flatnonzero(may_hold(repeated.value, doc, smallest))
+                at = at[at + length <= np.repeat(words.row[1:], words.counts())[at]]
+                start = at - np.repeat(words.row[:-1], words.counts())[at]
+                yield pa.RecordBatch.from_arrays([pa.array(doc[at]), pa.array(start.astype(np.int32)), pa.array(windows(hashes, length)[at].view(np.int64))], ["doc_id", "start", "window"])
+
+    return docs.mapInArrow(run, "doc_id long, start int, window long")
+
+
+def _possibly_repeated(profiles: DataFrame, seen: Broadcast) -> DataFrame:
+    """A row for each half window of a document, but for most of those that stand nowhere else."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            halves = batch.column(1).flatten().to_numpy()
+            keep = np.flatnonzero(may_hold(seen.value, halves))
+            doc = np.repeat(batch.column(0).to_numpy(), np.diff(batch.column(1).offsets.to_numpy()))
+            yield pa.RecordBatch.from_arrays([pa.array(doc[keep]), pa.array(halves[keep])], ["doc_id", "half"])
 
-    return docs.select("doc_id", "text", "halves").mapInArrow(run, "doc_id long, start int, window long")
+    return profiles.select("doc_id", "halves").mapInArrow(run, "doc_id long, half long")
 
 
 def _cut(docs: DataFrame, length: int) -> DataFrame:
@@ -127,22 +141,20 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     was removed) and `kept_sha256` (its digest, or that of all words). Windows are told apart by 64-bit hashes.
     """
     docs = docs.select("doc_id", "text")
-    profiles = _profiles(docs, length).checkpoint()
+    profiles = stored(_profiles(docs, length), "passages")
     # Of documents with the same words the first one alone takes part; from the others every word goes.
     long_enough = profiles.where(F.col("n_words") >= length)
     first = long_enough.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     copied = first.where("copies > 1")
-    copies = long_enough.select("doc_id", "digest").join(copied, "digest").where("doc_id > first_id").select("doc_id", F.lit(True).alias("copy")).checkpoint()
-    halves = long_enough.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("halves").alias("half"))
+    copies = stored(long_enough.select("doc_id", "digest").join(copied, "digest").where("doc_id > first_id").select("doc_id", F.lit(True).alias("copy")), "passages")
+    own = long_enough.join(copies, "doc_id", "left_anti").select("doc_id", "halves")
+    halves = _possibly_repeated(own, repeated_map(own.select("halves")))
     repeated = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    candidates = halves.join(repeated, "half").groupBy("doc_id").agg(F.collect_set("half").alias("halves"))
-    candidates = candidates.checkpoint()
-    texts = possible_rows(docs, bitmap_of(candidates.select("doc_id"))).join(candidates, "doc_id").checkpoint()
-    found = _long_windows(texts, length).checkpoint()
+    found = stored(_long_windows(docs, bitmap_of(halves.join(repeated, "half").select("doc_id", "half")), length).join(copies, "doc_id", "left_anti"), "passages")
     again = found.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = found.join(again.select("window", "first"), "window").where(F.struct("doc_id", "start") > F.col("first"))
-    starts = later.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
-    cut = _cut(texts.select("doc_id", "text").join(starts, "doc_id"), length)
+    starts = stored(later.groupBy("doc_id").agg(F.collect_list("start").alias("starts")), "passages")
+    cut = _cut(possible_rows(docs, bitmap_of(starts.select("doc_id"))).join(starts, "doc_id"), length)
     n_removed = F.when(F.col("copy"), F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed")
     kept = F.when(F.col("copy"), F.lit("")).otherwise(F.col("kept"))
     joined = profiles.select("doc_id", "n_words", "digest").join(copies, "doc_id", "left").join(cut, "doc_id", "left")

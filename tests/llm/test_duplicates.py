@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 
 import numpy as np
 import pytest
@@ -37,12 +38,25 @@ def test_repeated_lines(docs):
              for r in sorted(docs.collect()) for n, line in enumerate((r.text or "").split("\n"))]
     want = {(d, n) for i, (d, n, own) in enumerate(lines) if own and any(s and similar(own, s) for _, _, s in lines[:i])}
     assert {tuple(r) for r in repeated_lines(docs).collect()} == want
-    cleaned = {r.doc_id: r.text for r in remove_repeated_lines(docs.drop("n_removed")).collect()}
+    cleaned = {r.doc_id: r.text for r in remove_repeated_lines(docs, removed="gone").collect()}
     for r in docs.collect():
         kept = None if r.text is None else "\n".join(x for n, x in enumerate(r.text.split("\n")) if (r.doc_id, n) not in want)
         assert cleaned[r.doc_id] == kept
 
 
+def test_line_removal_keeps_clashing_columns(docs):
+    with pytest.raises(ValueError, match="n_removed"):
+        remove_repeated_lines(docs)
+    assert all(r.n_removed == -1 for r in remove_repeated_lines(docs, removed="gone_lines").collect())
+
+
+def test_a_million_repeated_lines(spark):
+    text = "\n".join(["the same four words"] * 1_000_000)
+    began = time.time()
+    got = remove_repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (got.text, got.n_removed) == ("the same four words", 999_999) and time.time() - began < 90
+
+
 def test_repeated_lines_refuse_low_similarities(docs):
     with pytest.raises(ValueError):
         repeated_lines(docs, 75)
