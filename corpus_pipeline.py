@@ -25,7 +25,8 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Texts without lines that stand earlier in the corpus; a document that loses all its text goes."""
-    left = remove_repeated_lines(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    removed = "removed" + "_" * max(map(len, docs.columns))  # longer than any column, so none of them
+    left = remove_repeated_lines(docs, removed=removed).where((F.col(removed) == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import fresh_dir
+from ledgerline.session import stored
 
 MISSING = "missing"
 
@@ -95,13 +95,6 @@ def cycle_members(links: DataFrame) -> DataFrame:
     return state.join(on_cycle, "id", "left_semi").select("id", F.col("low").alias("cycle_id"))
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """``df`` as a written table.  A checkpoint would also hand on its plan's constraints, which multiply by the round."""
-    path = fresh_dir(df.sparkSession, "chain-round")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def tree_sizes(links: DataFrame) -> DataFrame:
     """How many nodes lie below each node of a forest (``below``), and over how many links (``height``).
 
@@ -110,7 +103,7 @@ def tree_sizes(links: DataFrame) -> DataFrame:
     the node 2^k links ahead, so one row per node is all that is ever stored.
     """
     zero = F.lit(0).cast("long")
-    state = _stored(links.select("id", F.col("next").alias("jump"), zero.alias("below"), zero.alias("height")))
+    state = stored(links.select("id", F.col("next").alias("jump"), zero.alias("below"), zero.alias("height")))
     step = 1
     while True:
         climbing = state.filter(F.col("jump").isNotNull())
@@ -121,7 +114,7 @@ def tree_sizes(links: DataFrame) -> DataFrame:
         )
         ahead = climbing.select(F.col("id").alias("jump"), F.col("jump").alias("far"))
         moved = climbing.select("id", "jump").join(ahead, "jump").select("id", "far")
-        state = _stored(
+        state = stored(
             state.join(handed, "id", "left")
             .join(moved, "id", "left")
             .select(
@@ -143,7 +136,7 @@ def cycle_heights(members: DataFrame) -> DataFrame:
     stretches by the binary digits of the length, so that every member counts once.
     """
     behind = members.select(F.col("next").alias("id"), F.col("id").alias("behind"))
-    state = _stored(
+    state = stored(
         members.join(behind, "id").select(
             "id", "behind", "length", F.col("height").alias("wide"), F.lit(None).cast("long").alias("height")
         )
@@ -155,7 +148,7 @@ def cycle_heights(members: DataFrame) -> DataFrame:
             F.col("id").alias("behind"), F.col("behind").alias("far"), F.col("wide").alias("far_wide"), F.col("height").alias("far_height")
         )
         counted = F.col("length").bitwiseAND(F.lit(step).cast("long")) != 0
-        state = _stored(
+        state = stored(
             state.join(there, "behind")
             .select(
                 "id",

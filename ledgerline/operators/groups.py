@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import fresh_dir
-
-
-def _stored(df: DataFrame) -> DataFrame:
-    path = fresh_dir(df.sparkSession, "group-round")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from ledgerline.session import stored
 
 
 def linked_groups(keys: DataFrame) -> DataFrame:
@@ -24,7 +18,7 @@ def linked_groups(keys: DataFrame) -> DataFrame:
     """
     held = keys.filter(F.col("id").isNotNull() & F.col("key").isNotNull()).distinct()
     first = held.groupBy("key").agg(F.min("id").alias("low"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    links = _stored(held.join(first, "key").filter("id > low").select("id", "low").distinct())
+    links = stored(held.join(first, "key").filter("id > low").select("id", "low").distinct())
     while True:
         # Finished once every id hangs on one other, and none of those hangs on another itself.
         ends = links.select(F.inline(F.array(
@@ -39,4 +33,4 @@ def linked_groups(keys: DataFrame) -> DataFrame:
         larger = both.filter("near > id").join(lowest, "id").select(F.col("near").alias("id"), "low").distinct()
         smallest = larger.groupBy("id").agg(F.min("low").alias("least"))
         handed = larger.join(smallest, "id").select(F.when(F.col("low") == F.col("least"), F.col("id")).otherwise(F.col("low")).alias("id"), F.col("least").alias("low"))
-        links = _stored(handed.distinct())
+        links = stored(handed.distinct())
