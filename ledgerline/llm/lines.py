@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from ledgerline.llm.membership import bitmap_of, may_hold, possible_rows, repeated_map
+from ledgerline.llm.membership import bitmap_of, may_hold, possible_rows
 from ledgerline.llm.words import Words, mix, words_of
 from ledgerline.session import stored
 
@@ -30,6 +30,8 @@ SECOND, THIRD = 10, 16
 SHORT_LIST = 24
 #: Lines of a posting list that are compared in one task; longer lists are cut into blocks.
 BLOCK = 10_000
+#: What lines are compared by; `asked` is 1 for a line whose partners are looked for, 2 if all are, 0 for a mere partner.
+COMPARED = ["doc_id", "line", "size", "parity1", "parity2", "asked"]
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,19 +168,17 @@ def _earlier(percent: int):
     return run
 
 
-def _by_key(lines: DataFrame, *maps: Broadcast) -> DataFrame:
-    """A row for each line and each of its keys that all the given bitmaps may hold."""
+def _by_key(lines: DataFrame, wanted: Broadcast) -> DataFrame:
+    """A row for each line and each of its keys that the bitmap may hold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).flatten().to_numpy()
             row = np.repeat(np.arange(batch.num_rows), np.diff(batch.column(0).offsets.to_numpy()))
-            keep = np.flatnonzero(np.logical_and.reduce([may_hold(m.value, keys) for m in maps]))
-            yield pa.RecordBatch.from_arrays([pa.array(keys[keep]), *(c.take(pa.array(row[keep])) for c in batch.columns[1:])], names)
+            keep = np.flatnonzero(may_hold(wanted.value, keys))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[keep]), *(c.take(pa.array(row[keep])) for c in batch.columns[1:])], ["key", *COMPARED])
 
-    columns = ["doc_id", "line", "size", "parity1", "parity2", "asked"]
-    names = ["key", *columns]
-    return lines.select("keys", *columns).mapInArrow(run, "key int, doc_id long, line long, size long, parity1 long, parity2 long, asked int")
+    return lines.select("keys", *COMPARED).mapInArrow(run, "key int, doc_id long, line long, size long, parity1 long, parity2 long, asked int")
 
 
 def _tasks(keys: DataFrame, crowds: DataFrame) -> DataFrame:
@@ -189,7 +189,7 @@ def _tasks(keys: DataFrame, crowds: DataFrame) -> DataFrame:
     alike. Those that are asked for again meet every block.
     """
     block = lambda blocks: F.pmod(F.xxhash64("doc_id", "line"), blocks)
-    columns = ["task", "doc_id", "line", "size", "parity1", "parity2", "asked"]
+    columns = ["task", *COMPARED]
     rows = keys.join(F.broadcast(crowds), "key", "left").withColumn("block", F.when(F.col("blocks").isNotNull(), block("blocks")))
     again = rows.where("blocks IS NOT NULL AND asked = 2")
     groups = again.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("groups"))
@@ -246,9 +246,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     copied = classes.where("n > 1").select(*same, F.struct("doc_id", "line").alias("first"))
     equal = lines.join(copied, same).where(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line")
 
-    # Most keys occur in one line alone; only the others are moved.
-    shared = repeated_map(classes.select("keys"))
-    first = _by_key(classes.withColumn("asked", F.lit(1)), shared)
+    first = classes.withColumn("asked", F.lit(1)).select(F.explode("keys").alias("key"), *COMPARED)
     crowds = first.groupBy("key").count().where(F.col("count") > BLOCK).select("key", F.ceil(F.col("count") / BLOCK).alias("blocks")).checkpoint()
     crowded = first.join(F.broadcast(crowds), "key", "left_semi").select("doc_id", "line")
 
@@ -262,7 +260,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     if not open_lines.isEmpty():
         asked = classes.join(open_lines.withColumn("again", F.lit(2)), ["doc_id", "line"], "left").withColumn("asked", F.coalesce("again", F.lit(0)))
         own = bitmap_of(classes.join(open_lines, ["doc_id", "line"], "left_semi").select(F.explode("keys")))
-        similar = similar.union(_confirmed(docs, candidates(_by_key(asked, shared, own)).drop("more").distinct().checkpoint(), percent))
+        similar = similar.union(_confirmed(docs, candidates(_by_key(asked, own)).drop("more").distinct().checkpoint(), percent))
     return equal.union(similar)
 
 

@@ -77,22 +77,23 @@ def _profiles(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_words long, digest string, halves array<long>")
 
 
-def _long_windows(docs: DataFrame, repeated: Broadcast, length: int) -> DataFrame:
-    """Hash and start of every window of `length` words whose half may be among the document's `repeated` ones."""
+def _long_windows(docs: DataFrame, length: int) -> DataFrame:
+    """Hash and start of every window of `length` words that holds one of the document's repeated `halves`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, halves = batch.column(0).to_numpy(), batch.column(2)
             for words in words_of(batch.column(1)):
-                hashes = words.hashes()
-                smallest = _chosen(hashes, length)[1]
-                doc = np.repeat(ids[words.first : words.last], words.counts())[: len(smallest)]
-                at = np.flatnonzero(may_hold(repeated.value, doc, smallest))
-                at = at[at + length <= np.repeat(words.row[1:], words.counts())[at]]
-                start = at - np.repeat(words.row[:-1], words.counts())[at]
-                yield pa.RecordBatch.from_arrays([pa.array(doc[at]), pa.array(start.astype(np.int32)), pa.array(windows(hashes, length)[at].view(np.int64))], ["doc_id", "start", "window"])
+                hashes, found = words.hashes(), []
+                for i in range(words.last - words.first):
+                    own = hashes[words.row[i] : words.row[i + 1]]
+                    repeated = halves[words.first + i].values.to_numpy().view(np.uint64)
+                    start = np.flatnonzero(np.isin(_chosen(own, length)[1], repeated))
+                    found.append((np.full(len(start), ids[words.first + i]), start.astype(np.int32), windows(own, length)[start].view(np.int64)))
+                columns = [pa.array(np.concatenate(c)) for c in zip(*found, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "window"])
 
-    return docs.mapInArrow(run, "doc_id long, start int, window long")
+    return docs.select("doc_id", "text", "halves").mapInArrow(run, "doc_id long, start int, window long")
 
 
 def _possibly_repeated(profiles: DataFrame, seen: Broadcast) -> DataFrame:
@@ -150,7 +151,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     own = long_enough.join(copies, "doc_id", "left_anti").select("doc_id", "halves")
     halves = _possibly_repeated(own, repeated_map(own.select("halves")))
     repeated = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    found = stored(_long_windows(docs, bitmap_of(halves.join(repeated, "half").select("doc_id", "half")), length).join(copies, "doc_id", "left_anti"), "passages")
+    candidates = stored(halves.join(repeated, "half").groupBy("doc_id").agg(F.collect_set("half").alias("halves")), "passages")
+    texts = possible_rows(docs, bitmap_of(candidates.select("doc_id"))).join(candidates, "doc_id")
+    found = stored(_long_windows(texts, length), "passages")
     again = found.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = found.join(again.select("window", "first"), "window").where(F.struct("doc_id", "start") > F.col("first"))
     starts = stored(later.groupBy("doc_id").agg(F.collect_list("start").alias("starts")), "passages")

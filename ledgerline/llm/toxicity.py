@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.llm.nets import ConvNet, best_cut, logit, sigmoid
 from ledgerline.llm.sampling import fold, labelled_texts
@@ -141,12 +142,10 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityNet) -> DataFrame:
-    """The rows whose text scores below `CUT`, with all their columns; texts stay where they are, no join is needed."""
-    place = docs.columns.index("text")
+    """The rows whose text scores below `CUT`, with all their columns. Only texts are sent to Python, and nothing comes back but the verdict."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = np.concatenate([model.scores(words) for words in words_of(batch.column(place), LETTERS)] or [np.zeros(0)])
-            yield batch.filter(pa.array(scores < CUT))
+    @F.arrow_udf("boolean")
+    def clean(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([model.scores(words) for words in words_of(texts, LETTERS)] or [np.zeros(0)]) < CUT)
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(clean("text"))
