@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.text import name_key
+from ledgerline.operators.numbering import rank_by_key
 from ledgerline.operators.totals import total_before
-from ledgerline.plans.common import load, zero_money
+from ledgerline.plans.common import distinct_material, load, month_start, zero_money
 from ledgerline.plans.reports import order_overview
 from ledgerline.plans.usage import labour_shares
+from ledgerline.session import fresh_dir
+from ledgerline.spec import RECORDS
 
 LAST_DAY = dt.date(2026, 12, 31)
 
@@ -115,3 +121,63 @@ def order_margins(t: dict[str, DataFrame]) -> DataFrame:
 
 def order_profitability(spark: SparkSession, root: str) -> DataFrame:
     return order_margins(load(spark, root, "job_order", "order_price", "material", "work_assignment", "payslip"))
+
+
+def monthly_cash_flow(t: dict[str, DataFrame]) -> DataFrame:
+    """Money received and spent in every month, with the balance so far; months without any are filled in."""
+    wage = (F.coalesce("wage", F.lit(0)) + F.coalesce("bonus", F.lit(0))).alias("amount")
+    flows = {
+        "received": t["client_payment"].distinct().select(F.col("paid_on").alias("day"), "amount"),
+        "material": distinct_material(t["material"], "order_date", "price").select(F.col("order_date").alias("day"), F.col("price").alias("amount")),
+        "equipment": t["equipment"].distinct().select(F.col("purchase_date").alias("day"), F.col("price").alias("amount")),
+        "wages": t["payslip"].select(F.col("period").alias("day"), wage),
+    }
+    sums = [f.groupBy(month_start(F.col("day")).alias("month")).agg(_money("amount").alias(name)) for name, f in flows.items()]
+    months = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sums).filter("month IS NOT NULL").checkpoint()
+    every = months.agg(F.min("month").alias("a"), F.max("month").alias("b")).filter("a IS NOT NULL").select(F.explode(F.expr("sequence(a, b, interval 1 month)")).alias("month"))
+    total = months.unionByName(every, allowMissingColumns=True).groupBy("month").agg(*(_money(name).alias(name) for name in flows))
+    net = (F.col("received") - F.col("material") - F.col("equipment") - F.col("wages")).cast("decimal(28,2)")
+    # One row per month of the calendar, so one task sums them up.
+    return total.withColumn("net", net).withColumn("balance", F.sum("net").over(Window.orderBy("month")).cast("decimal(28,2)"))
+
+
+def cash_flow_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_cash_flow(load(spark, root, "client_payment", "material", "equipment", "payslip"))
+
+
+CASH_FLOW_BY_MONTH_SQL = """
+with flows as (
+  select paid_on as day, amount as received, 0 as material, 0 as equipment, 0 as wages from (select distinct * from client_payment)
+  union all select order_date, 0, price, 0, 0 from (select distinct * from material)
+  union all select purchase_date, 0, 0, price, 0 from equipment
+  union all select period, 0, 0, 0, coalesce(wage, 0) + coalesce(bonus, 0) from payslip
+  union all select unnest(generate_series(
+    (select least((select min(paid_on) from client_payment), (select min(order_date) from material), (select min(purchase_date) from equipment), (select min(period) from payslip))),
+    (select last_day(greatest((select max(paid_on) from client_payment), (select max(order_date) from material), (select max(purchase_date) from equipment), (select max(period) from payslip)))),
+    interval 1 day))::date, 0, 0, 0, 0
+), months as (
+  select date_trunc('month', day)::date as month, sum(received) as received, sum(material) as material, sum(equipment) as equipment, sum(wages) as wages
+  from flows where day is not null group by 1
+)
+select *, received - material - equipment - wages as net, sum(received - material - equipment - wages) over (order by month) as balance from months
+"""
+
+
+def final_invoices(t: dict[str, DataFrame], as_of: dt.date = LAST_DAY, days_to_pay: int = 30) -> DataFrame:
+    """An invoice, or a credit note, for each finished order whose invoices do not add up to its price."""
+    finished = t["job_order"].filter((F.col("end_date") <= F.lit(as_of)) & (name_key(F.col("status")) == "dokončená")).select("order_id")
+    price = t["order_price"].filter("employee_id IS NULL AND price IS NOT NULL").groupBy("order_id").agg(_money("price").alias("price"))
+    invoiced = t["invoice"].groupBy("order_id").agg(_money("amount").alias("invoiced"))
+    amount = (F.col("price") - F.coalesce("invoiced", F.lit(0))).cast("decimal(18,2)")
+    due = finished.join(price, "order_id").join(invoiced, "order_id", "left").select("order_id", amount.alias("amount")).filter("amount != 0").checkpoint()
+    top = t["invoice"].agg(F.max("invoice_id")).first()[0] or 0
+    numbered = rank_by_key(due, "order_id", "_rank").withColumn("invoice_id", (F.lit(top) + F.col("_rank")).cast("long"))
+    dated = numbered.withColumns({"issued_on": F.lit(as_of), "due_on": F.lit(as_of + dt.timedelta(days_to_pay))})
+    return dated.select(*RECORDS["invoice"].column_names)
+
+
+def issue_final_invoices(spark: SparkSession, root: str, as_of: dt.date = LAST_DAY, days_to_pay: int = 30, out: str | None = None) -> DataFrame:
+    """Write the due invoices to ``out`` as new files of the invoice table; with them added, a second run issues nothing."""
+    out = out or fresh_dir(spark, "final-invoices")
+    final_invoices(load(spark, root, "job_order", "order_price", "invoice"), as_of, days_to_pay).write.parquet(f"{out}/invoice")
+    return spark.read.schema(RECORDS["invoice"].schema).parquet(f"{out}/invoice")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.plans.common import load, month_start
@@ -223,3 +223,27 @@ where not exists (select 1 from w where w.employee_id = p.employee_id and w.peri
 union all
 select period, hours_worked, wage, paid_leave, unpaid_leave, bonus, employee_id from w
 """
+
+
+# -- every version of a payslip -----------------------------------------------------------------
+
+MEASURES = ["hours_worked", "wage", "paid_leave", "unpaid_leave", "bonus"]
+
+
+def payslip_versions(entries: DataFrame) -> DataFrame:
+    """Each state that a payslip has had, with the time from and to which it was valid."""
+    state = F.struct("entry_id", *MEASURES)
+    latest = entries.groupBy("employee_id", "period", "entered_at").agg(F.max_by(state, "entry_id").alias("s")).select("employee_id", "period", "entered_at", "s.*")
+    own = Window.partitionBy("employee_id", "period").orderBy("entered_at")
+    measures = F.struct(*MEASURES)
+    # A lag is null only before the first entry, as a struct of nulls is not null itself.
+    before = latest.withColumn("_before", F.lag(measures).over(own))
+    starts = before.filter(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(measures)).drop("_before")
+    return starts.select(
+        "employee_id", "period", F.row_number().over(own).alias("version"), *MEASURES, "entry_id",
+        F.col("entered_at").alias("valid_from"), F.lead("entered_at").over(own).alias("valid_to"),
+    )
+
+
+def payslip_history(spark: SparkSession, root: str) -> DataFrame:
+    return payslip_versions(load(spark, root, "payslip_entry")["payslip_entry"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.periods import covered_days, merged_periods
@@ -92,3 +92,23 @@ select e.equipment_id, greatest(date '2026-12-31' - purchase_date + 1, 0)::integ
   coalesce(once, 0) / nullif(greatest(date '2026-12-31' - purchase_date + 1, 0), 0) as utilisation
 from equipment e left join used u on u.equipment_id = e.equipment_id left join orders o on o.equipment_id = e.equipment_id
 """
+
+
+def site_presence(t: dict[str, DataFrame], as_of: dt.date = LAST_DAY) -> DataFrame:
+    """Periods in which the numbers of workers and of machines on a site stay the same."""
+    until = F.least(F.coalesce("date_to", F.lit(as_of)), F.lit(as_of))
+    changes = []
+    for table, who, workers, machines in (("work_assignment", "employee_id", 1, 0), ("equipment_use", "equipment_id", 0, 1)):
+        there = merged_periods(t[table].withColumn("date_to", until), ["order_id", who])
+        edge = lambda day, sign, w=workers, m=machines: F.struct(day.alias("from_date"), F.lit(sign * w).alias("workers"), F.lit(sign * m).alias("machines"))
+        changes.append(there.select("order_id", F.inline(F.array(edge(F.col("date_from"), 1), edge(F.date_add("date_to", 1), -1)))))
+    days = changes[0].union(changes[1]).groupBy("order_id", "from_date").agg(F.sum("workers").alias("workers"), F.sum("machines").alias("machines"))
+    own = Window.partitionBy("order_id").orderBy("from_date")  # a row per day at most
+    level = days.filter("workers != 0 OR machines != 0").select(
+        "order_id", "from_date", F.date_sub(F.lead("from_date").over(own), 1).alias("to_date"), F.sum("workers").over(own).alias("workers"), F.sum("machines").over(own).alias("machines")
+    )
+    return level.filter("workers > 0 OR machines > 0")
+
+
+def site_presence_timeline(spark: SparkSession, root: str, as_of: dt.date = LAST_DAY) -> DataFrame:
+    return site_presence(load(spark, root, "work_assignment", "equipment_use"), as_of)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -13,10 +13,10 @@ from helpers import data_root
 from ledgerline.operators.groups import linked_groups
 from ledgerline.operators.periods import covered_days, merged_periods
 from ledgerline.operators.totals import total_before
-from ledgerline.plans import billing, clients, usage
+from ledgerline.plans import billing, clients, payroll, usage
 from ledgerline.plans.common import load
 from ledgerline.session import fresh_dir
-from ledgerline.spec import RECORDS
+from ledgerline.spec import FEEDS, RECORDS
 from seed import make
 
 
@@ -117,3 +117,52 @@ def test_pay_and_margins_add_up(spark):
     for r in orders:
         assert r.labour_cost == pytest.approx(labour.get(r.order_id, 0.0))
         assert r.margin is None if r.price is None else r.margin == pytest.approx(float(r.price - r.material_cost - r.contractor_cost) - r.labour_cost)
+
+
+def test_final_invoices_settle_the_price(spark):
+    t = load(spark, f"{data_root()}/sf0.01", "job_order", "order_price", "invoice")
+    new = billing.final_invoices(t).checkpoint()
+    rows = sorted(new.collect(), key=lambda r: r.order_id)
+    top = max(r.invoice_id for r in t["invoice"].collect())
+    assert [r.invoice_id for r in rows] == list(range(top + 1, top + 1 + len(rows))) and rows
+    prices, invoiced = {}, {}
+    for r in t["order_price"].collect():
+        if r.employee_id is None and r.price is not None:
+            prices[r.order_id] = prices.get(r.order_id, 0) + r.price
+    for r in t["invoice"].collect():
+        invoiced[r.order_id] = invoiced.get(r.order_id, 0) + r.amount
+    finished = {r.order_id for r in t["job_order"].collect() if r.end_date and r.end_date <= billing.LAST_DAY and (r.status or "").strip().lower() == "dokončená"}
+    want = {i: prices[i] - invoiced.get(i, 0) for i in finished & set(prices)}
+    assert {r.order_id: r.amount for r in rows} == {i: a for i, a in want.items() if a}
+    assert billing.final_invoices({**t, "invoice": t["invoice"].union(new)}).isEmpty()
+
+
+def test_presence_equals_a_count_of_days(spark):
+    rng, first, last = random.Random(5), date(2021, 1, 1), date(2021, 2, 20)
+    day = lambda: first + timedelta(rng.randrange(70))
+    rows = [(rng.randrange(3), rng.randrange(5), day(), day() if rng.random() < 0.9 else None) for _ in range(40)]
+    work, use = rows[:20], rows[20:]
+    t = {
+        "work_assignment": spark.createDataFrame(work, "order_id long, employee_id long, date_from date, date_to date"),
+        "equipment_use": spark.createDataFrame(use, "order_id long, equipment_id long, date_from date, date_to date"),
+    }
+    got, seen = usage.site_presence(t, last).collect(), {}
+    for r in got:
+        for n in range((r.to_date - r.from_date).days + 1):
+            assert seen.setdefault((r.order_id, r.from_date + timedelta(n)), (r.workers, r.machines)) == (r.workers, r.machines)
+    there = lambda rows, o, d: len({who for order, who, a, b in rows if order == o and a <= d <= (b or last)})
+    days = {(o, first + timedelta(n)) for o in range(3) for n in range((last - first).days + 1)}
+    want = {k: (there(work, *k), there(use, *k)) for k in days}
+    assert seen == {k: v for k, v in want.items() if v != (0, 0)}
+    ends = {(r.order_id, r.to_date + timedelta(1)): (r.workers, r.machines) for r in got}
+    assert all(ends.get((r.order_id, r.from_date)) != (r.workers, r.machines) for r in got)
+
+
+def test_versions_of_a_payslip(spark):
+    at = lambda h: datetime(2024, 1, 1, h)
+    month = date(2024, 1, 1)
+    entries = [(1, at(1), None), (2, at(2), None), (3, at(3), 5), (4, at(3), 6), (5, at(4), 6), (6, at(5), None), (7, at(6), 6)]
+    rows = [(i, when, 1, month, hours, None, None, None, None) for i, when, hours in entries]
+    got = payroll.payslip_versions(spark.createDataFrame(rows, FEEDS["payslip_entry"].schema)).orderBy("version").collect()
+    assert [(r.version, r.entry_id, r.hours_worked) for r in got] == [(1, 1, None), (2, 4, 6), (3, 6, None), (4, 7, 6)]
+    assert [r.valid_to for r in got] == [r.valid_from for r in got[1:]] + [None]
