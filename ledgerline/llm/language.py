@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.sampling import fold, sample_per_label
+from ledgerline.llm.sampling import fold, near_front, sample_per_label
 from ledgerline.llm.words import LETTERS, row_slices, utf8
 
 UNDETERMINED = "und"
@@ -142,5 +142,5 @@ def document_languages(spark: SparkSession, root: str, per_language: int = 1000)
     """
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang")
     known = docs.where((fold("doc_id", 3) != 1) & F.col("text").isNotNull())
-    model = fit((r.text, r.lang) for r in sample_per_label(known, "lang", "doc_id", per_language).collect())
+    model = fit((r.text, r.lang) for r in sample_per_label(near_front(known, "lang", "doc_id", per_language), "lang", "doc_id", per_language).collect())
     return identify(docs, model).select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")

@@ -29,6 +29,21 @@ def sample_per_label(rows: DataFrame, label: str, id_column: str, per_label: int
     return sample
 
 
+def hash_limit(most: int, count: int) -> int:
+    """Below this value lie the hashes of about twice `most` of `count` rows, or all of them."""
+    return min(-(1 << 63) + int((1 << 64) * (2 * most + 100) / max(count, 1)), (1 << 63) - 1)
+
+
+def near_front(rows: DataFrame, label: str, id_column: str, per_label: int, max_labels: int = 64) -> DataFrame:
+    """The rows that `sample_per_label` can choose, and about as many others.
+
+    So however many partitions there are, few whole rows are sorted and sent. More labels than it allows pass unfiltered.
+    """
+    counts = rows.where(F.col(label).isNotNull()).groupBy(label).count().limit(max_labels + 1).collect()
+    limit = F.coalesce(F.lit(None).cast("long"), *(F.when(F.col(label) == r[0], F.lit(hash_limit(per_label, r[1]))) for r in counts))
+    return rows.where(F.xxhash64(id_column) <= limit) if len(counts) <= max_labels else rows
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> tuple[list[str], np.ndarray, float]:
     """Texts and labels 0 or 1 of a bounded sample, and the share of label 1 among all labelled rows.
 
