@@ -9,7 +9,6 @@ compared. Common words make long posting lists; for them the key is the first tw
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +34,15 @@ COMPARED = ["doc_id", "line", "size", "parity1", "parity2", "asked"]
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of a whole task by bucket, counted in an array of 32 MB."""
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
     for batch in batches:
-        buckets = [w.hashes(lower=True) >> np.uint64(64 - COUNT_BITS) for w in words_of(batch.column(0))]
-        found, counts = np.unique(np.concatenate(buckets or [np.zeros(0, np.uint64)]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(counts)], ["bucket", "n"])
+        for words in words_of(batch.column(0)):
+            found, n = np.unique(words.hashes(lower=True) >> np.uint64(64 - COUNT_BITS), return_counts=True)
+            counts[found.astype(np.int64)] += n
+    found = np.flatnonzero(counts)
+    for part in np.split(found, range(100_000, len(found), 100_000)):
+        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(counts[part])], ["bucket", "n"])
 
 
 def word_levels(docs: DataFrame) -> np.ndarray:
@@ -76,8 +80,29 @@ def _line_sets(words: Words, levels: np.ndarray) -> tuple[np.ndarray, ...]:
     return row[first], number[first], np.searchsorted(line, np.arange(len(first) + 1, dtype=np.uint64)), level, hashes
 
 
+def _with_later(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every element number of `first`, with each place after that element and below its `end`."""
+    n = np.maximum(end - first - 1, 0)
+    row = np.repeat(np.arange(len(first)), n)
+    return row, first[row] + 1 + np.arange(len(row)) - (np.cumsum(n) - n)[row]
+
+
+def _joint_keys(hashes: np.ndarray, level: np.ndarray, frequent: np.ndarray, last: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys of two or three words for the places `frequent`, each with the place of its first word.
+
+    `last` is the last place of the line where the first shared word of a similar line can stand, `end` where the line ends.
+    """
+    row, second = _with_later(frequent, np.minimum(last + 2, end))
+    first, total = frequent[row], hashes[frequent[row]] * np.uint64(3) + hashes[second] * np.uint64(5)
+    two = level[first] < THIRD
+    yield mix(total[two]), first[two]
+    row, second, first, total = row[~two], second[~two], first[~two], total[~two]
+    which, third = _with_later(second, np.minimum(last + 3, end)[row])
+    yield mix(total[which] + hashes[third] * np.uint64(7)), first[which]
+
+
 def _describe(levels: np.ndarray, percent: int):
-    """One row for each line: its size, two sums and a parity map of its set, and its join keys."""
+    """One row for each line: its size, a sum and a parity map of its set, and its join keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,19 +116,18 @@ def _describe(levels: np.ndarray, percent: int):
                 place = np.arange(len(hashes)) - begin[line]
                 missing = size - -(-percent * size // 100)  # words that a similar line may lack
                 parity = [np.bitwise_xor.reduceat(np.where(hashes >> np.uint64(6) & np.uint64(1) == half, np.uint64(1) << (hashes & np.uint64(63)), np.uint64(0)), begin) for half in (0, 1)]
-                sums = [np.add.reduceat(mix(hashes ^ np.uint64(seed)), begin) for seed in (1, 2)]
+                total = np.add.reduceat(mix(hashes ^ np.uint64(1)), begin)
                 # A word counted once is in no other line; sets of fewer than four words only match equal ones.
                 key = (place <= missing[line]) & (level > 0) & (size[line] >= 4)
                 alone = np.flatnonzero(key & (level < SECOND))
                 values, rows = [hashes[alone]], [line[alone]]
-                for i in np.flatnonzero(key & (level >= SECOND)):
-                    more, last = (1 if level[i] < THIRD else 2), begin[line[i]] + missing[line[i]]
-                    for rest in combinations(range(i + 1, min(last + more + 1, bounds[line[i] + 1])), more):
-                        if rest[0] <= last + 1:
-                            values.append(mix(sum(hashes[j : j + 1] * np.uint64(2 * k + 3) for k, j in enumerate((i, *rest)))))
-                            rows.append(line[i : i + 1])
-                columns = [pa.array(ids[words.first + row]), pa.array(number), pa.array(size), *(pa.array(x.view(np.int64)) for x in (*sums, *parity))]
-                yield pa.RecordBatch.from_arrays([*columns, _grouped(values, np.concatenate(rows), len(size))], ["doc_id", "line", "size", "sum1", "sum2", "parity1", "parity2", "keys"])
+                frequent = np.flatnonzero(key & (level >= SECOND))
+                own = line[frequent]
+                for joint, first in _joint_keys(hashes, level, frequent, begin[own] + missing[own], bounds[own + 1]):
+                    values.append(joint)
+                    rows.append(line[first])
+                columns = [pa.array(ids[words.first + row]), pa.array(number), pa.array(size), *(pa.array(x.view(np.int64)) for x in (total, *parity))]
+                yield pa.RecordBatch.from_arrays([*columns, _grouped(values, np.concatenate(rows), len(size))], ["doc_id", "line", "size", "total", "parity1", "parity2", "keys"])
 
     return run
 
@@ -116,12 +140,13 @@ def _earlier(percent: int):
     """
 
     def close(size: np.ndarray, parity: list[np.ndarray], i, j) -> tuple[np.ndarray, np.ndarray]:
-        apart = sum(np.bitwise_count((half[i] ^ half[j]).view(np.uint64)).astype(np.int64) for half in parity)
+        apart = sum(np.bitwise_count((half[i] ^ half[j]).view(np.uint64)) for half in parity).astype(np.int32)
         fits = (100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j])) & ((100 + percent) * apart <= (100 - percent) * (size[i] + size[j]))
         return fits, apart
 
     def match(rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         key, doc, line, size, *parity, asked = rows
+        size = size.astype(np.int32)
         first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         length = np.diff(np.append(first, len(key)))
         short = np.repeat(length <= SHORT_LIST, length)
@@ -133,10 +158,10 @@ def _earlier(percent: int):
             before.append(at - step)
             more.append(np.zeros(len(at), bool))
         for begin, n in zip(first[length > SHORT_LIST], length[length > SHORT_LIST], strict=True):
-            for part in range(begin, begin + n, 256):
-                i = np.arange(part, min(part + 256, begin + n))
+            for part in range(begin, begin + n, 64):
+                i = np.arange(part, min(part + 64, begin + n))
                 i = i[asked[i] > 0]
-                fits, apart = close(size, parity, i[:, None], np.arange(begin, part + 256 if part + 256 < begin + n else begin + n)[None])
+                fits, apart = close(size, parity, i[:, None], np.arange(begin, min(part + 64, begin + n))[None])
                 fits &= np.arange(begin, begin + fits.shape[1]) < i[:, None]
                 fits &= (doc[begin : begin + fits.shape[1]] != doc[i, None]) | (line[begin : begin + fits.shape[1]] != line[i, None])
                 for x, own, distance in zip(i, fits, apart, strict=True):
@@ -238,10 +263,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         raise ValueError("percent must be above 75 and at most 100: the join keys would miss less similar lines")
     levels = docs.sparkSession.sparkContext.broadcast(word_levels(docs))
     describe = lambda batches: _describe(levels.value, percent)(batches)
-    lines = docs.mapInArrow(describe, "doc_id long, line long, size long, sum1 long, sum2 long, parity1 long, parity2 long, keys array<int>")
+    lines = docs.mapInArrow(describe, "doc_id long, line long, size long, total long, parity1 long, parity2 long, keys array<int>")
     lines = stored(lines, "lines")
-    same = ["size", "sum1", "sum2"]
-    classes = lines.groupBy(same).agg(F.min(F.struct("doc_id", "line", "parity1", "parity2", "keys")).alias("first"), F.count("*").alias("n"))
+    same = ["size", "total", "parity1", "parity2"]
+    classes = lines.groupBy(same).agg(F.min(F.struct("doc_id", "line", "keys")).alias("first"), F.count("*").alias("n"))
     classes = stored(classes.select(*same, "first.*", "n"), "lines")
     copied = classes.where("n > 1").select(*same, F.struct("doc_id", "line").alias("first"))
     equal = lines.join(copied, same).where(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line")
