@@ -14,8 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes handled at once inside a batch; one longer text is still handled whole.
-SLICE_BYTES = 1 << 20
-_HASH_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
+_HASH_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 
 #: 0 for space, tab, line feed, vertical tab, form feed and carriage return, 1 for all other bytes.
