@@ -17,12 +17,13 @@ from ledgerline.sources.tables import table_path
 from ledgerline.spec import spec_for
 
 
-def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str, bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """Read a table as a stream under the declared schema.
 
-    A table is a folder to which files are added, or a single file.
+    A table is a folder to which files are added, or a single file.  Every micro-batch loads and stores the state of all
+    partitions, so batches are measured by size: many small files that wait together are one batch.
     """
-    stream = spark.readStream.schema(spec_for(name).schema).option("maxFilesPerTrigger", files_per_trigger)
+    stream = spark.readStream.schema(spec_for(name).schema).option("maxBytesPerTrigger", bytes_per_trigger)
     path = table_path(root, name)
     if is_folder(spark, path):
         return stream.parquet(path)

@@ -27,3 +27,13 @@ def test_restarted_stream_equals_one_run(spark, tmp_path, job, columns):
         got = job(spark, str(tmp_path / "firm"), str(tmp_path / "state"))
     rows = lambda df: sorted(map(str, df.select(columns).collect()))
     assert rows(got) == rows(job(spark, root))
+
+
+@pytest.mark.parametrize("job, feed", [
+    (intake_stream.intake_arrivals_by_day, "material_intake"),
+])
+def test_small_files_that_wait_together_are_one_batch(spark, tmp_path, job, feed):
+    rows = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/{feed}.parquet")
+    rows.repartition(5).write.parquet(str(tmp_path / "firm" / f"{feed}.parquet"))
+    job(spark, str(tmp_path / "firm"), str(tmp_path / "state"))
+    assert {p.name for p in (tmp_path / "state").rglob("batch=*")} == {"batch=0"}
