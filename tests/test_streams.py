@@ -32,6 +32,7 @@ def test_restarted_stream_equals_one_run(spark, tmp_path, job, columns):
 @pytest.mark.parametrize("job, feed", [
     (intake_stream.intake_arrivals_by_day, "material_intake"),
     (intake_stream.material_cost_stream, "material_intake"),
+    (intake_stream.intake_replay_dedup_stream, "material_intake"),
 ])
 def test_small_files_that_wait_together_are_one_batch(spark, tmp_path, job, feed):
     rows = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/{feed}.parquet")
