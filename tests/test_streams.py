@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerline.streaming import intake_stream
+from ledgerline.streaming import intake_stream, payslip_stream
 
 JOBS = [
     (intake_stream.intake_arrivals_by_day, ["day", "intakes", "new_submissions", "orders"]),
@@ -33,6 +33,7 @@ def test_restarted_stream_equals_one_run(spark, tmp_path, job, columns):
     (intake_stream.intake_arrivals_by_day, "material_intake"),
     (intake_stream.material_cost_stream, "material_intake"),
     (intake_stream.intake_replay_dedup_stream, "material_intake"),
+    (payslip_stream.payslip_entry_stream, "payslip_entry"),
 ])
 def test_small_files_that_wait_together_are_one_batch(spark, tmp_path, job, feed):
     rows = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/{feed}.parquet")
