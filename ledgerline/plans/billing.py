@@ -14,7 +14,7 @@ from ledgerline.operators.numbering import rank_by_key
 from ledgerline.operators.totals import total_before
 from ledgerline.plans.common import distinct_material, load, month_start, zero_money
 from ledgerline.plans.reports import order_overview
-from ledgerline.plans.usage import labour_shares
+from ledgerline.plans.usage import labour_shares, labour_tasks
 from ledgerline.session import fresh_dir
 from ledgerline.spec import RECORDS
 
@@ -112,7 +112,7 @@ def order_margins(t: dict[str, DataFrame]) -> DataFrame:
     prices = t["order_price"].groupBy("order_id").agg(
         F.sum(F.when(own, F.col("price"))).cast("decimal(28,2)").alias("price"), _money("price", other).alias("contractor_cost")
     )
-    labour = labour_shares(t).groupBy("order_id").agg(F.sum("labour_cost").alias("labour_cost"))
+    labour = labour_shares(t, labour_tasks(t)).groupBy("order_id").agg(F.sum("labour_cost").alias("labour_cost"))
     orders = order_overview(t).select("order_id", "material_cost").join(prices, "order_id", "left").join(labour, "order_id", "left")
     costs = orders.withColumns({"contractor_cost": F.coalesce("contractor_cost", zero_money()), "labour_cost": F.coalesce("labour_cost", F.lit(0.0))})
     margin = (F.col("price") - F.col("material_cost") - F.col("contractor_cost")).cast("double") - F.col("labour_cost")

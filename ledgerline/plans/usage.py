@@ -11,33 +11,48 @@ from ledgerline.operators.periods import covered_days, merged_periods
 from ledgerline.plans.common import load, month_start
 
 LAST_DAY = dt.date(2026, 12, 31)
+#: Payslips and assignments for each task that shares out pay.
+ROWS_PER_TASK = 50_000
 
 
-def labour_shares(t: dict[str, DataFrame]) -> DataFrame:
-    """Each worker's share of an order in a month: order_id, month, employee_id and labour_cost.
+def labour_tasks(t: dict[str, DataFrame]) -> int:
+    """In how many partitions pay is shared out.
+
+    An assignment becomes a row for every month, so partitions sized by the assignments' own bytes would be far too large.
+    """
+    return 1 + (t["payslip"].count() + t["work_assignment"].count()) // ROWS_PER_TASK
+
+
+def labour_shares(t: dict[str, DataFrame], tasks: int) -> DataFrame:
+    """Each worker's shares of the orders in a month: order_id, month, employee_id, labour_cost and first.
 
     A month's pay is divided by the days that the worker was assigned to each order; without any, it goes to a null order.
+    Separate periods on one order have a share each, of which one a month is the `first`.
     """
     wage = F.coalesce("wage", F.lit(0)) + F.coalesce("bonus", F.lit(0))
-    pay = t["payslip"].groupBy("employee_id", month_start(F.col("period")).alias("month")).agg(F.sum(wage).cast("double").alias("pay"))
-    first, last = t["payslip"].agg(F.min(month_start(F.col("period"))), F.max(F.last_day("period"))).first()
-    # Days outside the paid months have no share, which also closes open assignments.
-    until = F.least(F.coalesce("date_to", F.lit(last)), F.lit(last))
-    work = t["work_assignment"].select("employee_id", "order_id", F.greatest("date_from", F.when(F.col("date_from").isNotNull(), F.lit(first))).alias("date_from"), until.alias("date_to"))
-    periods = merged_periods(work, ["employee_id", "order_id"])
-    months = periods.withColumn("month", F.explode(F.sequence(month_start(F.col("date_from")), month_start(F.col("date_to")), F.expr("interval 1 month"))))
+    slips = t["payslip"].select("employee_id", month_start(F.col("period")).alias("month"), wage.alias("wage")).repartition(tasks, "employee_id", "month")
+    pay = slips.groupBy("employee_id", "month").agg(F.sum("wage").cast("double").alias("pay"))
+    # Days outside a worker's paid months have no share, which also closes open assignments.
+    paid = t["payslip"].groupBy("employee_id").agg(F.min(month_start(F.col("period"))).alias("since"), F.max(F.last_day("period")).alias("until"))
+    start = F.when(F.col("date_from").isNotNull(), F.greatest("date_from", "since"))
+    work = t["work_assignment"].join(paid, "employee_id").select("employee_id", "order_id", start.alias("date_from"), F.least("date_to", "until").alias("date_to"))
+    periods = merged_periods(work.repartition(tasks, "employee_id", "order_id"), ["employee_id", "order_id"])
+    before = F.lag("date_to").over(Window.partitionBy("employee_id", "order_id").orderBy("date_from"))
+    months = periods.withColumn("before", before).withColumn("month", F.explode(F.sequence(month_start(F.col("date_from")), month_start(F.col("date_to")), F.expr("interval 1 month"))))
     days = F.datediff(F.least("date_to", F.last_day("month")), F.greatest("date_from", "month")) + 1
-    worked = months.groupBy("employee_id", "order_id", "month").agg(F.sum(days).alias("days"))
-    total = worked.groupBy("employee_id", "month").agg(F.sum("days").alias("all_days"))
-    paid = pay.join(total, ["employee_id", "month"], "left").join(worked, ["employee_id", "month"], "left")
+    worked = months.select("employee_id", "order_id", "month", days.alias("days"), F.coalesce(F.col("before") < F.col("month"), F.lit(True)).alias("first"))
+    worked = worked.repartition(tasks, "employee_id", "month").withColumn("all_days", F.sum("days").over(Window.partitionBy("employee_id", "month")))
     share = F.coalesce(F.col("pay") * F.col("days") / F.col("all_days"), "pay")
-    return paid.select("order_id", "month", "employee_id", share.alias("labour_cost"))
+    return pay.join(worked, ["employee_id", "month"], "left").select("order_id", "month", "employee_id", share.alias("labour_cost"), F.coalesce("first", F.lit(True)).alias("first"))
 
 
 def labour_cost_by_order(spark: SparkSession, root: str) -> DataFrame:
     """Wages and bonuses of every month by the orders that the workers were assigned to."""
-    shares = labour_shares(load(spark, root, "payslip", "work_assignment"))
-    return shares.groupBy("order_id", "month").agg(F.count("employee_id").alias("workers"), F.sum("labour_cost").alias("labour_cost"))
+    t = load(spark, root, "payslip", "work_assignment")
+    tasks = labour_tasks(t)
+    shares = labour_shares(t, tasks).repartition(tasks, "order_id", "month")
+    workers = F.count(F.when(F.col("first"), F.col("employee_id")))
+    return shares.groupBy("order_id", "month").agg(workers.alias("workers"), F.sum("labour_cost").alias("labour_cost"))
 
 
 LABOUR_COST_BY_ORDER_SQL = """

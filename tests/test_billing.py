@@ -119,6 +119,28 @@ def test_pay_and_margins_add_up(spark):
         assert r.margin is None if r.price is None else r.margin == pytest.approx(float(r.price - r.material_cost - r.contractor_cost) - r.labour_cost)
 
 
+def write_work(spark, root):
+    """Pay and assignments made up for the test: worker 1 is on order 7 twice in May, and worker 2 has no order in June."""
+    day = lambda month, n: date(2021, month, n)
+    work = [(7, 1, day(5, 1), day(5, 4)), (7, 1, day(5, 11), None), (8, 1, day(5, 1), day(5, 6)), (7, 2, day(4, 1), day(5, 31)), (9, 2, None, None), (9, 3, day(5, 1), None)]
+    pay = [(1, day(5, 1), 300), (1, day(5, 1), 10), (1, day(6, 1), 60), (2, day(5, 1), 31), (2, day(6, 1), 5)]
+    make(spark, "work_assignment", [dict(zip(("order_id", "employee_id", "date_from", "date_to"), r, strict=True)) for r in work]).write.parquet(f"{root}/work_assignment.parquet")
+    make(spark, "payslip", [{"employee_id": e, "period": p, "wage": Decimal(w)} for e, p, w in pay]).write.parquet(f"{root}/payslip.parquet")
+
+
+def test_margins_with_pay_shared_out_in_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(usage, "ROWS_PER_TASK", 1)
+    write_work(spark, tmp_path)
+    t = load(spark, str(tmp_path), "work_assignment", "payslip") | {
+        "job_order": make(spark, "job_order", [{"order_id": i, "city": "Zlín", "client_id": 5} for i in (7, 8, 9)]),
+        "order_price": spark.createDataFrame([(7, None, Decimal(1000)), (8, 3, Decimal(20))], RECORDS["order_price"].schema),
+        "material": make(spark, "material", [{"material_id": 1, "order_id": 7, "price": Decimal(100)}]),
+    }
+    assert usage.labour_shares(t, usage.labour_tasks(t)).select(F.spark_partition_id()).distinct().count() > 1
+    got = {r.order_id: (round(r.labour_cost, 6), r.margin and round(r.margin, 6)) for r in billing.order_margins(t).collect()}
+    assert got == {7: (341.0, 559.0), 8: (60.0, None), 9: (0.0, None)}
+
+
 def test_final_invoices_settle_the_price(spark):
     t = load(spark, f"{data_root()}/sf0.01", "job_order", "order_price", "invoice")
     new = billing.final_invoices(t).checkpoint()
