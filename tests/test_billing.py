@@ -128,6 +128,17 @@ def write_work(spark, root):
     make(spark, "payslip", [{"employee_id": e, "period": p, "wage": Decimal(w)} for e, p, w in pay]).write.parquet(f"{root}/payslip.parquet")
 
 
+SHARED_PAY = {(7, 5): (2, 281.0), (8, 5): (1, 60.0), (7, 6): (1, 60.0), (None, 6): (1, 5.0)}
+
+
+def test_pay_is_shared_out_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(usage, "ROWS_PER_TASK", 1)
+    write_work(spark, tmp_path)
+    costs = usage.labour_cost_by_order(spark, str(tmp_path))
+    assert {(r.order_id, r.month.month): (r.workers, round(r.labour_cost, 6)) for r in costs.collect()} == SHARED_PAY
+    assert costs.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_margins_with_pay_shared_out_in_many_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(usage, "ROWS_PER_TASK", 1)
     write_work(spark, tmp_path)
