@@ -2,14 +2,16 @@
 
 The patterns find assigned passwords and tokens, access key ids and long hexadecimal strings. A convolutional
 network reads every other long run of key characters together with the text around it. It learns from the patterns'
-findings in a sample of the texts, and from random keys of further shapes put between the words of the same texts.
+findings in all texts, and from random keys of further shapes put between the words of the same texts.
 """
 
 from __future__ import annotations
 
+import copy
 import hashlib
 import re
 import string
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -44,6 +46,9 @@ SHAPES = {
 }
 #: Generated keys have from 20 to 64 characters.
 LENGTHS = (20, 65)
+#: Windows that one task learns from in a round.
+LESSONS_PER_TASK = 100_000
+LESSON = "kind string, piece string, start int, end int, held boolean, place long"
 
 Span = tuple[int, int, int]
 
@@ -106,15 +111,15 @@ def joined_words(words: list[str], rng: np.random.Generator) -> str:
     return joint.join(map(change, chosen))
 
 
-def _between(words: list[str], run: str, rng: np.random.Generator) -> np.ndarray:
-    """The window of a run of characters put between two words of a text."""
+def _between(words: list[str], run: str, rng: np.random.Generator) -> tuple[str, int, int]:
+    """A run of characters put between two words of a text, and where it starts and ends."""
     at = rng.integers(len(words) + 1)
     before = " ".join([*words[max(0, at - 6) : at], ""])
-    return _ids(f"{before}{run} {' '.join(words[at : at + 2])}", len(before), len(before) + len(run))
+    return f"{before}{run} {' '.join(words[at : at + 2])}", len(before), len(before) + len(run)
 
 
 def fit(texts: Iterable[str], most: int = 3000, generated: int = 300, epochs: int = 6, seed: int = 3) -> SecretNet:
-    """Train on the candidates of a sample of texts, at most `most` of either label, and on generated ones.
+    """A first network, from the candidates of some texts, at most `most` of either label, and from generated ones.
 
     `generated` random keys of each shape, and as many joined words as keys, are put between words of the texts. The first
     half of the epochs tells these and the patterns' findings apart. Then the other candidates join as clean examples, save
@@ -143,8 +148,8 @@ def fit(texts: Iterable[str], most: int = 3000, generated: int = 300, epochs: in
         return model
     surroundings = lambda: sample[rng.integers(len(sample))]
     for shape in SHAPES:
-        secrets[shape] = [_between(surroundings(), random_key(shape, rng), rng) for _ in range(generated)]
-    joined = [_between(surroundings(), joined_words(surroundings(), rng), rng) for _ in range(generated * len(SHAPES))]
+        secrets[shape] = [_ids(*_between(surroundings(), random_key(shape, rng), rng)) for _ in range(generated)]
+    joined = [_ids(*_between(surroundings(), joined_words(surroundings(), rng), rng)) for _ in range(generated * len(SHAPES))]
     known = [w for own in secrets.values() for i, w in enumerate(own) if i % 4 != 3]
     raw = lambda windows: model.net.logits(np.concatenate(windows), np.array([len(w) for w in windows]))
     for part in (epochs // 2, epochs - epochs // 2):
@@ -162,6 +167,104 @@ def fit(texts: Iterable[str], most: int = 3000, generated: int = 300, epochs: in
     return model
 
 
+def _lessons(text: str, rng: np.random.Generator) -> Iterator[tuple[str, str, int, int]]:
+    """What a text teaches: its candidates, a random key and some joined words, each by kind with the text around it."""
+    known = pattern_spans(text)
+    for span in candidates(text):
+        first = max(0, span[0] - BEFORE)
+        piece, place = text[first : span[1] + AFTER], (span[0] - first, span[1] - first)
+        if _overlaps(span, known):
+            yield "patterns", piece, *place
+        else:
+            yield "other", piece, *place
+            yield "other", piece.upper() if piece.isascii() else piece, *place
+    words = [w for w in text.split() if len(w) < 16]
+    if words:
+        at = rng.integers(len(words))
+        own = words[at : at + 20]
+        shape = list(SHAPES)[rng.integers(len(SHAPES))]
+        yield shape, *_between(own, random_key(shape, rng), rng)
+        yield "joined", *_between(own, joined_words(own, rng), rng)
+
+
+def lessons(docs: DataFrame) -> DataFrame:
+    """The lessons of every text, each with its `place` in the order of learning; a fourth of the texts is `held` back."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for seed, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                held = zlib.crc32(text.encode()) % 4 == 3
+                rows += [(*lesson, held, seed) for lesson in _lessons(text, np.random.default_rng(seed % (1 << 64)))]
+            if rows:
+                names = ["kind", "piece", "start", "end", "held", "place"]
+                types = [pa.string(), pa.string(), pa.int32(), pa.int32(), pa.bool_(), pa.int64()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
+
+    texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("doc_id", "text"), "text")
+    return texts.mapInArrow(run, LESSON)
+
+
+def _logits(net: ConvNet, windows: list[np.ndarray]) -> np.ndarray:
+    parts = [windows[i : i + 500] for i in range(0, len(windows), 500)]
+    return np.concatenate([np.zeros(0), *(net.logits(np.concatenate(p), np.array([len(w) for w in p])) for p in parts)])
+
+
+def _windows(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [_ids(*row) for row in zip(*(batch.column(name).to_pylist() for name in ("piece", "start", "end")), strict=True)]
+
+
+def _learn(net: ConvNet, seed: int):
+    """Train a copy of the network on the lessons of a task; one row for each weight, times the number of lessons."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, rng, n = copy.deepcopy(net), np.random.default_rng(seed), 0
+        for batch in batches:
+            kinds, windows = np.array(batch.column(0).to_pylist()), _windows(batch)
+            # Texts may hold secrets of any shape: candidates that look like keys are no clean examples.
+            other = np.flatnonzero(kinds == "other")
+            clean = [windows[i] for i in other[_logits(net, [windows[i] for i in other]) < 0]] + [windows[i] for i in np.flatnonzero(kinds == "joined")]
+            known = [windows[i] for i in np.flatnonzero((kinds != "other") & (kinds != "joined"))]
+            most = max(len(clean), len(known))
+            both = [(x[i % len(x)], label) for label, x in enumerate((clean, known)) if x for i in range(most)]
+            if both:
+                own.train([w for w, _ in both], np.array([label for _, label in both]), 1, rng, batch=32, word_rate=0.1)
+                n += batch.num_rows
+        if n:
+            weights = np.concatenate([a.ravel() for a in own.arrays()]).astype(float)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights), dtype=np.int32)), pa.array(weights * n), pa.array(np.full(len(weights), n))], ["weight", "total", "n"])
+
+    return run
+
+
+def learn_from_all(docs: DataFrame, model: SecretNet, rounds: int = 2) -> SecretNet:
+    """Go on training a network on every text of `docs`, and set its cut by all texts that are held back.
+
+    In each round every task trains its own copy, and the mean of the copies goes on. The cut is the highest one that still
+    finds `RECALL` of the held-back secrets in every shape. Only the mean weights and one cut for each shape reach the driver.
+    """
+    model = copy.deepcopy(model)
+    found = stored(lessons(docs), "lessons")
+    taught = found.where("NOT held OR kind = 'other'")
+    taught = taught.repartition(1 + taught.count() // LESSONS_PER_TASK, "place").sortWithinPartitions("place", "kind", "piece", "start")
+    for part in range(rounds):
+        copies = taught.mapInArrow(_learn(model.net, part), "weight int, total double, n long")
+        mean = copies.groupBy("weight").agg((F.sum("total") / F.sum("n")).alias("mean")).toArrow().sort_by("weight").column("mean").to_numpy()
+        if len(mean):
+            model.net.set_arrays(mean)
+    net = model.net
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_logits(net, _windows(batch)))], ["kind", "logit"])
+
+    held = found.where("held AND kind NOT IN ('other', 'joined')").mapInArrow(score, "kind string, logit double")
+    cuts = held.groupBy("kind").agg(F.percentile_approx("logit", 1 - RECALL, 10_000).alias("cut")).agg(F.min("cut")).first()[0]
+    if cuts is not None:
+        model.cut = cuts - 1e-6
+    return model
+
+
 def all_spans(text: str, model: SecretNet) -> list[Span]:
     """Pattern findings and the further candidates that the network takes for secrets, in order."""
     found = pattern_spans(text)
@@ -189,9 +292,9 @@ def find_secrets(docs: DataFrame, model: SecretNet, id_column: str = "doc_id", t
 
 
 def training_texts(docs: DataFrame, most: int) -> DataFrame:
-    """At most `most` texts, chosen by a hash of doc_id: half from those with a pattern finding, half from all.
+    """At most `most` texts to start from, chosen by a hash of doc_id: half from those with a pattern finding, half from all.
 
-    So the network has findings to learn from however rare they are in the corpus.
+    So the first network has findings to learn from however rare they are in the corpus.
     """
     docs = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
 
@@ -211,10 +314,11 @@ def training_texts(docs: DataFrame, most: int) -> DataFrame:
 def document_secrets(spark: SparkSession, root: str, sample_texts: int = 6000) -> DataFrame:
     """Secrets of every document: counts by pattern, a digest of the pattern findings, and all spans.
 
-    The network learns from at most `sample_texts` documents (see `training_texts`).
+    The network learns from every document (see `learn_from_all`); `sample_texts` of them give its first weights.
     """
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    found = find_secrets(docs, fit(r.text for r in training_texts(docs, sample_texts).toLocalIterator()))
+    first = fit(r.text for r in training_texts(docs, sample_texts).toLocalIterator())
+    found = find_secrets(docs, learn_from_all(docs, first))
     by_pattern = F.filter("found", lambda s: s.kind != KINDS[3])
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     count = lambda kind: F.size(F.filter("found", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
