@@ -1,14 +1,17 @@
 """Removes lines that are nearly the same as an earlier line, by an exact set-similarity join.
 
 A line is the set of its words, and its words are ordered by how rare they are in the whole corpus. Two
-similar lines must share one of their rarest words, so only those words are used as join keys. Length, the place
-of the shared word and a 128-bit parity map of the set rule out nearly all other pairs before the full sets are
-compared. Common words make long posting lists; for them the key is the first two or three shared words.
+similar lines share one of their rarest words, or else two words that follow one another in both of them: there
+are too few differences to part all the words they share. So rare words and neighbouring common words are the
+join keys, and few unrelated lines have one in common. Length and a 96-bit parity map of the set rule out nearly
+all other pairs before the full sets are compared.
+
+There are several keys to a line, so they travel in packed arrays, many keys to a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,54 +26,96 @@ from ledgerline.session import stored
 
 #: Words are counted in as many buckets. Any fixed order gives right results; a finer one is faster.
 COUNT_BITS = 22
-#: From how many occurrences (as a power of two) a word needs a second and a third word beside it in the key.
-SECOND, THIRD = 10, 16
+#: From how many occurrences (as a power of two) a word is a key only together with its neighbour.
+COMMON = 6
+#: Keys are dealt into as many buckets, each of which is handled at once.
+BUCKETS = 1024
 #: Lines of a posting list that are compared with one another directly.
 SHORT_LIST = 24
 #: Lines of a posting list that are compared in one task; longer lists are cut into blocks.
 BLOCK = 10_000
 #: What lines are compared by; `asked` is 1 for a line whose partners are looked for, 2 if all are, 0 for a mere partner.
 COMPARED = ["doc_id", "line", "size", "parity1", "parity2", "asked"]
+#: One key of a line. Lines with the same set have the same `tag`.
+_KEY = np.dtype([("key", "<u4"), ("tag", "<u4"), ("parity1", "<i8"), ("parity2", "<u4"), ("size", "<i4"), ("doc_id", "<i8"), ("line", "<i4")])
+#: A line by two hashes of its whole set.
+_WHOLE = np.dtype([("total", "<u8"), ("check", "<u8"), ("doc_id", "<i8"), ("line", "<i4")])
+#: How often a word was seen.
+_COUNT = np.dtype([("place", "<u2"), ("n", "<i8")])
+#: What the lines of a bucket lead to: a copy of an earlier line (only its place), a pair to compare, or a line of a long posting list (with its `key`).
+_MET = "key long, doc_id long, line long, size long, parity1 long, parity2 long, other_doc long, other_line long, more boolean"
+
+
+def _pack(rows: np.ndarray) -> bytes:
+    """Records as bytes, all first bytes first: equal bytes stand together and compress well."""
+    return rows.view(np.uint8).reshape(len(rows), rows.itemsize).T.tobytes()
+
+
+def _unpack(parts: pa.Array, kind: np.dtype) -> np.ndarray:
+    found = [np.frombuffer(x.as_buffer(), np.uint8).reshape(kind.itemsize, -1).T for x in parts if len(x.as_buffer())]
+    return np.ascontiguousarray(np.concatenate(found)).view(kind).ravel() if found else np.zeros(0, kind)
+
+
+def _records(kind: np.dtype, *columns: np.ndarray) -> np.ndarray:
+    rows = np.empty(len(columns[0]), kind)
+    for name, column in zip(kind.names, columns, strict=True):
+        rows[name] = column
+    return rows
+
+
+def _same_as_last(rows: np.ndarray, *names: str) -> np.ndarray:
+    """Whether each record has the same values as the one before it."""
+    same = np.zeros(len(rows), bool)
+    same[1:] = np.logical_and.reduce([rows[name][1:] == rows[name][:-1] for name in names])
+    return same
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words of a whole task by bucket, counted in an array of 32 MB."""
+    """Words of a whole task by bucket, counted in an array of 32 MB and sent in 64 parts."""
     counts = np.zeros(1 << COUNT_BITS, np.int64)
     for batch in batches:
         for words in words_of(batch.column(0)):
             found, n = np.unique(words.hashes(lower=True) >> np.uint64(64 - COUNT_BITS), return_counts=True)
             counts[found.astype(np.int64)] += n
-    found = np.flatnonzero(counts)
-    for part in np.split(found, range(100_000, len(found), 100_000)):
-        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(counts[part])], ["bucket", "n"])
+    for part, own in enumerate(counts.reshape(64, -1)):
+        if len(found := np.flatnonzero(own)):
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([_pack(_records(_COUNT, found, own[found]))])], ["part", "counts"])
 
 
-def word_levels(docs: DataFrame) -> np.ndarray:
-    """For each hash bucket, the binary logarithm of its number of words, rounded up; 4 MB for any corpus."""
-    counts = docs.select("text").mapInArrow(_counts, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).where("n > 1")
-    packed = counts.select((F.col("bucket") * 64 + F.ceil(F.log2("n")).cast("int")).alias("packed")).toArrow().column(0).to_numpy()
-    levels = np.zeros(1 << COUNT_BITS, np.uint8)
-    levels[packed >> 6] = packed & 63
-    return levels
+def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for i, part in enumerate(batch.column(0).to_pylist()):
+            rows = _unpack(batch.column(1)[i : i + 1], _COUNT)
+            totals.setdefault(part, np.zeros(1 << COUNT_BITS - 6, np.int64))[rows["place"]] += rows["n"]
+    for part, n in totals.items():
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.ceil(np.log2(np.maximum(n, 1))).astype(np.uint8).tobytes()])], ["part", "levels"])
 
 
-def _grouped(values: list[np.ndarray], rows: np.ndarray, n: int) -> pa.Array:
-    """One list of 32-bit hashes for each row number below n; `rows` need not be sorted."""
-    order = np.argsort(rows, kind="stable")
-    offsets = np.searchsorted(rows[order], np.arange(n + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array((np.concatenate(values)[order] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+def word_levels(docs: DataFrame) -> np.ndarray:
+    """For each hash bucket, the binary logarithm of its number of words, rounded up; 4 MB for any corpus."""
+    counts = docs.select("text").mapInArrow(_counts, "part int, counts binary").repartition("part")
+    levels = np.zeros((64, 1 << COUNT_BITS - 6), np.uint8)
+    for part, own in zip(*(c.to_pylist() for c in counts.mapInArrow(_levels, "part int, levels binary").toArrow().columns), strict=True):
+        levels[part] = np.frombuffer(own, np.uint8)
+    return levels.ravel()
 
 
-def _line_sets(words: Words, levels: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row and number of every line with words; the bounds, levels and hashes of its distinct words, rarest first."""
+def _line_sets(words: Words, levels: np.ndarray, chosen: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> tuple[np.ndarray, ...]:
+    """Row and number of every line with words, or of those `chosen`; the bounds, levels and hashes of its distinct words, rarest first."""
     breaks = np.concatenate([[0], np.cumsum(words.data == 10)])
     row = words.rows()
     number = breaks[words.start] - breaks[words.bounds[:-1]][row]
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (number[1:] != number[:-1])
     first = np.flatnonzero(new)
-    line = (np.cumsum(new) - 1).astype(np.uint64)
+    line = np.cumsum(new) - 1
     hashes = words.hashes(lower=True)
+    if chosen is not None:
+        some = chosen(row[first], number[first])
+        own = some[line]
+        first, line, hashes = first[some], (np.cumsum(some) - 1)[line[own]], hashes[own]
+    line = line.astype(np.uint64)
     level = levels[hashes >> np.uint64(64 - COUNT_BITS)]
     order = np.lexsort((hashes, level, line)) if len(first) >= 1 << 24 else np.argsort(line << np.uint64(40) | level.astype(np.uint64) << np.uint64(34) | hashes >> np.uint64(30))
     line, level, hashes = line[order], level[order], hashes[order]
@@ -80,59 +125,147 @@ def _line_sets(words: Words, levels: np.ndarray) -> tuple[np.ndarray, ...]:
     return row[first], number[first], np.searchsorted(line, np.arange(len(first) + 1, dtype=np.uint64)), level, hashes
 
 
-def _with_later(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every element number of `first`, with each place after that element and below its `end`."""
-    n = np.maximum(end - first - 1, 0)
-    row = np.repeat(np.arange(len(first)), n)
-    return row, first[row] + 1 + np.arange(len(row)) - (np.cumsum(n) - n)[row]
+def _keys(size: np.ndarray, begin: np.ndarray, level: np.ndarray, hashes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The join keys of lines, and the line of each.
 
+    Say a line lacks x words of a similar one's set and has y others. Then 100 x + percent y is at most (100 - percent) times its size,
+    which bounds x, and 2 x + y. The first word that both share has at most x words before it. If it is a common one, so are all
+    that they share, and the rare ones are among the differences. The x + y differences part the shared words into x + y + 1 runs at
+    most, so two of the first x + y + 2 are neighbours in both lines.
+    """
+    line = np.repeat(np.arange(len(size)), size)
+    place = np.arange(len(hashes)) - begin[line]
+    spare = (100 - percent) * size
+    lacking = spare // 100
+    apart = 2 * lacking + (spare - 100 * lacking) // percent
+    rare = np.add.reduceat((level < COMMON).astype(np.int64), begin)
+    # A word counted once is in no other line; sets of fewer than four words only match equal ones.
+    some = (size >= 4)[line]
+    alone = np.flatnonzero(some & (level > 0) & (level < COMMON) & (place <= lacking[line]))
+    first = np.flatnonzero(some & (level >= COMMON) & (place <= np.minimum(apart - rare, size - 2)[line]))
+    return np.concatenate([hashes[alone], mix(hashes[first] * np.uint64(3) + hashes[first + 1] * np.uint64(5))]), np.concatenate([line[alone], line[first]])
+
+
+def _describe(levels: Broadcast, percent: int):
+    """The keys of all lines by bucket. Of equal lines in a batch only the first has keys; the others are `copies`."""
+
+    def lines_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        ids = batch.column(0).to_numpy()
+        for words in words_of(batch.column(1)):
+            if len(words.start):
+                row, number, bounds, level, hashes = _line_sets(words, levels.value)
+                begin, size = bounds[:-1], np.diff(bounds)
+                slot = (hashes & np.uint64(0xFFFFFFFF)) * np.uint64(96) >> np.uint64(32)
+                bit = np.uint64(1) << (slot & np.uint64(63))
+                parity = [np.bitwise_xor.reduceat(np.where(slot >> np.uint64(6) == half, bit, np.uint64(0)), begin) for half in (0, 1)]
+                total = np.add.reduceat(mix(hashes ^ np.uint64(1)), begin)
+                check = mix(parity[0] + mix(parity[1] + size.astype(np.uint64)))
+                keys, line = _keys(size, begin, level, hashes, percent)
+                whole = _records(_WHOLE, total, check, ids[words.first + row], number)
+                yield whole, _records(_KEY, keys & np.uint64(0xFFFFFFFF), (total >> np.uint64(32))[line], parity[0].view(np.int64)[line], parity[1][line], size[line], whole["doc_id"][line], number[line]), keys >> np.uint64(54), line
 
-def _joint_keys(hashes: np.ndarray, level: np.ndarray, frequent: np.ndarray, last: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Keys of two or three words for the places `frequent`, each with the place of its first word.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = list(lines_of(batch))
+            if not parts:
+                continue
+            wholes, keys, buckets, line = (np.concatenate(x) for x in zip(*parts, strict=True))
+            line += np.repeat(np.cumsum([0, *(len(p[0]) for p in parts[:-1])]), [len(p[3]) for p in parts])
+            del parts
+            first, copies = _first_and_copies(wholes)
+            kept = np.zeros(len(wholes), bool)
+            kept[first] = True
+            wholes, copies = wholes[kept], wholes[copies]
+            own = np.flatnonzero(kept[line])
+            own = own[np.argsort(buckets[own].astype(np.uint16), kind="stable")]
+            at = np.searchsorted(buckets[own], np.arange(BUCKETS + 1))
+            home = (wholes["total"] >> np.uint64(54)).astype(np.uint16)
+            order = np.argsort(home, kind="stable")
+            wholes, whole_at = wholes[order], np.searchsorted(home[order], np.arange(BUCKETS + 1))
+            some = np.flatnonzero((np.diff(at) > 0) | (np.diff(whole_at) > 0))
+            packed = [[_pack(keys[own[at[i] : at[i + 1]]]) for i in some], [_pack(wholes[whole_at[i] : whole_at[i + 1]]) for i in some]]
+            yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *(pa.array(x, pa.binary()) for x in packed), pa.nulls(len(some), pa.binary())], ["bucket", "keys", "wholes", "copies"])
+            for i in range(0, len(copies), 100_000):
+                part = copies[i : i + 100_000]
+                yield pa.RecordBatch.from_arrays([pa.array([int(part["doc_id"][0]) % BUCKETS], pa.int32()), *(pa.array([x], pa.binary()) for x in (b"", b"", _pack(part)))], ["bucket", "keys", "wholes", "copies"])
 
-    `last` is the last place of the line where the first shared word of a similar line can stand, `end` where the line ends.
-    """
-    row, second = _with_later(frequent, np.minimum(last + 2, end))
-    first, total = frequent[row], hashes[frequent[row]] * np.uint64(3) + hashes[second] * np.uint64(5)
-    two = level[first] < THIRD
-    yield mix(total[two]), first[two]
-    row, second, first, total = row[~two], second[~two], first[~two], total[~two]
-    which, third = _with_later(second, np.minimum(last + 3, end)[row])
-    yield mix(total[which] + hashes[third] * np.uint64(7)), first[which]
+    return run
 
 
-def _describe(levels: np.ndarray, percent: int):
-    """One row for each line: its size, a sum and a parity map of its set, and its join keys."""
+def _first_and_copies(wholes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the first line of each set, and of the later ones that equal it."""
+    order = np.lexsort((wholes["line"], wholes["doc_id"], wholes["check"], wholes["total"]))
+    rows = wholes[order]
+    first = np.flatnonzero(~_same_as_last(rows, "total", "check"))
+    lead = rows[np.repeat(first, np.diff(np.append(first, len(rows))))]
+    return order[first], order[(rows["doc_id"] != lead["doc_id"]) | (rows["line"] != lead["line"])]
+
+
+def _repeated(keys: np.ndarray) -> np.ndarray:
+    """Whether each of the sorted keys stands there more than once."""
+    same = np.zeros(len(keys) + 1, bool)
+    same[1:-1] = keys[1:] == keys[:-1]
+    return same[1:] | same[:-1]
+
+
+def _meet(percent: int, block: int):
+    """What the lines of each bucket lead to (see `_MET`); a posting list of more than `block` lines is only passed on."""
+    compare = _compare(percent)
+
+    def batch_of(n: int, **columns) -> pa.RecordBatch:
+        names = [x.split()[0] for x in _MET.split(", ")]
+        kinds = [pa.bool_() if x == "more" else pa.int64() for x in names]
+        return pa.RecordBatch.from_arrays([pa.array(columns[x], kind) if x in columns else pa.nulls(n, kind) for x, kind in zip(names, kinds, strict=True)], names)
+
+    def lists(bucket: int, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        rows = rows[np.argsort(rows["key"], kind="stable")]
+        rows = rows[_repeated(rows["key"])]
+        rows = rows[np.lexsort((rows["line"], rows["doc_id"], rows["tag"], rows["key"]))]
+        rows = rows[~_same_as_last(rows, "key", "tag", "size", "parity1", "parity2")]
+        rows = rows[_repeated(rows["key"])]
+        if not len(rows):
+            return
+        rows = rows[np.lexsort((rows["line"], rows["doc_id"], rows["key"]))]
+        first = np.flatnonzero(~_same_as_last(rows, "key"))
+        length = np.diff(np.append(first, len(rows)))
+        length = np.repeat(length, length)
+        columns = lambda x: [x["key"].astype(np.int64) + (bucket << 32), *(x[c].astype(np.int64) for c in COMPARED[:-1])]
+        if (length <= block).any():
+            near = rows[length <= block]
+            for found in compare([*columns(near), np.ones(len(near), np.int32)]):
+                yield batch_of(found.num_rows, **dict(zip(found.schema.names, found.columns, strict=True)))
+        if (length > min(SHORT_LIST, block)).any():
+            long = columns(rows[length > min(SHORT_LIST, block)])
+            yield batch_of(len(long[0]), **dict(zip(["key", *COMPARED[:-1]], long, strict=True)))
+
+    def meet(bucket: int, held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, wholes, copies = (_unpack(pa.chunked_array([b.column(i) for b in held]).drop_null(), kind) for i, kind in ((1, _KEY), (2, _WHOLE), (3, _WHOLE)))
+        gone = np.concatenate([copies, wholes[_first_and_copies(wholes)[1]]])
+        if len(gone):
+            yield batch_of(len(gone), doc_id=gone["doc_id"], line=gone["line"].astype(np.int64))
+        yield from lists(bucket, keys)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        now = -1
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for words in words_of(batch.column(1)):
-                if not len(words.start):
+            buckets = batch.column(0).to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(buckets)) + 1), len(buckets)]
+            for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
+                if begin == end:
                     continue
-                row, number, bounds, level, hashes = _line_sets(words, levels)
-                begin, size = bounds[:-1], np.diff(bounds)
-                line = np.repeat(np.arange(len(size)), size)
-                place = np.arange(len(hashes)) - begin[line]
-                missing = size - -(-percent * size // 100)  # words that a similar line may lack
-                parity = [np.bitwise_xor.reduceat(np.where(hashes >> np.uint64(6) & np.uint64(1) == half, np.uint64(1) << (hashes & np.uint64(63)), np.uint64(0)), begin) for half in (0, 1)]
-                total = np.add.reduceat(mix(hashes ^ np.uint64(1)), begin)
-                # A word counted once is in no other line; sets of fewer than four words only match equal ones.
-                key = (place <= missing[line]) & (level > 0) & (size[line] >= 4)
-                alone = np.flatnonzero(key & (level < SECOND))
-                values, rows = [hashes[alone]], [line[alone]]
-                frequent = np.flatnonzero(key & (level >= SECOND))
-                own = line[frequent]
-                for joint, first in _joint_keys(hashes, level, frequent, begin[own] + missing[own], bounds[own + 1]):
-                    values.append(joint)
-                    rows.append(line[first])
-                columns = [pa.array(ids[words.first + row]), pa.array(number), pa.array(size), *(pa.array(x.view(np.int64)) for x in (total, *parity))]
-                yield pa.RecordBatch.from_arrays([*columns, _grouped(values, np.concatenate(rows), len(size))], ["doc_id", "line", "size", "total", "parity1", "parity2", "keys"])
+                if held and buckets[begin] != now:
+                    yield from meet(now, held)
+                    held = []
+                now = int(buckets[begin])
+                held.append(batch.slice(begin, end - begin))
+        if held:
+            yield from meet(now, held)
 
     return run
 
 
-def _earlier(percent: int):
+def _compare(percent: int):
     """Candidates among the earlier lines with the same key.
 
     Rows come sorted by task (the lines of a key, or blocks of them), document and line. A line in a long list gets its three closest candidates, and
@@ -176,6 +309,13 @@ def _earlier(percent: int):
             i, j = np.concatenate(later), np.concatenate(before)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[i], line[i], doc[j], line[j], np.concatenate(more))], ["doc_id", "line", "other_doc", "other_line", "more"])
 
+    return match
+
+
+def _earlier(percent: int):
+    """Candidates by `_compare`, for rows that come in any number of batches."""
+    match = _compare(percent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = []
         rows = 0
@@ -193,19 +333,6 @@ def _earlier(percent: int):
     return run
 
 
-def _by_key(lines: DataFrame, wanted: Broadcast) -> DataFrame:
-    """A row for each line and each of its keys that the bitmap may hold."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(0).flatten().to_numpy()
-            row = np.repeat(np.arange(batch.num_rows), np.diff(batch.column(0).offsets.to_numpy()))
-            keep = np.flatnonzero(may_hold(wanted.value, keys))
-            yield pa.RecordBatch.from_arrays([pa.array(keys[keep]), *(c.take(pa.array(row[keep])) for c in batch.columns[1:])], ["key", *COMPARED])
-
-    return lines.select("keys", *COMPARED).mapInArrow(run, "key int, doc_id long, line long, size long, parity1 long, parity2 long, asked int")
-
-
 def _tasks(keys: DataFrame, crowds: DataFrame) -> DataFrame:
     """The rows to compare, by `task`; none holds more than about two blocks of lines.
 
@@ -227,26 +354,25 @@ def _tasks(keys: DataFrame, crowds: DataFrame) -> DataFrame:
 
 def _word_sets(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """The word sets of the given lines, and of a few others: no text is moved to find them."""
-    bitmap = bitmap_of(lines)
+    texts, bitmap = bitmap_of(lines.select("doc_id")), bitmap_of(lines)
     levels = np.zeros(1 << COUNT_BITS, np.uint8)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(may_hold(texts.value, batch.column(0).to_numpy())))
             ids = batch.column(0).to_numpy()
             for words in words_of(batch.column(1)):
                 if len(words.start):
-                    row, number, bounds, _, hashes = _line_sets(words, levels)
-                    doc = ids[words.first + row]
-                    chosen = np.flatnonzero(may_hold(bitmap.value, doc, number))
-                    sets = pa.array([hashes[bounds[i] : bounds[i + 1]].view(np.int64) for i in chosen], pa.list_(pa.int64()))
-                    yield pa.RecordBatch.from_arrays([pa.array(doc[chosen]), pa.array(number[chosen]), sets], ["doc_id", "line", "words"])
+                    doc = ids[words.first : words.last]
+                    row, number, bounds, _, hashes = _line_sets(words, levels, lambda row, number, doc=doc: may_hold(bitmap.value, doc[row], number))
+                    sets = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))
+                    yield pa.RecordBatch.from_arrays([pa.array(doc[row]), pa.array(number), sets], ["doc_id", "line", "words"])
 
-    return docs.mapInArrow(run, "doc_id long, line long, words array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, line long, words array<long>")
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The lines with an earlier line that is similar by the full word sets."""
-    sets = _word_sets(docs, pairs.select("doc_id", "line").union(pairs.select("other_doc", "other_line"))).checkpoint()
     both = pairs.join(sets, ["doc_id", "line"]).join(sets.toDF("other_doc", "other_line", "other_words"), ["other_doc", "other_line"])
     shared = F.size(F.array_intersect("words", "other_words"))
     return both.where(100 * shared >= percent * (F.size("words") + F.size("other_words") - shared)).select("doc_id", "line").distinct()
@@ -262,30 +388,31 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     if not 75 < percent <= 100:
         raise ValueError("percent must be above 75 and at most 100: the join keys would miss less similar lines")
     levels = docs.sparkSession.sparkContext.broadcast(word_levels(docs))
-    describe = lambda batches: _describe(levels.value, percent)(batches)
-    lines = docs.mapInArrow(describe, "doc_id long, line long, size long, total long, parity1 long, parity2 long, keys array<int>")
-    lines = stored(lines, "lines")
-    same = ["size", "total", "parity1", "parity2"]
-    classes = lines.groupBy(same).agg(F.min(F.struct("doc_id", "line", "keys")).alias("first"), F.count("*").alias("n"))
-    classes = stored(classes.select(*same, "first.*", "n"), "lines")
-    copied = classes.where("n > 1").select(*same, F.struct("doc_id", "line").alias("first"))
-    equal = lines.join(copied, same).where(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line")
-
-    first = classes.withColumn("asked", F.lit(1)).select(F.explode("keys").alias("key"), *COMPARED)
-    crowds = first.groupBy("key").count().where(F.col("count") > BLOCK).select("key", F.ceil(F.col("count") / BLOCK).alias("blocks")).checkpoint()
-    crowded = first.join(F.broadcast(crowds), "key", "left_semi").select("doc_id", "line")
+    keys = docs.select("doc_id", "text").mapInArrow(_describe(levels, percent), "bucket int, keys binary, wholes binary, copies binary")
+    met = stored(keys.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_meet(percent, BLOCK), _MET), "lines")
+    equal = met.where("key IS NULL AND other_doc IS NULL").select("doc_id", "line")
+    pairs = met.where("other_doc IS NOT NULL").select("doc_id", "line", "other_doc", "other_line", "more")
+    lists = met.where("key IS NOT NULL").withColumn("asked", F.lit(1)).select("key", *COMPARED)
+    crowds = lists.groupBy("key").count().where(F.col("count") > BLOCK).select("key", F.ceil(F.col("count") / BLOCK).alias("blocks")).checkpoint()
+    crowded = lists.join(F.broadcast(crowds), "key", "left_semi")
+    any_crowds = not crowds.isEmpty()
 
     def candidates(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumnRenamed("key", "task") if crowds.isEmpty() else _tasks(rows, crowds)
+        rows = _tasks(rows, crowds) if any_crowds else rows.withColumnRenamed("key", "task")
         return rows.repartition("task").sortWithinPartitions("task", "doc_id", "line").mapInArrow(_earlier(percent), "doc_id long, line long, other_doc long, other_line long, more boolean")
 
-    pairs = candidates(first).groupBy("doc_id", "line", "other_doc", "other_line").agg(F.max("more").alias("more")).checkpoint()
-    similar = _confirmed(docs, pairs, percent).checkpoint()
-    open_lines = pairs.where("more").select("doc_id", "line").union(crowded).distinct().join(similar, ["doc_id", "line"], "left_anti").checkpoint()
+    if any_crowds:
+        pairs = pairs.union(candidates(crowded))
+    pairs = stored(pairs.groupBy("doc_id", "line", "other_doc", "other_line").agg(F.max("more").alias("more")), "lines")
+    compared = pairs.select("doc_id", "line").union(pairs.select("other_doc", "other_line")).union(lists.select("doc_id", "line"))
+    sets = stored(_word_sets(docs, compared), "lines")
+    similar = stored(_confirmed(sets, pairs, percent), "lines")
+    open_lines = pairs.where("more").select("doc_id", "line").union(crowded.select("doc_id", "line")).distinct().join(similar, ["doc_id", "line"], "left_anti").checkpoint()
     if not open_lines.isEmpty():
-        asked = classes.join(open_lines.withColumn("again", F.lit(2)), ["doc_id", "line"], "left").withColumn("asked", F.coalesce("again", F.lit(0)))
-        own = bitmap_of(classes.join(open_lines, ["doc_id", "line"], "left_semi").select(F.explode("keys")))
-        similar = similar.union(_confirmed(docs, candidates(_by_key(asked, own)).drop("more").distinct().checkpoint(), percent))
+        asked = lists.drop("asked").join(open_lines.withColumn("again", F.lit(2)), ["doc_id", "line"], "left").withColumn("asked", F.coalesce("again", F.lit(0)))
+        own = asked.where("asked = 2").select("key").distinct()
+        again = candidates(asked.join(own, "key", "left_semi").select("key", *COMPARED)).drop("more").distinct()
+        similar = similar.union(_confirmed(sets, again.join(pairs, again.columns, "left_anti"), percent))
     return equal.union(similar)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 import time
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from ledgerline.llm.lines import remove_repeated_lines, repeated_lines
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.passages import remove_repeated_passages
 from ledgerline.llm.vectors import similar_vectors
+from ledgerline.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -77,6 +79,31 @@ def test_lines_of_one_template(spark, monkeypatch):
     assert all(t.groupBy("task").count().agg({"count": "max"}).first()[0] < 300 for t in tasks)
 
 
+def test_similar_lines_share_a_key():
+    rng = np.random.default_rng(5)
+    for n in [*range(4, 40)] * 20:
+        common = rng.integers(0, 3)  # from lines of rare words only to lines of common ones only
+        words = np.sort(rng.choice(1 << 40, 2 * n, replace=False).astype(np.uint64))
+        levels = np.sort(rng.integers([1, 1, lines.COMMON][common], [lines.COMMON, 12, 12][common], 2 * n))
+        lost = int(rng.integers(0, n // 5 + 1))
+        added = (20 * n - 100 * lost) // 80
+        places = rng.permutation(2 * n)[: n + added]
+        own, other = np.sort(places[:n]), np.sort(places[lost:])
+        assert similar(set(own), set(other))
+        keys = [set(lines._keys(np.array([len(x)]), np.array([0]), levels[x], words[x], 80)[0].tolist()) for x in (own, other)]
+        assert keys[0] & keys[1] and len(keys[0]) <= n
+
+
+def test_lines_without_partners_are_not_stored(spark):
+    rng = np.random.default_rng(6)
+    own = [" ".join(f"w{x}" for x in rng.integers(0, 300_000, 50)) for _ in range(20_000)]
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    size = lambda: sum(p.stat().st_size for p in folder.rglob("*") if p.is_file())
+    before = size()
+    assert repeated_lines(spark.createDataFrame(list(enumerate(own)), "doc_id long, text string").repartition(4)).count() == 0
+    assert size() - before < sum(map(len, own)) / 10
+
+
 def test_near_duplicates(docs):
     sets = {}
     for r in docs.collect():
