@@ -30,6 +30,8 @@ COUNT_BITS = 22
 COMMON = 6
 #: Keys are dealt into as many buckets, each of which is handled at once.
 BUCKETS = 1024
+#: Documents whose keys are held at once; more would save a few copies of lines, but take more memory.
+DOCUMENTS = 3_000
 #: Lines of a posting list that are compared with one another directly.
 SHORT_LIST = 24
 #: Lines of a posting list that are compared in one task; longer lists are cut into blocks.
@@ -147,7 +149,7 @@ def _keys(size: np.ndarray, begin: np.ndarray, level: np.ndarray, hashes: np.nda
 
 
 def _describe(levels: Broadcast, percent: int):
-    """The keys of all lines by bucket. Of equal lines in a batch only the first has keys; the others are `copies`."""
+    """The keys of all lines by bucket. Of equal lines in the same `DOCUMENTS` documents only the first has keys; the others are `copies`."""
 
     def lines_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         ids = batch.column(0).to_numpy()
@@ -165,7 +167,7 @@ def _describe(levels: Broadcast, percent: int):
                 yield whole, _records(_KEY, keys & np.uint64(0xFFFFFFFF), (total >> np.uint64(32))[line], parity[0].view(np.int64)[line], parity[1][line], size[line], whole["doc_id"][line], number[line]), keys >> np.uint64(54), line
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, DOCUMENTS) for whole in batches for i in range(0, whole.num_rows, DOCUMENTS)):
             parts = list(lines_of(batch))
             if not parts:
                 continue
@@ -355,9 +357,9 @@ def _tasks(keys: DataFrame, crowds: DataFrame) -> DataFrame:
 def _word_sets(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """The word sets of the given lines, and of a few others: no text is moved to find them."""
     texts, bitmap = bitmap_of(lines.select("doc_id")), bitmap_of(lines)
-    levels = np.zeros(1 << COUNT_BITS, np.uint8)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels = np.zeros(1 << COUNT_BITS, np.uint8)
         for batch in batches:
             batch = batch.filter(pa.array(may_hold(texts.value, batch.column(0).to_numpy())))
             ids = batch.column(0).to_numpy()
