@@ -18,11 +18,10 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from ledgerline.llm.membership import bitmap_of, may_hold, possible_rows
+from ledgerline.llm.membership import bitmap_of, may_hold
 from ledgerline.llm.words import Words, mix, words_of
-from ledgerline.session import stored
+from ledgerline.session import rows_at_once, stored
 
 #: Words are counted in as many buckets. Any fixed order gives right results; a finer one is faster.
 COUNT_BITS = 22
@@ -32,6 +31,10 @@ COMMON = 6
 BUCKETS = 1024
 #: Documents whose keys are held at once; more would save a few copies of lines, but take more memory.
 DOCUMENTS = 3_000
+#: Rows that are sent to Python at once. They hold whole texts, or packed keys of about the same size.
+ROWS = 1_000
+#: The bitmap of changed documents has two to the power of this many bits, or 4 MB.
+MARK_BITS = 25
 #: Lines of a posting list that are compared with one another directly.
 SHORT_LIST = 24
 #: Lines of a posting list that are compared in one task; longer lists are cut into blocks.
@@ -77,8 +80,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << COUNT_BITS, np.int64)
     for batch in batches:
         for words in words_of(batch.column(0)):
-            found, n = np.unique(words.hashes(lower=True) >> np.uint64(64 - COUNT_BITS), return_counts=True)
-            counts[found.astype(np.int64)] += n
+            np.add.at(counts, (words.lower_hashes() >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
     for part, own in enumerate(counts.reshape(64, -1)):
         if len(found := np.flatnonzero(own)):
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([_pack(_records(_COUNT, found, own[found]))])], ["part", "counts"])
@@ -112,7 +114,7 @@ def _line_sets(words: Words, levels: np.ndarray, chosen: Callable[[np.ndarray, n
     new[1:] = (row[1:] != row[:-1]) | (number[1:] != number[:-1])
     first = np.flatnonzero(new)
     line = np.cumsum(new) - 1
-    hashes = words.hashes(lower=True)
+    hashes = words.lower_hashes()
     if chosen is not None:
         some = chosen(row[first], number[first])
         own = some[line]
@@ -166,14 +168,23 @@ def _describe(levels: Broadcast, percent: int):
                 whole = _records(_WHOLE, total, check, ids[words.first + row], number)
                 yield whole, _records(_KEY, keys & np.uint64(0xFFFFFFFF), (total >> np.uint64(32))[line], parity[0].view(np.int64)[line], parity[1][line], size[line], whole["doc_id"][line], number[line]), keys >> np.uint64(54), line
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray, ...]]]:
+        """The lines of `DOCUMENTS` documents each time; their texts are let go before."""
+        parts, held = [], 0
         for batch in (whole.slice(i, DOCUMENTS) for whole in batches for i in range(0, whole.num_rows, DOCUMENTS)):
-            parts = list(lines_of(batch))
-            if not parts:
-                continue
+            if parts and held + batch.num_rows > DOCUMENTS:
+                yield parts
+                parts, held = [], 0
+            parts += lines_of(batch)
+            held += batch.num_rows
+        if parts:
+            yield parts
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parts in described(batches):
             wholes, keys, buckets, line = (np.concatenate(x) for x in zip(*parts, strict=True))
             line += np.repeat(np.cumsum([0, *(len(p[0]) for p in parts[:-1])]), [len(p[3]) for p in parts])
-            del parts
+            parts.clear()
             first, copies = _first_and_copies(wholes)
             kept = np.zeros(len(wholes), bool)
             kept[first] = True
@@ -389,9 +400,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     if not 75 < percent <= 100:
         raise ValueError("percent must be above 75 and at most 100: the join keys would miss less similar lines")
-    levels = docs.sparkSession.sparkContext.broadcast(word_levels(docs))
-    keys = docs.select("doc_id", "text").mapInArrow(_describe(levels, percent), "bucket int, keys binary, wholes binary, copies binary")
-    met = stored(keys.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_meet(percent, BLOCK), _MET), "lines")
+    with rows_at_once(docs.sparkSession, ROWS):
+        levels = docs.sparkSession.sparkContext.broadcast(word_levels(docs))
+        keys = docs.select("doc_id", "text").mapInArrow(_describe(levels, percent), "bucket int, keys binary, wholes binary, copies binary")
+        met = stored(keys.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_meet(percent, BLOCK), _MET), "lines")
     equal = met.where("key IS NULL AND other_doc IS NULL").select("doc_id", "line")
     pairs = met.where("other_doc IS NOT NULL").select("doc_id", "line", "other_doc", "other_line", "more")
     lists = met.where("key IS NOT NULL").withColumn("asked", F.lit(1)).select("key", *COMPARED)
@@ -407,7 +419,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         pairs = pairs.union(candidates(crowded))
     pairs = stored(pairs.groupBy("doc_id", "line", "other_doc", "other_line").agg(F.max("more").alias("more")), "lines")
     compared = pairs.select("doc_id", "line").union(pairs.select("other_doc", "other_line")).union(lists.select("doc_id", "line"))
-    sets = stored(_word_sets(docs, compared), "lines")
+    sets = _word_sets(docs, compared)
+    with rows_at_once(docs.sparkSession, ROWS):
+        sets = stored(sets, "lines")
     similar = stored(_confirmed(sets, pairs, percent), "lines")
     open_lines = pairs.where("more").select("doc_id", "line").union(crowded.select("doc_id", "line")).distinct().join(similar, ["doc_id", "line"], "left_anti").checkpoint()
     if not open_lines.isEmpty():
@@ -434,19 +448,19 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, removed: str = "n_
     if removed in docs.columns:
         raise ValueError(f"the documents already have a column {removed}; name another one for the number of lines removed")
     gone = stored(repeated_lines(docs.select("doc_id", "text"), percent).groupBy("doc_id").agg(F.collect_list("line").alias(removed)), "lines")
-    touched = bitmap_of(gone.select("doc_id"))
-    joined = possible_rows(docs, touched).join(gone, "doc_id", "left").select(*docs.columns, removed)
-    place = docs.columns.index("text")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, lines = batch.column(place), batch.column(batch.num_columns - 1)
-            kept = [_without_lines(t.as_py(), x.values.to_numpy()) if x.is_valid else t.as_py() for t, x in zip(texts, lines, strict=True)]
-            counts = pa.array([len(x) if x.is_valid else 0 for x in lines], pa.int32())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:place], pa.array(kept, texts.type), *batch.columns[place + 1 : -1], counts], batch.schema.names)
 
-    changed = joined.mapInArrow(cut, StructType([*docs.schema.fields, StructField(removed, IntegerType())]))
-    return possible_rows(docs, touched, possible=False).withColumn(removed, F.lit(0)).union(changed)
+    @F.arrow_udf(docs.schema["text"].dataType)
+    def cut(texts: pa.Array, lines: pa.Array) -> pa.Array:
+        return pa.array([_without_lines(t.as_py(), x.values.to_numpy()) if x.is_valid else t.as_py() for t, x in zip(texts, lines, strict=True)], texts.type)
+
+    # A bitmap of fixed size spares most of the other texts the join, and they are not sent to Python either.
+    place = lambda ids: F.shiftrightunsigned(F.xxhash64(ids), 64 - MARK_BITS)
+    marks = gone.select(place("doc_id").alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 AS int)))").alias("bits"))
+    own = place(docs["doc_id"])
+    marked = (F.shiftright(own, 6) == marks["word"]) & (F.getbit(marks["bits"], own.bitwiseAND(63).cast("int")) == 1)
+    joined = docs.join(F.broadcast(marks), marked, "left_semi").join(gone, "doc_id", "left").select(*docs.columns, removed)
+    changed = joined.withColumn("text", cut("text", removed)).withColumn(removed, F.when(F.col(removed).isNull(), 0).otherwise(F.size(removed)))
+    return docs.join(F.broadcast(marks), marked, "left_anti").withColumn(removed, F.lit(0)).union(changed)
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ import time
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerline.llm import lines, vectors
@@ -15,6 +16,7 @@ from ledgerline.llm.lines import remove_repeated_lines, repeated_lines
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.passages import remove_repeated_passages
 from ledgerline.llm.vectors import similar_vectors
+from ledgerline.llm.words import words_of
 from ledgerline.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -104,6 +106,42 @@ def test_lines_without_partners_are_not_stored(spark):
     assert size() - before < sum(map(len, own)) / 10
 
 
+def test_texts_are_sent_to_python_in_small_batches(spark, monkeypatch):
+    described, name = lines._describe, "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+    def checked(*settings):
+        run = described(*settings)
+
+        def small(batches):
+            for batch in batches:
+                assert batch.num_rows <= 1000
+                yield from run(iter([batch]))
+
+        return small
+
+    monkeypatch.setattr(lines, "_describe", checked)
+    before = spark.conf.get(name)
+    docs = spark.range(0, 5000, 1, 1).selectExpr("id AS doc_id", "concat_ws(' ', id, id + 1, id % 7, 'one', 'two') AS text")
+    assert repeated_lines(docs.union(docs.selectExpr("doc_id + 5000", "text"))).count() >= 5000
+    assert spark.conf.get(name) == before
+
+
+def test_only_changed_texts_are_sent_to_python(spark, capsys):
+    text = "\n".join(["kept in its place", "said once and again", "said once and again"])
+    got = remove_repeated_lines(spark.createDataFrame([(1, "nothing to remove"), (2, text), (3, None)], "doc_id long, text string"))
+    got.explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" not in plan and plan.count("ArrowEvalPython") == 1
+    assert {tuple(r) for r in got.collect()} == {(1, "nothing to remove", 0), (2, "kept in its place\nsaid once and again", 1), (3, None, 0)}
+
+
+def test_quick_hashes_tell_words_apart():
+    own = ["a", "b", "ab", "a\0", "eightchr", "eightchrs", "eightchrS", "x" * 31, "x" * 32, "x" * 33, "x" * 40 + "y", "x" * 40 + "Y", "été", "Été"]
+    (found,) = words_of(pa.array([" ".join(own), None, "AB"]))
+    hashes = found.lower_hashes()
+    assert len(set(hashes.tolist())) == len({x.translate(LOWER) for x in own}) and hashes[-1] == hashes[2]
+
+
 def test_near_duplicates(docs):
     sets = {}
     for r in docs.collect():
