@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.membership import bitmap_of, may_hold
+from ledgerline.llm.membership import bitmap_of, marked_rows, may_hold
 from ledgerline.llm.words import Words, mix, words_of
 from ledgerline.session import rows_at_once, stored
 
@@ -33,8 +33,6 @@ BUCKETS = 1024
 DOCUMENTS = 3_000
 #: Rows that are sent to Python at once. They hold whole texts, or packed keys of about the same size.
 ROWS = 1_000
-#: The bitmap of changed documents has two to the power of this many bits, or 4 MB.
-MARK_BITS = 25
 #: Lines of a posting list that are compared with one another directly.
 SHORT_LIST = 24
 #: Lines of a posting list that are compared in one task; longer lists are cut into blocks.
@@ -453,14 +451,11 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, removed: str = "n_
     def cut(texts: pa.Array, lines: pa.Array) -> pa.Array:
         return pa.array([_without_lines(t.as_py(), x.values.to_numpy()) if x.is_valid else t.as_py() for t, x in zip(texts, lines, strict=True)], texts.type)
 
-    # A bitmap of fixed size spares most of the other texts the join, and they are not sent to Python either.
-    place = lambda ids: F.shiftrightunsigned(F.xxhash64(ids), 64 - MARK_BITS)
-    marks = gone.select(place("doc_id").alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 AS int)))").alias("bits"))
-    own = place(docs["doc_id"])
-    marked = (F.shiftright(own, 6) == marks["word"]) & (F.getbit(marks["bits"], own.bitwiseAND(63).cast("int")) == 1)
-    joined = docs.join(F.broadcast(marks), marked, "left_semi").join(gone, "doc_id", "left").select(*docs.columns, removed)
+    # Else a condition on the new text would have it cut twice, by two Python processes for each task.
+    cut = cut.asNondeterministic()
+    joined = marked_rows(docs, gone).join(gone, "doc_id", "left").select(*docs.columns, removed)
     changed = joined.withColumn("text", cut("text", removed)).withColumn(removed, F.when(F.col(removed).isNull(), 0).otherwise(F.size(removed)))
-    return docs.join(F.broadcast(marks), marked, "left_anti").withColumn(removed, F.lit(0)).union(changed)
+    return marked_rows(docs, gone, marked=False).withColumn(removed, F.lit(0)).union(changed)
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:

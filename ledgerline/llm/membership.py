@@ -95,12 +95,25 @@ def may_hold(words: np.ndarray, *keys: np.ndarray) -> np.ndarray:
     return (words[(place >> np.uint64(6)).astype(np.int64)].view(np.uint64) >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def possible_rows(rows: DataFrame, bitmap: Broadcast, key: str = "doc_id", possible: bool = True) -> DataFrame:
-    """The rows whose key may be in the bitmap, or with `possible=False` all others."""
+def possible_rows(rows: DataFrame, bitmap: Broadcast, key: str = "doc_id") -> DataFrame:
+    """The rows whose key may be in the bitmap."""
     place = rows.columns.index(key)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(may_hold(bitmap.value, batch.column(place).to_numpy()) == possible))
+            yield batch.filter(pa.array(may_hold(bitmap.value, batch.column(place).to_numpy())))
 
     return rows.mapInArrow(run, rows.schema)
+
+
+def marked_rows(rows: DataFrame, others: DataFrame, key: str = "doc_id", marked: bool = True) -> DataFrame:
+    """The rows whose key may be in `others`, or with `marked=False` all others, as `possible_rows` finds them.
+
+    Spark joins with the bitmap itself. No row is sent to Python, so a task that also runs a Python function needs one process, not two.
+    """
+    place = lambda keys: F.shiftrightunsigned(F.xxhash64(keys), 64 - BITS)
+    bits = F.expr("bit_or(shiftleft(1L, cast(place & 63 AS int)))").alias("bits")
+    words = others.select(place(key).alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(bits)
+    own = place(rows[key])
+    found = (F.shiftright(own, 6) == words["word"]) & (F.getbit(words["bits"], own.bitwiseAND(63).cast("int")) == 1)
+    return rows.join(F.broadcast(words), found, "left_semi" if marked else "left_anti")

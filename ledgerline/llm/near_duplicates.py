@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.membership import bitmap_of, possible_rows
+from ledgerline.llm.membership import marked_rows
 from ledgerline.llm.words import mix, windows, words_of
 
 #: Values in a signature, of 16 bits each.
@@ -187,7 +187,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     members = groups.join(sizes, "candidates").join(classes.select("doc_id", "signature"), "doc_id")
     block = F.when(F.col("doc_id") == F.col("candidates"), 0).otherwise(F.pmod(F.xxhash64("doc_id"), "blocks")).cast("int")
     members = members.withColumn("block", block).checkpoint()
-    texts = possible_rows(docs, bitmap_of(members.select("doc_id")))
+    texts = marked_rows(docs, members)
     members = _sets(members.join(texts, "doc_id"), size).checkpoint()
 
     # Every block with the first one.

@@ -13,6 +13,7 @@ import pytest
 
 from ledgerline.llm import lines, vectors
 from ledgerline.llm.lines import remove_repeated_lines, repeated_lines
+from ledgerline.llm.membership import marked_rows
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.passages import remove_repeated_passages
 from ledgerline.llm.vectors import similar_vectors
@@ -129,12 +130,20 @@ def test_texts_are_sent_to_python_in_small_batches(spark, monkeypatch):
 def test_only_changed_texts_are_sent_to_python(spark, capsys):
     text = "\n".join(["kept in its place", "said once and again", "said once and again"])
     got = remove_repeated_lines(spark.createDataFrame([(1, "nothing to remove"), (2, text), (3, None)], "doc_id long, text string"))
-    got.explain()
+    got.where("n_removed = 0 OR text != ''").explain()
     plan = capsys.readouterr().out
     assert "MapInArrow" not in plan and plan.count("ArrowEvalPython") == 1
     assert {tuple(r) for r in got.collect()} == {(1, "nothing to remove", 0), (2, "kept in its place\nsaid once and again", 1), (3, None, 0)}
 
 
+def test_marked_rows_need_no_python(spark, capsys):
+    rows, others = spark.range(3000).withColumnRenamed("id", "doc_id"), spark.range(0, 3000, 7).withColumnRenamed("id", "doc_id")
+    found, left = ({r.doc_id for r in marked_rows(rows, others, marked=m).collect()} for m in (True, False))
+    assert set(range(0, 3000, 7)) <= found and len(found) < 500 and found | left == set(range(3000)) and not found & left
+    marked_rows(rows, others).explain()
+    assert "Arrow" not in capsys.readouterr().out
+
+
 def test_quick_hashes_tell_words_apart():
     own = ["a", "b", "ab", "a\0", "eightchr", "eightchrs", "eightchrS", "x" * 31, "x" * 32, "x" * 33, "x" * 40 + "y", "x" * 40 + "Y", "été", "Été"]
     (found,) = words_of(pa.array([" ".join(own), None, "AB"]))
